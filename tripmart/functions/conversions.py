@@ -18,6 +18,7 @@ EXPECTATIONS = {
 }
 
 _NUMBER_FORM = r"\A-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+\z"
+_SHORT_WHOLE_FORM = r"\A-?(?:0|[1-9]\d{0,14}+)(?:\.0)?+\z"
 _TIME_FORM = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
 
 
@@ -32,15 +33,26 @@ def parse_text(text: str, data_type: str) -> str:
     """
     if data_type == TEXT:
         return text
+    cast = f"try_cast({text} AS {data_type})"
     if data_type == TIME:
-        return f"CASE WHEN {text} RLIKE r'{_TIME_FORM}' THEN try_cast({text} AS {TIME}) END"
-    is_number = f"{text} RLIKE r'{_NUMBER_FORM}'"
-    number = f"try_cast({text} AS {FLOAT})"
+        return f"CASE WHEN {text} RLIKE r'{_TIME_FORM}' THEN {cast} END"
     if data_type == FLOAT:
-        return f"CASE WHEN {is_number} AND {_is_finite(number)} THEN {number} END"
-    # Tiny values are settled as doubles: rounding 1e-999999999 exactly would exhaust the memory.
-    whole = f"IF(abs({number}) < 0.1D, 0, try_cast({text} AS {WHOLE}))"
-    return f"CASE WHEN {is_number} THEN {whole} END"
+        return f"CASE WHEN {text} RLIKE r'{_NUMBER_FORM}' AND {_is_finite(cast)} THEN {cast} END"
+    return parse_whole(text, exactly=cast)
+
+
+def parse_whole(text: str, exactly: str) -> str:
+    """SQL that reads ``text`` as a whole number, and leaves the hard cases to SQL ``exactly``.
+
+    Short whole numbers need no decimal arithmetic. Tiny and huge ones must not get any: rounding
+    1e-999999999 exactly would exhaust the memory.
+    """
+    number = f"try_cast({text} AS {FLOAT})"
+    return f"""CASE
+        WHEN {text} RLIKE r'{_SHORT_WHOLE_FORM}' THEN CAST(CAST({number} AS bigint) AS {WHOLE})
+        WHEN {text} RLIKE r'{_NUMBER_FORM}'
+            THEN CASE WHEN abs({number}) < 0.1D THEN 0 WHEN abs({number}) <= 1e38 THEN {exactly} END
+    END"""
 
 
 def convert_or_fail(name: str, stored_type: str, data_type: str) -> str:

@@ -36,7 +36,7 @@ def exact_quantiles(
     must hold finite numbers. Null keys form groups like any others.
     """
     values = rows.select(*keys, F.col(column).alias("value"))
-    log_bin = F.floor(F.asinh("value") * _BINS_PER_LOG_UNIT)
+    log_bin = F.expr(f"floor(sign(value) * log1p(abs(double(value))) * {_BINS_PER_LOG_UNIT})")
     bins = _count_bins(values, keys, log_bin).select(
         "*",
         F.sum("bin_size").over(Window.partitionBy(*keys)).alias("group_size"),

@@ -12,26 +12,33 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Recommended settings. The jobs give the same results in a session without them.
-SETTINGS = {
+# Settings that can only be made when a session starts.
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes planning several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# Recommended defaults. The jobs give the same results in a session without them.
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split the hot keys of a shuffle join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per location or base; Spark would start sorting at 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A task feeds few partition folders, so open writers are cheaper than sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Recording the Python call site of every expression makes planning several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(name: str = "tripmart", extra: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings; ``extra`` adds to or overrides them."""
-    settings = {**SETTINGS, **(extra or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """Start a session. ``extra`` and the cluster's configuration outrank the recommendations."""
+    settings = {**_START_SETTINGS, **(extra or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if key not in settings and not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def map_concurrently(

@@ -33,10 +33,10 @@ def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return written.select(*rows.columns) if partition_by else written
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace the subfolders of ``path`` for the values of ``column`` in ``rows``, and no other."""
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace the subfolders of ``path`` for the values of ``columns`` in ``rows``, and no other."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 
 
 def replace_with_sized_files(

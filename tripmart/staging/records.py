@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.conversions import EXPECTATIONS, WHOLE, parse_text
+from tripmart.functions.conversions import EXPECTATIONS, WHOLE, parse_text, parse_whole
 from tripmart.plans.datasets import Dataset
 from tripmart.sources.stage import FILE_PATTERN
 
@@ -95,11 +95,4 @@ def _convert_field(name: str, data_type: str) -> str:
         return parse_text(text, data_type)
     # Spark passes a JSON number with a fraction or exponent through a double on its way to text,
     # which loses digits. The rare one that is not plainly whole is read again, as a decimal.
-    rounded = parse_text(text, WHOLE)
-    return f"""CASE
-        WHEN {text} IS NULL THEN NULL
-        WHEN {text} RLIKE r'\\A-?(?:0|[1-9]\\d{{0,14}}+)(?:\\.0)?+\\z'
-            THEN CAST(CAST(CAST({text} AS double) AS bigint) AS {WHOLE})
-        WHEN {rounded} = 0 THEN 0
-        WHEN {rounded} IS NOT NULL THEN from_json(payload, '{name} {WHOLE}').{name}
-    END"""
+    return parse_whole(text, exactly=f"from_json(payload, '{name} {WHOLE}').{name}")

@@ -10,7 +10,7 @@ from tripmart.plans.datasets import GREEN, Dataset
 from tripmart.plans.facts import build_fact
 from tripmart.schemas import ddl
 from tripmart.scratch import scratch_folder
-from tripmart.sinks.folders import replace_folder
+from tripmart.sinks.folders import replace_partitions
 from tripmart.sources.dimensions import Dimensions
 from tripmart.sources.inputs import Inputs
 from tripmart.streaming.arrivals import start, stream_trips
@@ -43,27 +43,29 @@ class DistinctTrips:
         self.folder = folder
         files.make_folder(spark, folder)
 
-    def _stored(self) -> DataFrame:
+    def _scan(self, *folders: str) -> DataFrame:
         trip = {name: self.dataset.raw_columns[name] for name in self.dataset.trip_columns}
-        columns = {**trip, "batch": "bigint", "pickup_month": "string"}
-        return self.spark.read.schema(ddl(columns)).parquet(self.folder)
+        reader = self.spark.read.schema(ddl({**trip, "pickup_month": "string", "batch": "bigint"}))
+        return reader.option("basePath", self.folder).parquet(*folders)
 
     def read(self) -> DataFrame:
         """All trips seen so far."""
-        return self._stored().select(*self.dataset.trip_columns)
+        return self._scan(self.folder).select(*self.dataset.trip_columns)
 
     def add_batch(self, trips: DataFrame, batch_id: int) -> None:
-        """Append the trips not seen before. Repeating a batch rewrites its own subfolder."""
+        """Append the trips not seen before. Repeating a batch rewrites its own subfolders."""
         month = F.coalesce(month_of(self.dataset.pickup_time).cast("string"), F.lit("unknown"))
         unseen = trips.select(*self.dataset.trip_columns).distinct()
-        if batch_id > 0:
-            months = [value for (value,) in trips.select(month).distinct().collect()]
-            is_candidate = (F.col("batch") < batch_id) & F.col("pickup_month").isin(months)
-            seen = self._stored().where(is_candidate)
+
+        stored = files.partition_folders(self.spark, self.folder, "pickup_month")
+        months = trips.select(month).distinct().collect() if stored else []
+        if candidates := [stored[value] for (value,) in months if value in stored]:
+            seen = self._scan(*candidates).where(F.col("batch") < batch_id)
             is_copy = [unseen[name].eqNullSafe(seen[name]) for name in unseen.columns]
             unseen = unseen.join(seen, is_copy, "left_anti")
-        dated = unseen.withColumn("pickup_month", month)
-        replace_folder(dated, f"{self.folder}/batch={batch_id}", partition_by=["pickup_month"])
+
+        placed = unseen.withColumns({"pickup_month": month, "batch": F.lit(batch_id)})
+        replace_partitions(placed, self.folder, "pickup_month", "batch")
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Feed the folder from streamed trips."""
