@@ -19,9 +19,10 @@ _BY_TYPE = {"timestamp_ntz": datetime(2023, 3, 12, 2, 30), "string": "N", "doubl
 
 def trips(spark: SparkSession, dataset: Dataset, *changes: dict) -> DataFrame:
     """One raw trip for each of ``changes``. An unchanged trip passes every lookup."""
-    valid = {name: _VALID.get(name, _BY_TYPE.get(kind, 1)) for name, kind in dataset.raw_columns.items()}
+    columns = dataset.raw_columns
+    valid = {name: _VALID.get(name, _BY_TYPE.get(kind, 1)) for name, kind in columns.items()}
     rows = [tuple({**valid, **change}.values()) for change in changes]
-    return literal_rows(spark, rows, dataset.raw_columns)
+    return literal_rows(spark, rows, columns)
 
 
 def dimensions(spark: SparkSession, locations: tuple = (1, 2), days: tuple = (DAY,)) -> Dimensions:

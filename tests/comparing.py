@@ -28,7 +28,7 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["float" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 

@@ -30,7 +30,10 @@ def test_steps_run_together_and_alone(spark, tmp_path, command):
     assert "FACT_GREEN_TRIP" in command("run", f"green={raw}", *csv_files, *warehouse)
     command("truncate", "green", *warehouse)
     assert spark.table("FACT_GREEN_TRIP").count() == 0
-    assert "holds 2 rows" in command("load", "green", *warehouse)
+    loaded = command("load", "green", *warehouse)
+    assert "holds 2 rows" in loaded
+    unused = command("unused", "green", *warehouse).splitlines()
+    assert unused and not any(folder in loaded for folder in unused)
 
 
 def test_a_job_s_result_can_be_saved(spark, small_dir, tmp_path, command):

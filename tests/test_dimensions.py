@@ -35,7 +35,8 @@ def test_edited_files_serve_the_fact_jobs_and_need_no_second_edit(spark, awkward
 
 
 def test_new_days_get_their_number_as_key_unless_it_is_taken(spark, awkward_dir):
-    keys = {str(row.full_date): row.date_key for row in calendar_extension(spark, awkward_dir).collect()}
+    added = calendar_extension(spark, awkward_dir)
+    keys = {str(row.full_date): row.date_key for row in added.collect()}
     taken = column(Inputs(spark, awkward_dir).calendar, "date_key")
     assert len({*keys.values(), *taken} - {None}) == len(keys) + len(taken)
     assert keys["2043-01-01"] == 20430101
@@ -44,6 +45,8 @@ def test_new_days_get_their_number_as_key_unless_it_is_taken(spark, awkward_dir)
 
 def test_later_deliveries_shift_no_base_key(spark, medium_dir):
     raw = Inputs(spark, medium_dir).trips(FHVHV)
-    early = dict(derive_bases(raw.where("ingest_date < '2023-04-01'"))["base_num", "base_key"].collect())
-    final = dict(derive_bases(raw)["base_num", "base_key"].collect())
+    early, final = (
+        dict(derive_bases(landed)["base_num", "base_key"].collect())
+        for landed in (raw.where("ingest_date < '2023-04-01'"), raw)
+    )
     assert early.items() < final.items()

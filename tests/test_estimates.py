@@ -30,7 +30,8 @@ def test_route_counts_per_month_and_overall(spark, data_dir):
     _, exact = run_sql(
         data_dir,
         """SELECT
-            dispatching_base_num, source_month, count(*), count(DISTINCT (pulocationid, dolocationid))
+            dispatching_base_num, source_month, count(*),
+            count(DISTINCT (pulocationid, dolocationid))
         FROM fhvhv_trips
         WHERE COLUMNS('dispatching_base_num|locationid') IS NOT NULL
         GROUP BY dispatching_base_num, ROLLUP (source_month)""",

@@ -58,7 +58,9 @@ def test_dropped_trips_keep_all_columns_and_blame_the_first_failing_lookup(spark
 
 
 @pytest.mark.parametrize(("dataset", "joins"), [(GREEN, 4), (FHVHV, 6)], ids=str)
-def test_fact_plan_never_shuffles_and_filters_at_the_scan(spark, small_dir, set_conf, dataset, joins):
+def test_fact_plan_never_shuffles_and_filters_at_the_scan(
+    spark, small_dir, set_conf, dataset, joins
+):
     set_conf("spark.sql.maxMetadataStringLength", "2000")
     plan = physical_plan(Inputs(spark, small_dir).fact(dataset))
     assert plan.count("BroadcastHashJoin") == joins
@@ -129,18 +131,19 @@ def test_fact_job_ignores_column_case_and_order_and_replaces_its_output(spark, s
     assert_same_rows(written, inputs.fact(FHVHV))
 
 
-def test_the_default_file_count_grows_with_a_large_input():
+def test_an_input_too_large_for_ten_files_is_not_shuffled():
     assert default_file_count(GREEN, 10**15) is None
     assert default_file_count(FHVHV, 0) == 10
-    assert default_file_count(FHVHV, 4000 * MAX_RAW_BYTES_PER_FILE) == 4000
+    assert default_file_count(FHVHV, 10 * MAX_RAW_BYTES_PER_FILE) == 10
+    assert default_file_count(FHVHV, 10 * MAX_RAW_BYTES_PER_FILE + 1) is None
 
 
 def test_month_folders_hold_every_fact_row(spark, data_dir):
-    months = Inputs(spark, data_dir).fact(FHVHV).selectExpr(
-        "trunc(to_date(pickup_datetime), 'month') AS month", "pickup_datetime AS time"
-    )
     expected = spark.sql(
-        "SELECT month, count(*), min(time), max(time), 1 FROM {months} GROUP BY month", months=months
+        """SELECT trunc(to_date(time), 'month'), count(*), min(time), max(time), 1
+        FROM (SELECT pickup_datetime AS time FROM {fact})
+        GROUP BY 1""",
+        fact=Inputs(spark, data_dir).fact(FHVHV),
     )
     assert_same_rows(partitioned_fact_write(spark, data_dir), expected)
 

@@ -17,7 +17,7 @@ from tripmart.sql_files import load_sql
 
 
 def delivery(month, landed_in, **changes):
-    return {"source_month": date(2023, month, 1), "ingest_date": date(2023, landed_in, 9), **changes}
+    return dict(changes, source_month=date(2023, month, 1), ingest_date=date(2023, landed_in, 9))
 
 
 def lose_storage(*args, **kwargs):

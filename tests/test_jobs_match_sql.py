@@ -23,6 +23,7 @@ STATEMENTS = {
     "fhvhv_stage_load": "staging/loaded_fhvhv_records",
     "full_refresh_runs": "staging/refresh_outcomes",
     "stage_file_listing": "staging/stage_files",
+    "stage_repeated_records": "staging/repeated_records",
     "stage_field_drift": "staging/field_counts",
     "staged_key_orphans": "staging/orphan_keys",
     "dimension_bundle": "dimensions/dimension_members",
@@ -33,13 +34,18 @@ STATEMENTS = {
     "fhvhv_rejects": "quality/fhvhv_outcomes",
     "unmatched_lookup_values": "quality/unmatched_values",
     "dim_key_dups": "quality/repeated_members",
+    "lookup_match_rates": "quality/monthly_match_rates",
+    "lookup_outages": "quality/outages",
     "load_reconciliation": "quality/reconciled_months",
     "raw_column_profile": "quality/column_profiles",
+    "monthly_value_drift": "quality/stability_indexes",
     "delivery_diff": "quality/delivery_changes",
+    "restated_amounts": "quality/restatements",
     "repeated_trips": "quality/repeated_trips",
     "late_trips": "quality/trips_by_lateness",
     "feed_gaps": "quality/feed_gaps",
     "trip_plausibility": "quality/plausibility_failures",
+    "reported_duration_check": "quality/duration_verdicts",
     "green_total_check": "quality/wrong_totals",
     "green_reversal_netting": "quality/netted_reversals",
     "route_fare_outliers": "quality/fare_outliers",
@@ -54,6 +60,8 @@ STATEMENTS = {
     "license_market_share": "reports/market_shares",
     "wait_time_percentiles": "reports/waiting_times",
     "shared_and_wav_service": "reports/request_fulfilment",
+    "labelled_green_trips": "reports/labelled_green_fact",
+    "labelled_fhvhv_trips": "reports/labelled_fhvhv_fact",
     "approx_heavy_routes": "reports/heavy_routes",
     "stream_green_fact": "jobs/green_fact",
     "stream_distinct_trips": "streaming/distinct_trips",

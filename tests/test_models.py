@@ -25,7 +25,9 @@ from tripmart.plans.datasets import FHVHV
 from tripmart.sources.inputs import Inputs
 
 TRIP = "hvfhs_license_num, pickup_datetime, pulocationid, dolocationid"
-MEASURED = "fhvhv_trips WHERE trip_miles > 0 AND trip_miles <= 200 AND trip_time BETWEEN 1 AND 86400"
+MEASURED = (
+    "fhvhv_trips WHERE trip_miles > 0 AND trip_miles <= 200 AND trip_time BETWEEN 1 AND 86400"
+)
 IS_LATER = "pickup_datetime >= '2023-04-01'"
 
 
@@ -136,7 +138,9 @@ class TestForecast:
         inputs = Inputs(spark, small_dir)
         raw = inputs.trips(FHVHV)
         moved = raw.withColumn("pulocationid", F.expr(f"IF({IS_LATER}, 7, pulocationid)"))
-        before, after = (forecast_demand(rows, inputs.zones, HOLDOUT_START) for rows in (raw, moved))
+        before, after = (
+            forecast_demand(rows, inputs.zones, HOLDOUT_START) for rows in (raw, moved)
+        )
         assert_same_rows(before.drop("actual_trips"), after.drop("actual_trips"))
 
 
@@ -188,7 +192,9 @@ class TestAnomalies:
             ("clock", "dropoff_datetime", "dropoff_datetime + INTERVAL 5 HOURS"),
         ],
     )
-    def test_planted_faults_are_flagged_with_their_reason(self, spark, medium_dir, reason, name, planted):
+    def test_planted_faults_are_flagged_with_their_reason(
+        self, spark, medium_dir, reason, name, planted
+    ):
         raw = Inputs(spark, medium_dir).trips(FHVHV)
         norms, later = learn_norms(raw.where(f"NOT {IS_LATER}")), raw.where(IS_LATER)
 

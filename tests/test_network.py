@@ -59,7 +59,11 @@ def test_flow_rank_solves_the_walk(spark, data_dir):
 
 @pytest.mark.parametrize(
     "links",
-    [[], [(0, 1, 1), (1, 0, 1), (2, 0, 5)], [(node, (node + 1) % 24 or 6, 1) for node in range(24)]],
+    [
+        [],
+        [(0, 1, 1), (1, 0, 1), (2, 0, 5)],
+        [(node, (node + 1) % 24 or 6, 1) for node in range(24)],
+    ],
     ids=["no links", "swing", "tail into a long cycle"],
 )
 def test_page_rank_settles_on_graphs_that_do_not_mix(spark, links):

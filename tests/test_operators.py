@@ -29,8 +29,8 @@ def test_quantiles_are_exact_however_the_values_crowd(spark, max_task_values):
     frame = literal_rows(spark, rows, {"key": "string", "amount": "double"})
     percents = [1, 50, 99, 100]
     expected = [
-        (key, len(values), *(sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents))
-        for key, values in groups.items()
+        (key, len(group), *(sorted(group)[math.ceil(len(group) * p / 100) - 1] for p in percents))
+        for key, group in groups.items()
     ]
     found = exact_quantiles(frame, ["key"], "amount", percents, max_task_values)
     assert set(map(tuple, found.collect())) == set(expected)

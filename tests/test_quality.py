@@ -55,6 +55,5 @@ def test_totals_are_compared_in_whole_cents(spark):
 def test_a_fare_exactly_on_a_limit_is_no_outlier(spark):
     fares = [4.99, 5.0, 10.0, 11.0, 20.0, 20.01]
     outliers = find_fare_outliers(trips(spark, FHVHV, *({FHVHV.fare: fare} for fare in fares)))
-    assert_same_rows(
-        outliers[FHVHV.fare, "median_fare", "direction"], [(4.99, 10.0, "low"), (20.01, 10.0, "high")]
-    )
+    expected = [(4.99, 10.0, "low"), (20.01, 10.0, "high")]
+    assert_same_rows(outliers[FHVHV.fare, "median_fare", "direction"], expected)

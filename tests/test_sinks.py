@@ -63,6 +63,13 @@ class TestVersionedTable:
         assert seen == [5, 2]
         assert (running_query.count(), table.read().count()) == (2, 5)
 
+    def test_superseded_and_unpublished_folders_are_listed_as_unused(self, spark, open_table):
+        table = open_table()
+        table.replace(spark.range(1))
+        superseded, unpublished = table.folder, table.write(spark.range(2))
+        table.publish(f"{table.new_folder()}/part=1")
+        assert set(table.unused_folders()) == {superseded, unpublished}
+
     def test_a_writer_does_not_undo_what_another_published_meanwhile(self, spark, open_table):
         slow, quick = open_table(), open_table()
         quick.replace(spark.range(1))
@@ -85,6 +92,13 @@ class TestPartitionedTable:
         assert column(table.read(), "id") == [0, 3, 10]
         assert sorted(table.read(["0", "7"]).inputFiles()) == sorted(untouched)
 
+    def test_a_folder_is_in_use_until_its_last_partition_is_replaced(self, table):
+        first_write = table.folders["0"].removesuffix("/part=0")
+        table.publish({"1": None, "2": None})
+        assert table.unused_folders() == []
+        table.publish({"0": None})
+        assert table.unused_folders() == [first_write]
+
     def test_a_failed_write_keeps_the_earlier_rows(self, spark, table):
         with pytest.raises(PySparkException, match="late failure"):
             table.replace(failing_rows(spark).selectExpr("id", "id % 3 AS part"))

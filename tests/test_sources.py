@@ -47,7 +47,8 @@ class TestDimensionFiles:
 
     def test_columns_are_found_by_heading(self, spark, tmp_path):
         zones = '﻿LocationID,Note,TAXI_ZONE_KEY\r\n7,"a, b",1\r\n'
-        found = self.read(spark, tmp_path, zones, "DATE,DATE_KEY\n1/2/2023,5\n", date_format="M/d/y")
+        calendar = "DATE,DATE_KEY\n1/2/2023,5\n"
+        found = self.read(spark, tmp_path, zones, calendar, date_format="M/d/y")
         assert_same_rows(found.zones, [(1, 7, None, None, None)])
         assert_same_rows(found.calendar, [(5, date(2023, 1, 2), None, None)])
 
@@ -73,10 +74,11 @@ def test_inferred_types_fit_every_row(spark, tmp_path):
 class TestRawFiles:
     @pytest.fixture
     def months(self, tmp_path):
+        narrow_fees = pa.array([2, 4], pa.int32())
         return [
-            write_parquet(tmp_path / "1.parquet", id=[1], fee=pa.array([2], pa.int32()), note=["a"]),
+            write_parquet(tmp_path / "1.parquet", id=[1], fee=narrow_fees[:1], note=["a"]),
             write_parquet(tmp_path / "2.parquet", Fee=[2.5], ID=[2]),
-            write_parquet(tmp_path / "3.parquet", id=[3], fee=pa.array([4], pa.int32()), note=["c"]),
+            write_parquet(tmp_path / "3.parquet", id=[3], fee=narrow_fees[1:], note=["c"]),
             write_parquet(tmp_path / "4.parquet", FEE=[2**40], id=[4]),
         ]
 
@@ -101,7 +103,7 @@ class TestRawFiles:
 class TestStage:
     def test_only_matching_files_at_any_depth_are_read(self, spark, tmp_path):
         folder = tmp_path / "a parquet 100% stage"
-        names = ["a.parquet", "sub/b.parquet.bak", "parquet_patch/c.dat", "D.PARQUET", "../e.parquet"]
+        names = ["a.parquet", "sub/b.parquet.bak", "parquet_fix/c.dat", "D.PARQUET", "../e.parquet"]
         for number, name in enumerate(names):
             write_parquet(folder / name, number=[number])
         (folder / "0 notes.txt").write_text("not Parquet at all")

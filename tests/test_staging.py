@@ -1,5 +1,6 @@
 """Conversion and loading of staged JSON records. Damaged payloads are made up for the tests."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -102,13 +103,15 @@ def test_values_convert_exactly_or_are_faults(spark, set_conf, name, ansi):
 def test_only_a_single_json_object_is_a_record(spark):
     payloads = [None, "", "null", "7", "[]", "[{}]", "{", "{}}", "{} x", "{},{}", "{}{}", "{},null"]
     payloads += ["{'EXTRA': 1}", '{"EXTRA": NaN}', '{"EXTRA": 01}', '{"x": [1,]}', '{"x": "\\q"}']
-    faults = [[fault.column_name for fault in row.faults or []] for row in converted(spark, payloads)]
+    rows = converted(spark, payloads)
+    faults = [[fault.column_name for fault in row.faults or []] for row in rows]
     assert faults == [["*"]] * len(payloads)
 
 
 def test_only_top_level_fields_of_the_exact_name_count(spark):
     payloads = [' {"extra": 1, "Extra": "x", "MORE": {"EXTRA": 2}}\n', '{"extra": 1, "EXTRA": 3}']
-    assert [(row.EXTRA, row.faults) for row in converted(spark, payloads)] == [(None, None), (3, None)]
+    rows = converted(spark, payloads)
+    assert [(row.EXTRA, row.faults) for row in rows] == [(None, None), (3, None)]
 
 
 def test_a_name_given_twice_counts_once_per_record(spark):
@@ -123,7 +126,9 @@ def test_the_pattern_must_match_the_whole_path(spark, awkward_dir):
     assert {path.rsplit("/")[-1] for path in column(selected, "file_path")} == {"a.parquet"}
 
 
-def test_the_quarantine_holds_exactly_the_records_that_validation_lists(spark, awkward_dir, tmp_path):
+def test_the_quarantine_holds_exactly_the_records_that_validation_lists(
+    spark, awkward_dir, tmp_path
+):
     loaded = green_stage_load(spark, awkward_dir, str(tmp_path))
     assert_same_rows(spark.table(GREEN.table_name), loaded)
     quarantine = spark.read.parquet(str(tmp_path / "quarantine" / GREEN.stage_name))
@@ -147,6 +152,7 @@ def test_a_refused_run_leaves_the_table_serving_the_last_good_one(spark, tmp_pat
 
 
 @pytest.mark.parametrize("job", [stage_validation, staged_key_orphans])
-def test_each_dataset_s_payloads_are_parsed_once(spark, small_dir, set_conf, job):
+def test_each_dataset_s_plain_payloads_are_parsed_once(spark, small_dir, set_conf, job):
     set_conf("spark.sql.debug.maxToStringFields", "1000")
-    assert physical_plan(job(spark, small_dir)).count('{"items":[') == 2
+    parsed = re.findall(r'\{"items":\[, ([^#]+)', physical_plan(job(spark, small_dir)))
+    assert sorted(parsed) == ["if (isnull(plain"] * 2 + ["payload"] * 2

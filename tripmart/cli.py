@@ -65,6 +65,11 @@ def _truncate(spark: SparkSession, args: Namespace) -> None:
     print(f"{table.name} is now empty.")
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    for folder in _warehouse(spark, args).table(args.dataset).unused_folders():
+        print(folder)
+
+
 def _job(spark: SparkSession, args: Namespace) -> None:
     options = {"out_dir": args.out_dir} if args.out_dir else {}
     result = JOBS[args.name](spark, args.data_dir, **options)
@@ -108,6 +113,9 @@ def build_parser() -> ArgumentParser:
     truncate = add("truncate", parents=[one_dataset, warehouse], help="empty a table")
     truncate.set_defaults(action=_truncate)
 
+    unused = add("unused", parents=[one_dataset, warehouse], help="list a table's old folders")
+    unused.set_defaults(action=_unused)
+
     job = add("job", help="run one of the listed jobs on a folder of input tables")
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("data_dir", help="folder with the input tables")

@@ -3,7 +3,8 @@ WITH code_lists(dimension, names) AS (
         ('vendor', ['Creative Mobile Technologies, LLC', 'VeriFone Inc.']),
         ('trip_type', ['Street-hail', 'Dispatch']),
         ('rate_code', [
-            'Standard rate', 'JFK', 'Newark', 'Nassau or Westchester', 'Negotiated fare', 'Group ride'
+            'Standard rate', 'JFK', 'Newark', 'Nassau or Westchester', 'Negotiated fare',
+            'Group ride'
         ]),
         ('payment_type', ['Credit card', 'Cash', 'No charge', 'Dispute', 'Unknown', 'Voided trip']),
         ('license', ['Juno', 'Uber', 'Via', 'Lyft'])

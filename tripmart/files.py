@@ -27,6 +27,12 @@ def from_uri(uri: str) -> str:
     return unquote(uri).replace(":///", ":/", 1)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
     file_system, location = _locate(spark, path)

@@ -49,12 +49,24 @@ def parse_whole(text: str, exactly: str) -> str:
     """
     number = f"try_cast({text} AS {FLOAT})"
     return f"""CASE
-        WHEN {text} RLIKE r'{_SHORT_WHOLE_FORM}' THEN CAST(CAST({number} AS bigint) AS {WHOLE})
+        WHEN {text} RLIKE r'{_SHORT_WHOLE_FORM}' THEN {from_plain_number(number, WHOLE)}
         WHEN {text} RLIKE r'{_NUMBER_FORM}'
             THEN CASE WHEN abs({number}) < 0.1D THEN 0 WHEN abs({number}) <= 1e38 THEN {exactly} END
     END"""
 
 
+def is_plain_number(double: str, data_type: str) -> str:
+    """SQL for whether a number that was read as ``double`` has lost nothing ``data_type`` keeps."""
+    if data_type == FLOAT:
+        return _is_finite(double)
+    return f"abs({double}) < 1e15 AND {double} = rint({double})"
+
+
+def from_plain_number(double: str, data_type: str) -> str:
+    """SQL that converts a value which passes :func:`is_plain_number`."""
+    return double if data_type == FLOAT else f"CAST(CAST({double} AS bigint) AS {WHOLE})"
+
+
 def convert_or_fail(name: str, stored_type: str, data_type: str) -> str:
     """SQL that converts column ``name`` to ``data_type`` and fails the job if a value will not.
 

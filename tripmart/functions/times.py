@@ -25,11 +25,6 @@ def month_of(time: str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
-def hour_start(time: str) -> Column:
-    """The time cut to the full hour."""
-    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
-
-
 def iso_weekday(time: str) -> Column:
     """The day of the week of a time or day, from Monday (1) to Sunday (7)."""
     return F.weekday(day_of(time)) + 1

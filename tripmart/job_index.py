@@ -19,14 +19,18 @@ from tripmart.models import anomalies, fare_rates, tips, trip_time, zone_demand
 from tripmart.network import zones
 from tripmart.quality import (
     deliveries,
+    drift,
+    durations,
     fares,
     lookup_audits,
+    match_rates,
     plausibility,
     profile,
     reconciliation,
     rejects,
+    republications,
 )
-from tripmart.reports import demand, estimates, revenue, routes, service
+from tripmart.reports import demand, estimates, extracts, revenue, routes, service
 from tripmart.sources import csv_inference
 from tripmart.staging import inspection, loads
 from tripmart.streaming import appends, totals
@@ -50,6 +54,7 @@ _ALL = (
     loads.full_refresh_runs,
     inspection.stage_validation,
     inspection.stage_file_listing,
+    inspection.stage_repeated_records,
     inspection.stage_field_drift,
     inspection.staged_key_orphans,
     bundle.dimension_bundle,
@@ -61,13 +66,18 @@ _ALL = (
     rejects.fhvhv_rejects,
     lookup_audits.unmatched_lookup_values,
     lookup_audits.dim_key_dups,
+    match_rates.lookup_match_rates,
+    match_rates.lookup_outages,
     reconciliation.load_reconciliation,
     profile.raw_column_profile,
-    deliveries.delivery_diff,
+    drift.monthly_value_drift,
+    republications.delivery_diff,
+    republications.restated_amounts,
     deliveries.repeated_trips,
     deliveries.late_trips,
     deliveries.feed_gaps,
     plausibility.trip_plausibility,
+    durations.reported_duration_check,
     fares.green_total_check,
     fares.green_reversal_netting,
     fares.route_fare_outliers,
@@ -82,6 +92,8 @@ _ALL = (
     revenue.license_market_share,
     service.wait_time_percentiles,
     service.shared_and_wav_service,
+    extracts.labelled_green_trips,
+    extracts.labelled_fhvhv_trips,
     estimates.approx_distinct_routes,
     estimates.approx_fare_quantiles,
     estimates.approx_heavy_routes,

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import month_of
-from tripmart.plans.datasets import FHVHV, ROUTE
+from tripmart.plans.datasets import FHVHV
 from tripmart.scratch import scratch_folder
+from tripmart.session import run_concurrently
 from tripmart.sinks.folders import replace_partitions
 from tripmart.sinks.tables import PartitionedTable
 from tripmart.sources.inputs import Inputs
 
-# Trips have no id, so these columns together stand in for one.
-IDENTITY = ("hvfhs_license_num", "pickup_datetime", "dropoff_datetime", *ROUTE)
+IDENTITY = FHVHV.identity
 AMOUNTS = ("base_passenger_fare", "tips", "driver_pay")
 
 _COLUMNS = {
@@ -54,14 +54,19 @@ class CurrentTrips:
 
     def merge(self, trips: DataFrame) -> None:
         """Merge whole landing days, one after another. Only the months they touch are rewritten."""
-        replace_partitions(trips.where(f"NOT ({_HAS_IDENTITY})"), self.quarantine_path, "ingest_date")
+        nameless = trips.where(f"NOT ({_HAS_IDENTITY})")
         versions = trips.where(_HAS_IDENTITY).selectExpr(
             *IDENTITY,
             *AMOUNTS,
             "ingest_date AS first_ingest_date",
             "ingest_date AS last_ingest_date",
         )
-        for day, months in _months_by_landing_day(versions).items():
+        _, touched = run_concurrently(
+            trips.sparkSession,
+            lambda: replace_partitions(nameless, self.quarantine_path, "ingest_date"),
+            lambda: _months_by_landing_day(versions),
+        )
+        for day, months in touched.items():
             stored = self.table.read(months).drop("pickup_month")
             landed = versions.where(f"last_ingest_date = DATE '{day}'")
             self.table.replace(keep_winners(stored.unionByName(landed)))

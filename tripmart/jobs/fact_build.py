@@ -1,7 +1,5 @@
 """Turning raw trips into a star-schema fact on storage."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.operators.broadcast import planned_bytes
@@ -17,13 +15,14 @@ MAX_RAW_BYTES_PER_FILE = 512 * 1024 * 1024
 
 
 def default_file_count(dataset: Dataset, raw_bytes: int) -> int | None:
-    """The dataset's usual number of fact files, or more where each would grow too large.
+    """The dataset's usual number of fact files, or ``None`` for one file per input split.
 
-    ``None`` means one file per input split, which needs no shuffle.
+    An input too large for the usual number already comes in many even splits, so shuffling it
+    would gain nothing.
     """
-    if dataset.fact_files is None:
-        return None
-    return max(dataset.fact_files, math.ceil(raw_bytes / MAX_RAW_BYTES_PER_FILE))
+    if dataset.fact_files and raw_bytes <= dataset.fact_files * MAX_RAW_BYTES_PER_FILE:
+        return dataset.fact_files
+    return None
 
 
 def write_fact(

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import files
-from tripmart.operators.broadcast import broadcast_if_small
 from tripmart.plans.datasets import DELIVERY, FHVHV, Dataset
+from tripmart.plans.deliveries import Delivery, count_deliveries, select_deliveries
 from tripmart.plans.facts import build_fact
-from tripmart.schemas import conform, literal_rows
+from tripmart.schemas import conform
 from tripmart.scratch import scratch_folder
 from tripmart.sinks.tables import PartitionedTable
 from tripmart.sources.dimensions import Dimensions
@@ -28,38 +28,31 @@ class MonthlyFact:
         """For every source month, the landing day of the delivery that the table holds."""
         return self.table.notes.get("applied", {})
 
-    def apply(self, trips: DataFrame, dimensions: Dimensions) -> list[tuple[str, str]]:
-        """Apply the deliveries in ``trips`` in landing order, and return their months and days.
+    def apply(self, trips: DataFrame, dimensions: Dimensions) -> list[Delivery]:
+        """Apply the deliveries in ``trips`` in landing order, and return those that were due.
 
         Each replaces its own month, even by nothing, and is recorded in the same step. One that is
         no newer than what its month holds is skipped. However many are due, they are transformed
         in a single pass; publishing them one after another then only moves pointers.
         """
-        spark = self.table.spark
-        due = self._due_deliveries(trips)
+        due = [
+            delivery
+            for delivery in count_deliveries(trips)
+            if delivery.ingest_date > self.applied.get(delivery.source_month, "")
+        ]
         if not due:
             return []
 
-        wanted = literal_rows(spark, due, dict.fromkeys(DELIVERY, "string"))
-        wanted = broadcast_if_small(conform(wanted, _DELIVERY_COLUMNS))
-        earliest_day = due[0][1]
-        new_trips = trips.where(f"ingest_date >= DATE '{earliest_day}'")
-        new_trips = new_trips.join(wanted, list(DELIVERY), "left_semi")
-        fact = build_fact(new_trips, self.dataset, dimensions, carry=DELIVERY)
+        fact = build_fact(select_deliveries(trips, due), self.dataset, dimensions, carry=DELIVERY)
         draft = self.table.new_folder()
         conform(fact, self.table.columns).write.parquet(draft, partitionBy=list(_DELIVERY_COLUMNS))
 
-        for month, day in due:
-            written = files.partition_folders(spark, f"{draft}/SOURCE_MONTH={month}", "INGEST_DATE")
+        for day, month in due:
+            month_folder = f"{draft}/SOURCE_MONTH={month}"
+            written = files.partition_folders(self.table.spark, month_folder, "INGEST_DATE")
             self.table.publish({month: written.get(day)}, applied={**self.applied, month: day})
         return due
 
-    def _due_deliveries(self, trips: DataFrame) -> list[tuple[str, str]]:
-        deliveries = trips.select(*DELIVERY).distinct()
-        as_text = conform(deliveries, dict.fromkeys(DELIVERY, "string")).collect()
-        due = [(month, day) for month, day in as_text if day > self.applied.get(month, "")]
-        return sorted(due, key=lambda delivery: delivery[::-1])
-
 
 def monthly_incremental_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None

@@ -6,6 +6,7 @@ from tripmart.dimensions.zone_edits import apply_zone_changes
 from tripmart.plans.datasets import GREEN, Dataset
 from tripmart.plans.facts import build_fact, dropped_trips
 from tripmart.scratch import materialize, scratch_folder
+from tripmart.session import run_concurrently
 from tripmart.sinks.tables import PartitionedTable, VersionedTable
 from tripmart.sources.dimensions import Dimensions
 from tripmart.sources.inputs import Inputs
@@ -31,26 +32,38 @@ class ReplayableFact:
 
     def build(self, trips: DataFrame, dimensions: Dimensions) -> None:
         """Build the fact and the quarantine anew."""
+        passed, dropped = self._sort_out(trips, dimensions, "first")
+        # A stop between the two publications must not leave old rejects beside the new fact.
         self.quarantine.truncate()
-        fact = build_fact(trips, self.dataset, dimensions)
-        earlier_parts = dict.fromkeys(self.fact.folders)
-        self.fact.publish({**earlier_parts, "first": self.fact.write_partition(fact, "first")})
-        self.quarantine.replace(dropped_trips(trips, self.dataset, dimensions))
+        self.fact.publish({**dict.fromkeys(self.fact.folders), "first": passed})
+        self.quarantine.publish(dropped)
 
     def replay(self, dimensions: Dimensions) -> DataFrame:
         """Move the quarantined trips that now pass into the fact, and return their fact rows."""
-        held = self.quarantine.read().drop("reason")
         part = f"replay_{self.quarantine.version}"
-        recovered = build_fact(held, self.dataset, dimensions)
-        self.fact.publish({part: self.fact.write_partition(recovered, part)})
-        self.quarantine.replace(dropped_trips(held, self.dataset, dimensions))
+        passed, dropped = self._sort_out(self.quarantine.read().drop("reason"), dimensions, part)
+        self.fact.publish({part: passed})
+        self.quarantine.publish(dropped)
         return self.fact.read([part]).drop("part")
 
+    def _sort_out(self, trips: DataFrame, dimensions: Dimensions, part: str) -> list[str]:
+        """Write the fact rows and the dropped trips, unpublished, and return their folders."""
+        fact = build_fact(trips, self.dataset, dimensions)
+        dropped = dropped_trips(trips, self.dataset, dimensions)
+        return run_concurrently(
+            trips.sparkSession,
+            lambda: self.fact.write_partition(fact, part),
+            lambda: self.quarantine.write(dropped),
+        )
+
 
 def reject_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recover the quarantined green trips whose locations the pending zone edits add."""
     inputs = Inputs(spark, data_dir)
     stored = ReplayableFact(spark, f"{out_dir or scratch_folder(spark)}/green_replay", GREEN)
-    stored.build(inputs.trips(GREEN), inputs.dimensions)
-    zones = materialize(apply_zone_changes(inputs.zones, inputs.zone_changes))
-    return stored.replay(Dimensions(zones, inputs.calendar))
+    _, edited_zones = run_concurrently(
+        spark,
+        lambda: stored.build(inputs.trips(GREEN), inputs.dimensions),
+        lambda: materialize(apply_zone_changes(inputs.zones, inputs.zone_changes)),
+    )
+    return stored.replay(Dimensions(edited_zones, inputs.calendar))

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.barriers import computed_here
 from tripmart.functions.times import seconds_between
 from tripmart.operators.broadcast import broadcast_if_small
 from tripmart.plans.datasets import FHVHV, ROUTE
@@ -59,8 +60,8 @@ _ASPECTS = (
 
 
 def _with_logs(trips: DataFrame) -> DataFrame:
-    timed = trips.withColumn("clock", seconds_between("pickup_datetime", "dropoff_datetime"))
-    return timed.selectExpr(
+    clock = computed_here(seconds_between("pickup_datetime", "dropoff_datetime"))
+    return trips.withColumn("clock", clock).selectExpr(
         "*",
         f"{_log('trip_miles')} AS log_miles",
         f"{_log('trip_time')} AS log_seconds",
@@ -101,22 +102,22 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
     and ``needs_audit`` marks the high scores. An aspect without peers deviates by nothing.
     """
     norms = broadcast_if_small(norms)
-    compared, deviations = _with_logs(trips), []
+    compared = _with_logs(trips)
     for aspect in _ASPECTS:
-        group, typical, spread = (f"{aspect.name}_{name}" for name in norms.columns)
-        role = norms.toDF(group, typical, spread)
-        compared = compared.join(role, F.expr(f"{aspect.peer_group} = {group}"), "left")
-        deviation = f"coalesce(({aspect.measure} - {typical}) / {spread}, 0)"
-        deviations.append(
-            f"IF({aspect.measure} IS NULL, {UNUSABLE_DEVIATION}D, {deviation})"
-            f" AS {aspect.name}_deviation"
+        in_spreads = f"coalesce(({aspect.measure} - typical) / spread, 0)"
+        deviation = F.expr(f"IF({aspect.measure} IS NULL, {UNUSABLE_DEVIATION}D, {in_spreads})")
+        with_norm = compared.join(norms, F.expr(f"{aspect.peer_group} = peer_group"), "left")
+        compared = with_norm.select(
+            F.expr("* EXCEPT (peer_group, typical, spread)"),
+            computed_here(deviation).alias(f"{aspect.name}_deviation"),
         )
 
     squares = " + ".join(f"{a.name}_deviation * {a.name}_deviation" for a in _ASPECTS)
     sizes = {aspect.name: f"abs({aspect.name}_deviation)" for aspect in _ASPECTS}
     reasons = " ".join(f"WHEN {size} THEN '{name}'" for name, size in sizes.items())
-    return compared.selectExpr(*trips.columns, *deviations).selectExpr(
-        "*",
+    return compared.selectExpr(
+        *trips.columns,
+        *(f"{aspect.name}_deviation" for aspect in _ASPECTS),
         f"sqrt({squares}) AS anomaly_score",
         f"CASE greatest({', '.join(sizes.values())}) {reasons} END AS main_reason",
         f"sqrt({squares}) >= {AUDIT_SCORE}D AS needs_audit",

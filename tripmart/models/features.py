@@ -66,14 +66,15 @@ class Features:
         sql = {**self.numbers, **{name: kind.sql for name, kind in self.categories.items()}}
         bands = (F.floor(F.col(name) / self.cell_width) for name in self.numbers)
         means = (F.avg(name).alias(name) for name in (*self.numbers, "label"))
+        features = (f"{value} AS {name}" for name, value in sql.items())
         cells = (
-            trips.selectExpr(*(f"{value} AS {name}" for name, value in sql.items()), f"{label} AS label")
+            trips.selectExpr(*features, f"{label} AS label")
             .groupBy(*self.categories, *bands)
             .agg(*means, F.count("*").alias("weight"))
             .select(*sql, "label", "weight")
         )
-        fallback = (*(0 for _ in sql), prior, _PRIOR_WEIGHT)
-        return cells.union(trips.sparkSession.range(1, numPartitions=1).select(*map(F.lit, fallback)))
+        fallback = map(F.lit, [*(0 for _ in sql), prior, _PRIOR_WEIGHT])
+        return cells.union(trips.sparkSession.range(1, numPartitions=1).select(*fallback))
 
     def fit(self, cells: DataFrame, learner: Estimator) -> "LinearModel":
         """Fit one of MLlib's linear learners to cells."""

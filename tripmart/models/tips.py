@@ -1,6 +1,6 @@
 """Predicting which for-hire trips earn a tip."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +38,10 @@ def with_known_tip(trips: DataFrame) -> DataFrame:
 def fit_tipping(trips: DataFrame) -> LinearModel:
     """Fit a logistic regression of tipping on fare, operator, ride sharing and pickup location."""
     cells = _FEATURES.cells(with_known_tip(trips), label="IF(tips > 0, 1, 0)", prior=0.5)
-    outcomes = cells.selectExpr(
-        "* EXCEPT (label, weight)",
-        "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)",
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=0.05, tol=1e-3
     )
-    learner = LogisticRegression(weightCol="weight", regParam=0.0003, standardization=False)
-    return _FEATURES.fit(outcomes.where("weight > 0"), learner.setTol(1e-4))
+    return _FEATURES.fit(cells, learner)
 
 
 def predict_tipping(model: LinearModel, trips: DataFrame) -> DataFrame:

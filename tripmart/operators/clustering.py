@@ -41,7 +41,8 @@ def _coincide(means: Sequence[Sequence[float]], centres: Sequence[Sequence[float
 def _assign(points: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     arrays = ", ".join(f"array({', '.join(f'{value!r}D' for value in row)})" for row in centres)
     squares = "zip_with(point, centre, (a, b) -> (a - b) * (a - b))"
-    distances = f"transform(array({arrays}), centre -> sqrt(reduce({squares}, 0D, (a, b) -> a + b)))"
+    distance = f"sqrt(reduce({squares}, 0D, (a, b) -> a + b))"
+    distances = f"transform(array({arrays}), centre -> {distance})"
     return points.withColumn("distances", F.expr(distances)).selectExpr(
         "* EXCEPT (distances)",
         "array_position(distances, array_min(distances)) AS cluster",

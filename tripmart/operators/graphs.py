@@ -34,27 +34,27 @@ def page_rank(
     # A weightless link to itself keeps a node in each step's result and carries its other columns.
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
     moves = cut_lineage(links.select("source", "target", share.alias("share")).union(loops))
-    node_count = nodes.count()
 
     steps = [f"step_{number}" for number in range(_STEPS_PER_PASS + 1)]
     state = nodes.selectExpr("node", "0D AS visits", f"1D AS {steps[0]}")
-    while node_count:
+    unaccounted = 0 if moves.isEmpty() else 1
+    while unaccounted > tolerance:
         for last, following in pairwise(steps):
             carried = (f"max({name}) FILTER (WHERE source = target)" for name in state.columns[1:])
+            # Each step leaves the state divided by node, as the next one's join needs it.
             state = (
-                moves.join(broadcast_if_few(state, node_count), F.expr("source = node"))
+                moves.join(state.hint("shuffle_hash"), F.expr("source = node"))
                 .groupBy("target")
                 .agg(*map(F.expr, carried), F.expr(f"sum(share * {last})"))
                 .toDF(*state.columns, following)
             )
         state, unaccounted = _extrapolate(cut_lineage(state), steps)
-        if unaccounted <= tolerance:
-            break
-    return state.select("node", (F.col("visits") / state.agg(F.sum("visits")).scalar()).alias("score"))
+    all_visits = state.agg(F.sum("visits")).scalar()
+    return state.select("node", (F.col("visits") / all_visits).alias("score"))
 
 
 def _extrapolate(state: DataFrame, steps: Sequence[str]) -> tuple[DataFrame, float]:
-    """Reduced rank extrapolation: mix the partial sums so that the least is left for the next step.
+    """Reduced rank extrapolation: mix the partial sums to leave the least for the next step.
 
     Returns the new state, and the root mean square of what is left.
     """
@@ -97,7 +97,7 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
 
 
 def cheapest_paths(links: DataFrame) -> DataFrame:
-    """Per pair of different, connected nodes: the least total ``cost`` and the fewest ``legs`` at it.
+    """Per pair of different, connected nodes: the least ``cost``, and the fewest ``legs`` at it.
 
     Links have a positive whole ``cost``, and each pair has at most one. A best path of more than n
     legs starts with a best path of exactly n. Each pass extends only those, by all best paths so
@@ -123,5 +123,8 @@ def cheapest_paths(links: DataFrame) -> DataFrame:
         paths = cut_lineage(candidates.agg(F.min("length").alias("length")))
         legs *= 2
     return paths.selectExpr(
-        "source", "target", f"length DIV {_COST_UNIT} AS cost", f"int(length % {_COST_UNIT}) AS legs"
+        "source",
+        "target",
+        f"length DIV {_COST_UNIT} AS cost",
+        f"int(length % {_COST_UNIT}) AS legs",
     )

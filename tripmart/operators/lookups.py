@@ -11,12 +11,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.barriers import computed_here
 from tripmart.functions.times import day_of
 from tripmart.operators.broadcast import broadcast_if_small
 from tripmart.plans.datasets import ByDataset, Dataset, Lookup
 from tripmart.schemas import union_all
 from tripmart.sources.code_lists import CODE_LISTS
-from tripmart.sources.dimensions import Dimensions
+from tripmart.sources.dimensions import Dimensions, as_members
 
 
 def business_code(lookup: Lookup) -> Column:
@@ -30,26 +31,34 @@ def attach_keys(trips: DataFrame, lookups: Iterable[Lookup], dimensions: Dimensi
     Null matches nothing. A trip that fails a required lookup is dropped, and a trip that matches
     several dimension rows comes out once for each.
     """
-    keys, helpers = [], []
+    keys = []
     for lookup in lookups:
         if codes := CODE_LISTS.get(lookup.dimension):
             keys.append(f"{codes.key_of(lookup.column)} AS {lookup.key}")
             if lookup.required:
                 trips = trips.where(codes.lists(lookup.column))
         else:
-            helpers.append(f"{lookup.name}_code")
-            role = dimensions.keys_by_code[lookup.dimension].toDF(helpers[-1], lookup.key)
+            members = dimensions.keys_by_code[lookup.dimension]
             how = "inner" if lookup.required else "left"
-            trips = trips.join(role, _matches(lookup, helpers[-1]), how)
-    return trips.selectExpr("*", *keys).drop(*helpers)
+            trips = _look_up(trips, _join_code(lookup), members, how, lookup.key)
+    return trips.selectExpr("*", *keys)
 
 
 def attach_zone_attribute(
     rows: DataFrame, zones: DataFrame, key: str, attribute: str, name: str
 ) -> DataFrame:
-    """Add, as column ``name``, an attribute of the zone whose surrogate key is in column ``key``."""
-    role = zones.selectExpr(f"taxi_zone_key AS {key}", f"{attribute} AS {name}")
-    return rows.join(broadcast_if_small(role), key, "left")
+    """Add, as ``name``, an attribute of the zone whose surrogate key is in column ``key``."""
+    members = broadcast_if_small(zones.select("taxi_zone_key", attribute))
+    return _look_up(rows, key, members, "left", name)
+
+
+def attach_labels(fact: DataFrame, lookups: Iterable[Lookup], dimensions: Dimensions) -> DataFrame:
+    """Add, as ``NAME_LABEL``, the name of the member that each lookup's key stands for."""
+    for lookup in lookups:
+        members = as_members(dimensions.table(lookup.dimension), lookup.dimension)
+        labels = broadcast_if_small(members.select("member_key", "member_name"))
+        fact = _look_up(fact, lookup.key, labels, "left", f"{lookup.name.upper()}_LABEL")
+    return fact
 
 
 def count_matches(trips: DataFrame, lookups: Iterable[Lookup], dimensions: Dimensions) -> DataFrame:
@@ -62,11 +71,10 @@ def count_matches(trips: DataFrame, lookups: Iterable[Lookup], dimensions: Dimen
         if codes := CODE_LISTS.get(lookup.dimension):
             counts.append(f"IF({codes.lists(lookup.column)}, 1L, 0L) AS {lookup.matches}")
         else:
-            code, listings = f"{lookup.name}_code", f"{lookup.name}_listings"
-            role = dimensions.listings_by_code[lookup.dimension].toDF(code, listings)
-            trips = trips.join(role, _matches(lookup, code), "left")
-            counts.append(f"coalesce({listings}, 0L) AS {lookup.matches}")
-            helpers += [code, listings]
+            helpers.append(f"{lookup.name}_listings")
+            members = dimensions.listings_by_code[lookup.dimension]
+            trips = _look_up(trips, _join_code(lookup), members, "left", helpers[-1])
+            counts.append(f"coalesce({helpers[-1]}, 0L) AS {lookup.matches}")
     return trips.selectExpr("*", *counts).drop(*helpers)
 
 
@@ -109,7 +117,13 @@ def _unless_among(value: Column, others: Sequence[Column]) -> Column:
     return F.when(is_new, value)
 
 
-def _matches(lookup: Lookup, code: str) -> Column:
-    if lookup.dimension == "date":
-        return F.expr(f"unix_date(to_date({lookup.column})) = {code}")
-    return F.expr(f"{lookup.column} = {code}")
+def _join_code(lookup: Lookup) -> str:
+    """SQL for a trip's location or day, in the form in which :class:`Dimensions` gives codes."""
+    return f"unix_date(to_date({lookup.column}))" if lookup.dimension == "date" else lookup.column
+
+
+def _look_up(rows: DataFrame, wanted: str, pairs: DataFrame, how: str, name: str) -> DataFrame:
+    """Find SQL ``wanted`` in the first column of ``pairs``, and add the second as ``name``."""
+    joined = rows.join(pairs.toDF("role_code", "role_value"), F.expr(f"{wanted} = role_code"), how)
+    found = computed_here("role_value").alias(name)
+    return joined.select(F.expr("* EXCEPT (role_code, role_value)"), found)

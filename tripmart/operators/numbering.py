@@ -13,8 +13,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     The rows are cut into ranges. Each range numbers its own, after those of the ranges before it.
     """
+    in_ranges = rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
     # Range bounds come from a sample, so both uses below must see the same stored cut.
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    ranged = materialize(in_ranges)
     # This window sees one row per range, not the data.
     up_to_here = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (

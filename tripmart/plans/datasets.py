@@ -41,8 +41,9 @@ class Lookup:
 class Dataset:
     """A service's raw files, fact and warehouse table.
 
-    The fields from ``pickup_time`` on name the columns that mean the same in every service.
-    ``payments`` add up to what the rider paid, which is unknown without the first of them.
+    The fields from ``pickup_time`` on name the columns that mean the same in every service. Of the
+    columns with money, ``payments`` add up to what the rider paid, which is unknown without the
+    first of them; the rest are ``other_amounts``.
     """
 
     name: str
@@ -53,11 +54,11 @@ class Dataset:
     fact_files: int | None
     pickup_time: str
     dropoff_time: str
-    provider_key: str
     miles: str
     fare: str
     tip: str
     payments: tuple[str, ...]
+    other_amounts: tuple[str, ...]
 
     def __repr__(self) -> str:
         return f"Dataset({self.name!r})"
@@ -87,6 +88,21 @@ class Dataset:
         """The raw columns that describe the trip itself and not its delivery."""
         return tuple(name for name in self.raw_columns if name not in DELIVERY)
 
+    @property
+    def amounts(self) -> tuple[str, ...]:
+        """All raw columns that hold money."""
+        return (*self.payments, *self.other_amounts)
+
+    @property
+    def provider(self) -> Lookup:
+        """The lookup of the company that reported the trip, which comes first."""
+        return self.lookups[0]
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """Trips have no id, so these raw columns together stand in for one."""
+        return (self.provider.column, self.pickup_time, self.dropoff_time, *ROUTE)
+
     @property
     def required_lookups(self) -> tuple[Lookup, ...]:
         """The lookups that drop a trip when they fail, in the order they are blamed."""
@@ -190,11 +206,20 @@ GREEN = Dataset(
     fact_files=None,
     pickup_time="lpep_pickup_datetime",
     dropoff_time="lpep_dropoff_datetime",
-    provider_key="vendor_key",
     miles="trip_distance",
     fare="fare_amount",
     tip="tip_amount",
     payments=("total_amount",),
+    other_amounts=(
+        "fare_amount",
+        "extra",
+        "mta_tax",
+        "tip_amount",
+        "tolls_amount",
+        "ehail_fee",
+        "improvement_surcharge",
+        "congestion_surcharge",
+    ),
 )
 
 # High-volume for-hire cars. A day that the calendar lacks does not drop their trips.
@@ -300,7 +325,6 @@ FHVHV = Dataset(
     fact_files=10,
     pickup_time="pickup_datetime",
     dropoff_time="dropoff_datetime",
-    provider_key="hvfhs_license_key",
     miles="trip_miles",
     fare="base_passenger_fare",
     tip="tips",
@@ -313,6 +337,7 @@ FHVHV = Dataset(
         "airport_fee",
         "tips",
     ),
+    other_amounts=("driver_pay",),
 )
 
 DATASETS = (GREEN, FHVHV)

@@ -53,7 +53,7 @@ def to_common_columns(fact: DataFrame, dataset: Dataset) -> DataFrame:
     main_payment, *extras = dataset.payments
     total_paid = " + ".join([main_payment, *(f"coalesce({extra}, 0)" for extra in extras)])
     return fact.selectExpr(
-        f"{dataset.provider_key} AS provider_key",
+        f"{dataset.provider.key} AS provider_key",
         f"{dataset.lookup('pickup_date').key} AS pickup_date_key",
         *(f"{key} AS {key}" for key in ROUTE_KEYS),
         f"{dataset.pickup_time} AS pickup_datetime",
@@ -65,10 +65,10 @@ def to_common_columns(fact: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def stack_datasets(frames: ByDataset, plan: Callable[[DataFrame, Dataset], DataFrame]) -> DataFrame:
-    """Apply ``plan`` to each dataset's rows and stack the results behind a ``dataset`` column."""
+def stack_datasets(frames: ByDataset, plan: Callable[..., DataFrame], *args: object) -> DataFrame:
+    """Stack the results of ``plan(rows, dataset, *args)`` behind a ``dataset`` column."""
     return union_all(
-        plan(rows, dataset).select(F.lit(dataset.name).alias("dataset"), "*")
+        plan(rows, dataset, *args).select(F.lit(dataset.name).alias("dataset"), "*")
         for dataset, rows in frames.items()
     )
 

@@ -1,10 +1,16 @@
 WITH cells AS (
     SELECT 'green' AS dataset, *
-    FROM (SELECT source_month, COLUMNS(* EXCLUDE (source_month, ingest_date))::VARCHAR FROM green_trips)
+    FROM (
+        SELECT source_month, COLUMNS(* EXCLUDE (source_month, ingest_date))::VARCHAR
+        FROM green_trips
+    )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_month))))
     UNION ALL
     SELECT 'fhvhv', *
-    FROM (SELECT source_month, COLUMNS(* EXCLUDE (source_month, ingest_date))::VARCHAR FROM fhvhv_trips)
+    FROM (
+        SELECT source_month, COLUMNS(* EXCLUDE (source_month, ingest_date))::VARCHAR
+        FROM fhvhv_trips
+    )
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (source_month))))
 ),
 kinds AS (
@@ -15,7 +21,8 @@ kinds AS (
 typed AS (
     SELECT
         *,
-        IF(column_type IN ('DOUBLE', 'BIGINT', 'INTEGER'), TRY_CAST(cell AS DOUBLE), NULL) AS number,
+        IF(column_type IN ('DOUBLE', 'BIGINT', 'INTEGER'), TRY_CAST(cell AS DOUBLE), NULL)
+            AS number,
         IF(column_type = 'TIMESTAMP', TRY_CAST(cell AS TIMESTAMP), NULL) AS moment
     FROM cells
     JOIN kinds USING (column_name)

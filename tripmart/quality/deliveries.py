@@ -1,14 +1,14 @@
-"""What the publishers actually sent: changes between deliveries, repeats, late trips and gaps."""
+"""What the publishers actually sent: repeats, late trips and gaps."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import month_of
-from tripmart.operators.broadcast import broadcast_if_small
 from tripmart.operators.timelines import find_gaps
-from tripmart.plans.datasets import DELIVERY, FHVHV, ROUTE, ByDataset, Dataset
+from tripmart.plans.datasets import DELIVERY, FHVHV, ROUTE, Dataset
+from tripmart.plans.deliveries import count_deliveries, select_deliveries
 from tripmart.plans.facts import stack_datasets
-from tripmart.scratch import materialize, scratch_folder
+from tripmart.scratch import scratch_folder
 from tripmart.sinks.folders import replace_folder
 from tripmart.sources.code_lists import HAS_KNOWN_LICENSE
 from tripmart.sources.inputs import Inputs
@@ -16,76 +16,26 @@ from tripmart.sources.inputs import Inputs
 MIN_GAP_SECONDS = 3600
 
 
-def diff_deliveries(trips: ByDataset) -> DataFrame:
-    """Compare each delivery with the one before it of the same month, as multisets of rows.
-
-    Most months come only once and are merely counted. Only the rows of republished months are
-    shuffled, each towards the comparison with the delivery before and the one after its own.
-    """
-    in_order = Window.partitionBy("dataset", "source_month").orderBy("ingest_date")
-    deliveries = materialize(
-        stack_datasets(trips, lambda rows, _: rows.select(*DELIVERY))
-        .groupBy("dataset", *DELIVERY)
-        .agg(F.count("*").alias("delivered"))
-        .select(
-            "*",
-            F.lag("ingest_date").over(in_order).alias("previous_ingest_date"),
-            F.lead("ingest_date").over(in_order).alias("next_ingest_date"),
-            F.lag("delivered", default=0).over(in_order).alias("delivered_before"),
-        )
-    )
-
-    def rows_in_common(rows: DataFrame, dataset: Dataset) -> DataFrame:
-        sides = "IF(previous_ingest_date IS NULL, NULL, ingest_date), true, next_ingest_date, false"
-        comparisons = (
-            deliveries.where(F.col("dataset") == dataset.name)
-            .selectExpr(*DELIVERY, f"stack(2, {sides}) AS (compared_on, is_newer)")
-            .where("compared_on IS NOT NULL")
-        )
-        return (
-            rows.join(broadcast_if_small(comparisons), list(DELIVERY))
-            .groupBy("source_month", "compared_on", *dataset.trip_columns)
-            .agg(F.expr("least(count_if(is_newer), count_if(NOT is_newer)) AS in_both"))
-            .selectExpr("source_month", "compared_on AS ingest_date", "in_both")
-        )
-
-    unchanged = (
-        stack_datasets(trips, rows_in_common)
-        .groupBy("dataset", *DELIVERY)
-        .agg(F.sum("in_both").alias("unchanged"))
-    )
-    return (
-        deliveries.join(unchanged, ["dataset", *DELIVERY], "left")
-        .fillna({"unchanged": 0})
-        .selectExpr(
-            "dataset",
-            *DELIVERY,
-            "previous_ingest_date",
-            "delivered",
-            "unchanged",
-            "delivered - unchanged AS added",
-            "delivered_before - unchanged AS removed",
-        )
-    )
-
-
 def merge_copies(trips: DataFrame, dataset: Dataset) -> DataFrame:
-    """One row per different trip, from its earliest landing, with its ``copies`` and ``deliveries``.
+    """One row per trip, from its earliest landing, with its ``copies`` and ``deliveries``.
 
     Rows are copies if they differ at most in their delivery. They are combined within each task
-    first, so a trip that was sent a billion times does not weigh on the shuffle.
+    first, so a trip that was sent a billion times does not weigh on the shuffle. A trip's
+    deliveries are ticked off in bits: a set would need a sort, and a distinct count two shuffles.
     """
-    # The pickup time leads because it tells trips apart best, which speeds up the sort.
-    keys = dict.fromkeys([dataset.pickup_time, *dataset.trip_columns])
-    groups = trips.groupBy(*keys).agg(
-        F.count("*").alias("copies"),
-        F.collect_set(F.struct("ingest_date", "source_month")).alias("landings"),
+    numbered = [(*delivery, number) for number, delivery in enumerate(count_deliveries(trips))]
+    ticks = (
+        f"bit_count(bit_or(IF(delivery DIV 64 = {word}, shiftleft(1L, delivery % 64), 0)))"
+        for word in range(len(numbered) // 64 + 1)
     )
-    return groups.selectExpr(
-        *dataset.trip_columns,
-        *(f"array_min(landings).{name} AS {name}" for name in DELIVERY),
-        "copies",
-        "bigint(size(landings)) AS deliveries",
+    return (
+        select_deliveries(trips, numbered, {"delivery": "int"})
+        .groupBy(*dataset.trip_columns)
+        .agg(
+            *(F.min_by(name, "delivery").alias(name) for name in DELIVERY),
+            F.count("*").alias("copies"),
+            F.expr(f"bigint({' + '.join(ticks)}) AS deliveries"),
+        )
     )
 
 
@@ -112,11 +62,6 @@ def find_feed_gaps(trips: DataFrame, min_gap_seconds: float = MIN_GAP_SECONDS) -
     return find_gaps(pickups, "hvfhs_license_num", "pickup_datetime", min_gap_seconds)
 
 
-def delivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each delivery added to and withdrew from the previous one of its month."""
-    return diff_deliveries(Inputs(spark, data_dir).all_trips())
-
-
 def repeated_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the raw for-hire trips without repeats, and list the trips sent more than once."""
     merged = merge_copies(Inputs(spark, data_dir).trips(FHVHV), FHVHV)

@@ -11,16 +11,7 @@ from tripmart.scratch import materialize
 from tripmart.sources.inputs import Inputs
 
 # The parts of a green trip's total_amount.
-GREEN_CHARGES = (
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "ehail_fee",
-    "improvement_surcharge",
-    "congestion_surcharge",
-)
+GREEN_CHARGES = GREEN.other_amounts
 MIN_ROUTE_TRIPS = 5
 OUTLIER_FACTOR = 2
 
@@ -48,10 +39,9 @@ def net_reversals(trips: DataFrame) -> DataFrame:
 
     Each reversal cancels at most one charge. Counting both kinds settles that without pairing rows.
     """
-    trip = ("vendorid", GREEN.pickup_time, GREEN.dropoff_time, *ROUTE)
     payments = (
         trips.where(is_finite("total_amount") & (F.col("total_amount") != 0))
-        .groupBy(*trip, F.abs("total_amount").alias("amount"))
+        .groupBy(*GREEN.identity, F.abs("total_amount").alias("amount"))
         .agg(
             F.expr("count_if(total_amount > 0) AS charges"),
             F.expr("count_if(total_amount < 0) AS reversals"),
@@ -68,7 +58,7 @@ def net_reversals(trips: DataFrame) -> DataFrame:
 def find_fare_outliers(
     trips: DataFrame, factor: float = OUTLIER_FACTOR, min_trips: int = MIN_ROUTE_TRIPS
 ) -> DataFrame:
-    """The for-hire trips whose fare is over ``factor`` times above or below their route's median."""
+    """The for-hire trips whose fare is over ``factor`` times above or below the route's median."""
     priced = trips.dropna(subset=list(ROUTE)).where(is_positive(FHVHV.fare))
     medians = materialize(
         exact_quantiles(priced, ROUTE, FHVHV.fare, percents=[50])

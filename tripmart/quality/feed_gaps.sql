@@ -1,6 +1,7 @@
 SELECT
     hvfhs_license_num,
-    lag(pickup_datetime) OVER (PARTITION BY hvfhs_license_num ORDER BY pickup_datetime) AS gap_start,
+    lag(pickup_datetime) OVER (PARTITION BY hvfhs_license_num ORDER BY pickup_datetime)
+        AS gap_start,
     pickup_datetime AS gap_end,
     datediff('microsecond', gap_start, gap_end) / 1e6 AS gap_seconds
 FROM fhvhv_trips

@@ -62,9 +62,7 @@ def find_repeated_members(trips: ByDataset, dimensions: Dimensions) -> DataFrame
 def unmatched_lookup_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every code, location and day that finds no dimension row, for all fifteen lookups."""
     inputs = Inputs(spark, data_dir)
-    return stack_datasets(
-        inputs.all_trips(), lambda trips, dataset: count_unmatched(trips, dataset, inputs.dimensions)
-    )
+    return stack_datasets(inputs.all_trips(), count_unmatched, inputs.dimensions)
 
 
 def dim_key_dups(spark: SparkSession, data_dir: str) -> DataFrame:

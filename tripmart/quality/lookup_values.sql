@@ -1,14 +1,21 @@
 -- One row per trip and lookup, with the value as text and the dimension rows that it matches.
-WITH green_codes AS (
+WITH green AS (
     SELECT
-        source_month,
+        *,
+        list_position([1, 2], vendorid) AS provider_key,
+        lpep_pickup_datetime::DATE AS pickup_date
+    FROM green_trips
+),
+green_codes AS (
+    SELECT
+        source_month, provider_key, pickup_date,
         unnest(['trip_type', 'rate_code', 'payment_type']) AS lookup_name,
         unnest([trip_type, ratecodeid, payment_type]) AS code
-    FROM green_trips
+    FROM green
 ),
 presented AS (
     SELECT
-        'green' AS dataset, source_month, lookup_name,
+        'green' AS dataset, source_month, provider_key, pickup_date, lookup_name,
         CASE
             WHEN code = TRY_CAST(code AS BIGINT) THEN TRY_CAST(code AS BIGINT)::VARCHAR
             WHEN code IS NOT NULL THEN 'invalid'
@@ -16,16 +23,18 @@ presented AS (
     FROM green_codes
     UNION ALL
     SELECT
-        'green', source_month,
+        'green', source_month, provider_key, pickup_date,
         unnest(['vendor', 'pickup_zone', 'dropoff_zone', 'pickup_date', 'dropoff_date']),
         unnest([
             vendorid::VARCHAR, pulocationid::VARCHAR, dolocationid::VARCHAR,
             lpep_pickup_datetime::DATE::VARCHAR, lpep_dropoff_datetime::DATE::VARCHAR
         ])
-    FROM green_trips
+    FROM green
     UNION ALL
     SELECT
         'fhvhv', source_month,
+        list_position(['HV0002', 'HV0003', 'HV0004', 'HV0005'], hvfhs_license_num),
+        pickup_datetime::DATE,
         unnest([
             'license', 'pickup_zone', 'dropoff_zone',
             'request_date', 'on_scene_date', 'pickup_date', 'dropoff_date'

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.barriers import computed_here
 from tripmart.functions.numbers import finite
 from tripmart.functions.times import SECONDS_PER_DAY, seconds_between
 from tripmart.plans.datasets import Dataset
@@ -16,10 +17,14 @@ from tripmart.sources.inputs import Inputs
 MIN_SECONDS_PER_MILE = 36
 
 
+def _with_duration(trips: DataFrame, dataset: Dataset) -> DataFrame:
+    duration = seconds_between(dataset.pickup_time, dataset.dropoff_time)
+    return trips.withColumn("duration", computed_here(duration))
+
+
 def _checks(dataset: Dataset) -> dict[str, Column]:
     """For each check, the condition under which a trip fails it. Unknown is no failure."""
-    duration = seconds_between(dataset.pickup_time, dataset.dropoff_time)
-    miles, fare = finite(dataset.miles), finite(dataset.fare)
+    duration, miles, fare = F.col("duration"), finite(dataset.miles), finite(dataset.fare)
     return {
         "missing_time": duration.isNull(),
         "not_forward": duration <= 0,
@@ -33,14 +38,15 @@ def _checks(dataset: Dataset) -> dict[str, Column]:
 def implausible_trips(trips: DataFrame, dataset: Dataset) -> DataFrame:
     """The raw trips that fail any check, with the names of all they fail as ``failed_checks``."""
     failures = [F.when(fails, name) for name, fails in _checks(dataset).items()]
-    failing = trips.where(F.coalesce(*failures).isNotNull())
-    return failing.withColumn("failed_checks", F.array_compact(F.array(*failures)))
+    failing = _with_duration(trips, dataset).where(F.coalesce(*failures).isNotNull())
+    names = F.array_compact(F.array(*failures))
+    return failing.select(*trips.columns, names.alias("failed_checks"))
 
 
 def count_failures(trips: DataFrame, dataset: Dataset) -> DataFrame:
     """Per source month and check: the trips checked and the trips that fail."""
-    checks = _checks(dataset)
-    months = trips.groupBy("source_month").agg(
+    timed, checks = _with_duration(trips, dataset), _checks(dataset)
+    months = timed.groupBy("source_month").agg(
         F.count("*").alias("checked"),
         *(F.count_if(fails).alias(name) for name, fails in checks.items()),
     )

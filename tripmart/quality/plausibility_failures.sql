@@ -9,8 +9,9 @@ WITH trips AS (
 checks AS (
     SELECT
         dataset, source_month,
-        unnest(['missing_time', 'not_forward', 'over_a_day', 'bad_distance', 'too_fast', 'bad_fare'])
-            AS check_name,
+        unnest([
+            'missing_time', 'not_forward', 'over_a_day', 'bad_distance', 'too_fast', 'bad_fare'
+        ]) AS check_name,
         unnest([
             duration IS NULL,
             duration <= 0,

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType
 
+from tripmart.functions.barriers import computed_here
 from tripmart.functions.numbers import finite
+from tripmart.functions.times import MICROS_PER_SECOND, to_micros
 from tripmart.plans.datasets import DELIVERY
 from tripmart.plans.facts import stack_datasets
 from tripmart.schemas import conform, quoted, union_all
@@ -41,32 +43,54 @@ def profile_columns(trips: DataFrame) -> DataFrame:
 
 
 def _profile(trips: DataFrame, names: Sequence[str], data_type: DataType) -> DataFrame:
-    values = ", ".join(f"{position}, {quoted(name)}" for position, name in enumerate(names))
-    value_counts = (
-        trips.selectExpr("source_month", f"stack({len(names)}, {values}) AS (position, value)")
-        .groupBy("source_month", "position", "value")
-        .count()
-    )
+    pairs = ", ".join(f"{position}, {quoted(name)}" for position, name in enumerate(names))
+    values = trips.selectExpr("source_month", f"stack({len(names)}, {pairs}) AS (position, value)")
 
-    extremes = []
+    tallies, extremes = _tally_values(values), []
     if isinstance(data_type, NumericType):
         number = finite("value")
         extremes = [F.min(number).alias("min_number"), F.max(number).alias("max_number")]
-    elif isinstance(data_type, TimestampNTZType):
-        extremes = [F.min("value").alias("min_time"), F.max("value").alias("max_time")]
     elif isinstance(data_type, StringType):
         extremes = [F.max(F.length("value")).alias("max_length")]
+    elif isinstance(data_type, TimestampNTZType):
+        tallies = _tally_times(values)
+        extremes = [F.min("earliest").alias("min_time"), F.max("latest").alias("max_time")]
 
-    profiles = value_counts.groupBy("source_month", "position").agg(
+    profiles = tallies.groupBy("source_month", "position").agg(
         F.get(F.lit(list(names)), "position").alias("column_name"),
         F.expr("sum(count) AS row_count"),
-        F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
-        F.expr("count(value) AS distinct_count"),
+        F.expr("sum(IF(different = 0, count, 0)) AS null_count"),
+        F.expr("sum(different) AS distinct_count"),
         *extremes,
     )
     return conform(profiles, _PROFILE_COLUMNS)
 
 
+def _tally_values(values: DataFrame) -> DataFrame:
+    """The ``count`` of each value, which is one ``different`` value unless it is null."""
+    counts = values.groupBy("source_month", "position", "value").count()
+    return counts.selectExpr("*", "IF(value IS NULL, 0, 1) AS different")
+
+
+def _tally_times(values: DataFrame) -> DataFrame:
+    """Like :func:`_tally_values`, with up to 64 times in one row.
+
+    A busy month has a trip in every second. Times that lie whole seconds apart are therefore
+    ticked off in the bits of one number, which keeps the count exact and the shuffle small.
+    """
+    second = f"pmod(micros, {64 * MICROS_PER_SECOND}) DIV {MICROS_PER_SECOND}"
+    return (
+        values.withColumn("micros", computed_here(to_micros("value")))
+        .groupBy("source_month", "position", F.expr(f"micros - {second} * {MICROS_PER_SECOND}"))
+        .agg(
+            F.expr("count(*) AS count"),
+            F.expr(f"coalesce(bit_count(bit_or(shiftleft(1L, int({second})))), 0) AS different"),
+            F.expr("min(value) AS earliest"),
+            F.expr("max(value) AS latest"),
+        )
+    )
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column by month, to see nulls, ranges and variety shift before a load."""
     trips = Inputs(spark, data_dir).all_trips()

@@ -55,7 +55,10 @@ def balance_by_hour(facts: ByDataset) -> DataFrame:
             iso_weekday("event_time").alias("iso_weekday"),
             F.hour("event_time").alias("hour_of_day"),
         )
-        .agg(F.expr("count_if(is_pickup) AS pickups"), F.expr("count_if(NOT is_pickup) AS dropoffs"))
+        .agg(
+            F.expr("count_if(is_pickup) AS pickups"),
+            F.expr("count_if(NOT is_pickup) AS dropoffs"),
+        )
         .selectExpr("*", "dropoffs - pickups AS net_inflow")
     )
 

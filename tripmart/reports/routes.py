@@ -16,7 +16,8 @@ _PICKUP_KEY, _DROPOFF_KEY = ROUTE_KEYS
 
 def flows_between_boroughs(facts: ByDataset, zones: DataFrame) -> DataFrame:
     """Per service and pair of boroughs: trips, their share of the origin's, and mean miles."""
-    trips = attach_zone_attribute(conform_facts(facts), zones, _PICKUP_KEY, "borough", "pickup_borough")
+    trips = conform_facts(facts)
+    trips = attach_zone_attribute(trips, zones, _PICKUP_KEY, "borough", "pickup_borough")
     trips = attach_zone_attribute(trips, zones, _DROPOFF_KEY, "borough", "dropoff_borough")
     flows = trips.groupBy("dataset", "pickup_borough", "dropoff_borough").agg(
         F.count("*").alias("trips"), F.avg(positive("miles")).alias("mean_miles")
@@ -28,7 +29,9 @@ def flows_between_boroughs(facts: ByDataset, zones: DataFrame) -> DataFrame:
     )
 
 
-def top_destinations(facts: ByDataset, zones: DataFrame, places: int = TOP_DESTINATIONS) -> DataFrame:
+def top_destinations(
+    facts: ByDataset, zones: DataFrame, places: int = TOP_DESTINATIONS
+) -> DataFrame:
     """Per service and pickup zone, the most frequent destinations. The lower key wins a tie."""
     routes = conform_facts(facts).groupBy("dataset", *ROUTE_KEYS).agg(F.count("*").alias("trips"))
     by_trips = Window.partitionBy("dataset", _PICKUP_KEY).orderBy(F.desc("trips"), _DROPOFF_KEY)

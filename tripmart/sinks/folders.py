@@ -16,6 +16,8 @@ _PLANNED_FILL = 0.99
 
 def refuse_own_input(rows: DataFrame, path: str) -> None:
     """Raise if ``rows`` are read from ``path``: Spark would empty it before reading it."""
+    if not files.exists(rows.sparkSession, path):
+        return
     folder = files.qualified(rows.sparkSession, path)
     if any(f"{files.from_uri(uri)}/".startswith(f"{folder}/") for uri in rows.inputFiles()):
         raise ValueError(f"Cannot replace {path}: the new rows are read from there.")
@@ -34,7 +36,7 @@ def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Replace the subfolders of ``path`` for the values of ``columns`` in ``rows``, and no other."""
+    """Replace only the subfolders of ``path`` for the values of ``columns`` in ``rows``."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 

@@ -40,6 +40,11 @@ class _JournaledTable:
         """A place for new rows, which readers do not see until it is published."""
         return f"{self.root}/write_id=w{uuid.uuid4().hex}"
 
+    def _folders_besides(self, current: Iterable[str]) -> list[str]:
+        in_use = {self._relative(folder).split("/")[0] for folder in current}
+        written = files.partition_folders(self.spark, self.root, "write_id").values()
+        return [folder for folder in written if self._relative(folder) not in in_use]
+
     def _relative(self, folder: str) -> str:
         return folder.removeprefix(f"{self.root}/")
 
@@ -68,6 +73,10 @@ class VersionedTable(_JournaledTable):
         """The current rows."""
         return self._reader().parquet(self.folder) if self.folder else self._no_rows()
 
+    def unused_folders(self) -> list[str]:
+        """Superseded and unpublished folders. They can go once no query or load is running."""
+        return self._folders_besides([self.folder] if self.folder else [])
+
     def register(self) -> None:
         """Make the table known to the catalog, as an empty one if it was never published."""
         if self.folder:
@@ -90,12 +99,17 @@ class VersionedTable(_JournaledTable):
         if self.name:
             self._point_catalog()
 
+    def write(self, rows: DataFrame) -> str:
+        """Write rows without publishing them, and return their folder."""
+        folder = self.new_folder()
+        conform(rows, self.columns).write.parquet(folder)
+        return folder
+
     def replace(
         self, rows: DataFrame, audit: Callable[[DataFrame], None] | None = None, **notes: Any
     ) -> None:
         """Replace all rows. ``audit`` sees them once written, and refuses them by raising."""
-        folder = self.new_folder()
-        conform(rows, self.columns).write.parquet(folder)
+        folder = self.write(rows)
         if audit:
             audit(self._reader().parquet(folder))
         self.publish(folder, **notes)
@@ -130,6 +144,10 @@ class PartitionedTable(_JournaledTable):
         reader = self._reader().option("basePath", self.root)
         return reader.parquet(*(current[value] for value in sorted(wanted))).select(*self.columns)
 
+    def unused_folders(self) -> list[str]:
+        """Folders without a current partition. They can go once no query or load is running."""
+        return self._folders_besides(self.folders.values())
+
     def publish(self, folders: Mapping[str, str | None], **notes: Any) -> None:
         """Give some partitions new folders, all at once. ``None`` empties a partition."""
         merged = {**self.folders, **folders}

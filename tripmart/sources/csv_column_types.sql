@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT
         'taxi_zone_dim' AS source_table,
-        unnest([taxi_zone_key::VARCHAR, locationid::VARCHAR, borough, zone_name, service_zone]) AS cell,
+        unnest([taxi_zone_key::VARCHAR, locationid::VARCHAR, borough, zone_name, service_zone])
+            AS cell,
         unnest([1, 2, 3, 4, 5]) AS ordinal
     FROM taxi_zone_dim
     UNION ALL

@@ -53,7 +53,8 @@ def infer_types(text: DataFrame) -> DataFrame:
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of unknown layout with the types of :func:`infer_types`."""
     found = infer_types(read_csv_text(spark, path)).orderBy("ordinal").collect()
-    return read_csv(spark, path, {row.column_name: _SPARK_TYPES[row.inferred_type] for row in found})
+    columns = {row.column_name: _SPARK_TYPES[row.inferred_type] for row in found}
+    return read_csv(spark, path, columns)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Read-only looks at a stage, which tell before a load what it would take, refuse or miss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.text import ascii_upper
@@ -16,7 +16,7 @@ from tripmart.staging.records import (
     convert_records,
     in_stage,
     matches_pattern,
-    parse_payloads,
+    parse_objects,
     select_records,
 )
 
@@ -38,6 +38,26 @@ def list_files(
     )
 
 
+def count_repeats(records: DataFrame) -> DataFrame:
+    """Per run and file: the records whose payload is ``also_in`` a file with a lower path.
+
+    Of several such files the lowest is named. Payloads travel as digests, and are counted per file
+    first, so a payload's window is no longer than the list of files.
+    """
+    in_files = (
+        records.where("payload IS NOT NULL")
+        .groupBy("run_date", F.sha2("payload", 256).alias("digest"), "file_path")
+        .count()
+    )
+    first_file = F.min("file_path").over(Window.partitionBy("run_date", "digest"))
+    return (
+        in_files.withColumn("also_in", first_file)
+        .where("file_path != also_in")
+        .groupBy("run_date", "file_path", "also_in")
+        .agg(F.sum("count").alias("repeated_records"))
+    )
+
+
 def list_faults(records: DataFrame, dataset: Dataset) -> DataFrame:
     """One row for each value of a record that would not load, with the reason."""
     # The outer form spares the optimizer's test for empty lists, which would convert twice.
@@ -51,9 +71,9 @@ def count_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
     Names are those of the table's columns and of any top-level field found. Records are first
     counted by their list of names, of which there are few, and only those lists are taken apart.
     """
-    targets = F.lit(list(dataset.table_columns))
+    targets = F.lit(list(dataset.table_columns)).cast("array<string>")
     shapes = (
-        parse_payloads(records, "map<string, string>")
+        parse_objects(records, "payload", "map<string, string>", "fields")
         .where("fields IS NOT NULL")
         .groupBy(
             "run_date",
@@ -63,13 +83,18 @@ def count_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
         .agg(F.count("*").alias("records"))
     )
     run_sizes = shapes.groupBy("run_date").agg(F.sum("records").alias("run_records"))
+    tallies = """stack(
+        3,
+        array_except(names, null_names), records, 0L,
+        array_distinct(null_names), 0L, records,
+        targets, 0L, 0L
+    ) AS (names, with_value, with_null)"""
     fields = (
-        shapes.withColumn("field_name", F.explode(F.array_union("names", targets)))
+        shapes.withColumn("targets", targets)
+        .selectExpr("run_date", tallies)
+        .withColumn("field_name", F.explode("names"))
         .groupBy("run_date", "field_name")
-        .agg(
-            F.expr("sum(IF(array_contains(names, field_name), records, 0)) AS present"),
-            F.expr("sum(IF(array_contains(null_names, field_name), records, 0)) AS with_null"),
-        )
+        .agg(F.sum("with_value").alias("with_value"), F.sum("with_null").alias("with_null"))
     )
     status = (
         F.when(F.array_contains(targets, F.col("field_name")), "expected")
@@ -80,9 +105,9 @@ def count_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
         "run_date",
         "field_name",
         status.alias("field_status"),
-        F.expr("present - with_null AS with_value"),
+        "with_value",
         "with_null",
-        F.expr("run_records - present AS absent"),
+        F.expr("run_records - with_value - with_null AS absent"),
     )
 
 
@@ -119,6 +144,12 @@ def stage_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_files(Inputs(spark, data_dir).staged_records)
 
 
+def stage_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find selected files, such as backup copies, that would load another file's records again."""
+    selected = _selected(Inputs(spark, data_dir))
+    return stack_datasets(selected, lambda records, _: count_repeats(records))
+
+
 def stage_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every staged value that would fail to load, by run, file, row and column."""
     faults = stack_datasets(_selected(Inputs(spark, data_dir)), list_faults)

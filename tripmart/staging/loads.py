@@ -73,7 +73,9 @@ def refresh_run_by_run(records: DataFrame, dataset: Dataset, table: VersionedTab
             table.publish(f"{draft}/run_date={serving}", run_date=serving)
         outcome = "refused" if bad_count else "loaded"
         served = serving and date.fromisoformat(serving)
-        report.append((dataset.name, run_date, record_count, bad_count, outcome, table_rows, served))
+        report.append(
+            (dataset.name, run_date, record_count, bad_count, outcome, table_rows, served)
+        )
     return literal_rows(table.spark, report, _RUN_REPORT_COLUMNS)
 
 

@@ -8,7 +8,8 @@ forms AS (
     SELECT
         *,
         regexp_full_match(field, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?') AS is_number,
-        regexp_full_match(field, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?') AS is_time
+        regexp_full_match(field, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?')
+            AS is_time
     FROM fields
 )
 SELECT

@@ -3,16 +3,26 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.conversions import EXPECTATIONS, WHOLE, parse_text, parse_whole
+from tripmart.functions.barriers import computed_here
+from tripmart.functions.conversions import (
+    EXPECTATIONS,
+    FLOAT,
+    WHOLE,
+    from_plain_number,
+    is_plain_number,
+    parse_text,
+    parse_whole,
+)
 from tripmart.plans.datasets import Dataset
+from tripmart.schemas import Columns
 from tripmart.sources.stage import FILE_PATTERN
 
 # The folder, as the records' paths spell it, that holds every dataset's output folder.
 OUTPUT_ROOT = "etl/spark/output"
 # These columns identify a record.
 POSITION = ("run_date", "file_path", "row_no")
-FAULTS_TYPE = "array<struct<column_name: string, message: string>>"
 
+_NUMBER_TYPES = (WHOLE, FLOAT)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -40,18 +50,18 @@ def select_records(
     return records.where(in_stage(dataset, output_root) & matches_pattern(pattern))
 
 
-def parse_payloads(records: DataFrame, fields_type: str) -> DataFrame:
-    """Add ``fields``: the payload read as ``fields_type``, or null if it is not one JSON object.
+def parse_objects(records: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
+    """Add column ``name``: SQL ``text`` read as ``object_type``, or null if not one such object.
 
-    Spark stops reading at the end of the first JSON value. To notice text behind the object, the
-    payload is read as the first item of a list that must go on with a null and then end.
+    Spark stops reading at the end of the first JSON value. To notice anything behind the object,
+    the text is read as the first item of a list that must go on with a null and then end.
     """
-    envelope = F.concat(F.lit('{"items":['), "payload", F.lit(",null]}"))
-    parsed = F.from_json(envelope, f"items array<{fields_type}>, unreadable string", _STRICT_JSON)
-    # Unlike a projection, a generator is not copied into later filters, so text is parsed once.
-    opened = records.select("*", F.inline(F.array(parsed)))
-    is_object = "unreadable IS NULL AND size(items) = 2 AND get(items, 1) IS NULL"
-    return opened.selectExpr(*records.columns, f"IF({is_object}, get(items, 0), NULL) AS fields")
+    envelope = F.concat(F.lit('{"items":['), F.expr(text), F.lit(",null]}"))
+    parsed = F.from_json(envelope, f"items array<{object_type}>, unreadable string", _STRICT_JSON)
+    is_one = "read.unreadable IS NULL AND size(read.items) = 2 AND get(read.items, 1) IS NULL"
+    return records.select("*", computed_here(parsed).alias("read")).selectExpr(
+        "* EXCEPT (read)", f"IF({is_one}, get(read.items, 0), NULL) AS {name}"
+    )
 
 
 def convert_records(records: DataFrame, dataset: Dataset) -> DataFrame:
@@ -62,17 +72,56 @@ def convert_records(records: DataFrame, dataset: Dataset) -> DataFrame:
     convert, or ``*`` if the payload is not a JSON object.
     """
     columns = dataset.table_columns
-    as_text = ", ".join(f"{name}: string" for name in columns)
-    typed = parse_payloads(records, f"struct<{as_text}>").selectExpr(
-        "*", *(f"{_convert_field(name, data_type)} AS {name}" for name, data_type in columns.items())
-    )
+    values = (f"{_value(name, data_type)} AS {name}" for name, data_type in columns.items())
+    typed = _read_fields(records, columns).selectExpr("*", *values)
+    return typed.selectExpr(*records.columns, *columns, f"{_faults(columns)} AS faults")
+
 
-    checks = [("*", "fields IS NULL", "'the payload is not a JSON object'")]
+def _read_fields(records: DataFrame, columns: Columns) -> DataFrame:
+    """Add each record's fields as either ``plain`` or ``spelled``; neither if it has none.
+
+    Nearly all records hold only plain numbers, which the JSON parser delivers ready for use. The
+    few with quoted, fractional, very long or broken ones are read again with every field as text.
+    """
+    numbers = {name: kind for name, kind in columns.items() if kind in _NUMBER_TYPES}
+    as_numbers = ", ".join(f"{name} {FLOAT if name in numbers else 'string'}" for name in columns)
+    all_plain = " AND ".join(is_plain_number(f"quick.{n}", kind) for n, kind in numbers.items())
+    plain = parse_objects(records, "payload", f"struct<{as_numbers}>", "quick").selectExpr(
+        "* EXCEPT (quick)", f"IF(({all_plain}) IS NOT FALSE, quick, NULL) AS plain"
+    )
+    as_text = ", ".join(f"{name} string" for name in columns)
+    return parse_objects(plain, "IF(plain IS NULL, payload, NULL)", f"struct<{as_text}>", "spelled")
+
+
+def _text(name: str, data_type: str) -> str:
+    """SQL for a field's text, where it still has to be converted."""
+    if data_type in _NUMBER_TYPES:
+        return f"spelled.{name}"
+    return f"coalesce(plain.{name}, spelled.{name})"
+
+
+def _value(name: str, data_type: str) -> str:
+    """SQL for a field's value, which is null if it does not convert."""
+    text = _text(name, data_type)
+    if data_type == WHOLE:
+        # Spark passes a JSON number with a fraction or exponent through a double on its way to
+        # text, which loses digits. One that is not plainly whole is read again, as a decimal.
+        parsed = parse_whole(text, exactly=f"from_json(payload, '{name} {WHOLE}').{name}")
+    else:
+        parsed = parse_text(text, data_type)
+    if data_type in _NUMBER_TYPES:
+        return f"IF(plain IS NULL, {parsed}, {from_plain_number(f'plain.{name}', data_type)})"
+    return parsed
+
+
+def _faults(columns: Columns) -> str:
+    """SQL for the list of a converted record's faults, or null if it has none."""
+    checks = [("*", "plain IS NULL AND spelled IS NULL", "'the payload is not a JSON object'")]
     checks += [
         (
             name,
-            f"{name} IS NULL AND fields.{name} IS NOT NULL",
-            f"'expected {EXPECTATIONS[data_type]}, found: ' || fields.{name}",
+            f"{name} IS NULL AND {_text(name, data_type)} IS NOT NULL",
+            f"'expected {EXPECTATIONS[data_type]}, found: ' || {_text(name, data_type)}",
         )
         for name, data_type in columns.items()
         if data_type in EXPECTATIONS
@@ -82,17 +131,4 @@ def convert_records(records: DataFrame, dataset: Dataset) -> DataFrame:
         f"IF({fails}, struct('{name}' AS column_name, {message} AS message), NULL)"
         for name, fails, message in checks
     )
-    return typed.selectExpr(
-        *records.columns,
-        *columns,
-        f"IF({any_fails}, array_except(array({faults}), array(NULL)), NULL) AS faults",
-    )
-
-
-def _convert_field(name: str, data_type: str) -> str:
-    text = f"fields.{name}"
-    if data_type != WHOLE:
-        return parse_text(text, data_type)
-    # Spark passes a JSON number with a fraction or exponent through a double on its way to text,
-    # which loses digits. The rare one that is not plainly whole is read again, as a decimal.
-    return parse_whole(text, exactly=f"from_json(payload, '{name} {WHOLE}').{name}")
+    return f"IF({any_fails}, array_compact(array({faults})), NULL)"

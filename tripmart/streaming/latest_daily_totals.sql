@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT * FROM green_trips QUALIFY ingest_date = max(ingest_date) OVER (PARTITION BY source_month)
+    SELECT * FROM green_trips
+    QUALIFY ingest_date = max(ingest_date) OVER (PARTITION BY source_month)
 )
 SELECT
     source_month,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.numbers import cents, finite, money_sum
-from tripmart.functions.times import day_of, hour_start, month_of
+from tripmart.functions.times import day_of, month_of
 from tripmart.operators.lookups import count_matches, first_failure
 from tripmart.plans.datasets import DELIVERY, FHVHV, GREEN, Dataset
 from tripmart.scratch import scratch_folder
@@ -117,7 +117,7 @@ class HourlyDemand:
             return
         pickups = trips.dropna(subset=["pulocationid", self.dataset.pickup_time]).select(
             "pulocationid",
-            hour_start(self.dataset.pickup_time).alias("hour_start"),
+            F.window(self.dataset.pickup_time, "1 hour").start.alias("hour_start"),
             F.lit(1).alias("trips"),
             finite(self.dataset.fare).alias("fare"),
         )
@@ -140,7 +140,7 @@ class HourlyDemand:
 def stream_latest_delivery(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep daily green totals from a stream in which a republished month withdraws its old ones."""
+    """Keep daily green totals from a stream in which a republished month replaces its old ones."""
     trips = stream_trips(spark, GREEN, Inputs(spark, data_dir).path(GREEN.raw_table))
     root = f"{out_dir or scratch_folder(spark)}/green_daily_totals"
     table = VersionedTable(spark, root, DAILY_TOTAL_COLUMNS)
