@@ -20,6 +20,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        # On tables this small, compiling and describing plans takes longer than running them.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.ui.explainMode": "simple",
     }
     with build_session("tripmart tests", settings) as session:
         session.sparkContext.setLogLevel("OFF")

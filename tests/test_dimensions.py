@@ -1,13 +1,14 @@
 """Upkeep of the dimensions."""
 
-from tests.builders import column
+from tests.builders import column, trips
 from tests.comparing import assert_same_rows
 from tripmart.dimensions.bases import derive_bases
 from tripmart.dimensions.bundle import dimension_bundle
 from tripmart.dimensions.calendar import calendar_extension, missing_days
 from tripmart.dimensions.zone_edits import apply_zone_changes, zone_dim_upsert
 from tripmart.plans.datasets import FHVHV
-from tripmart.sources.dimensions import DIMENSION_NAMES, DimensionFiles
+from tripmart.schemas import literal_rows
+from tripmart.sources.dimensions import CALENDAR_COLUMNS, DIMENSION_NAMES, DimensionFiles
 from tripmart.sources.inputs import Inputs
 
 
@@ -43,6 +44,13 @@ def test_new_days_get_their_number_as_key_unless_it_is_taken(spark, awkward_dir)
     assert 20230313 in taken and str(keys["2023-03-13"]).endswith("020230313")
 
 
+def test_a_new_key_is_found_beside_the_greatest_possible_one(spark):
+    keys = [20230312, 10_020_230_312, 2**63 - 1, -(2**63)]
+    calendar = literal_rows(spark, [(key, None, None, None) for key in keys], CALENDAR_COLUMNS)
+    added = missing_days({FHVHV: trips(spark, FHVHV, {})}, calendar)
+    assert column(added, "date_key") == [20_020_230_312]
+
+
 def test_later_deliveries_shift_no_base_key(spark, medium_dir):
     raw = Inputs(spark, medium_dir).trips(FHVHV)
     early, final = (

@@ -148,6 +148,17 @@ def test_month_folders_hold_every_fact_row(spark, data_dir):
     assert_same_rows(partitioned_fact_write(spark, data_dir), expected)
 
 
+def test_tasks_write_several_files_each_when_there_are_too_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripmart.sinks.folders.MAX_WRITE_TASKS", 4)
+    trips(spark, FHVHV, *[{}] * 2000).write.parquet(str(tmp_path / "raw"))
+    raw, path = spark.read.parquet(str(tmp_path / "raw")), tmp_path / "fact"
+    stored = write_fact_by_month(raw, FHVHV, dimensions(spark), str(path), max_rows=100)
+
+    sizes = column(stored.groupBy("_metadata.file_name").count(), "count")
+    assert (sum(sizes), sizes[-1]) == (2000, 100) and len(sizes) <= 25
+    assert len({file.name.split("-")[1] for file in path.glob("*/*.parquet")}) <= 5
+
+
 @pytest.mark.parametrize("max_rows", [300, 1000, 3000])
 def test_identical_trips_are_spread_over_few_even_files(spark, tmp_path, max_rows):
     strays = [{"pickup_datetime": None}, {"pickup_datetime": datetime(1970, 1, 5)}]

@@ -7,8 +7,9 @@ import pytest
 from tests.builders import column, dimensions, trips
 from tripmart.jobs.full_run import RunLog, run_datasets
 from tripmart.jobs.restart_drill import RunStopped, stop_run
-from tripmart.jobs.warehouse import STEPS, Warehouse
+from tripmart.jobs.warehouse import SCRATCH_DATABASE, STEPS, Warehouse
 from tripmart.plans.datasets import FHVHV, GREEN
+from tripmart.scratch import scratch_folder
 from tripmart.sources.dimensions import DimensionFiles
 
 RUN_DATE = date(2023, 7, 4)
@@ -91,3 +92,11 @@ def test_a_run_for_another_day_does_not_resume_a_stopped_one(spark, run):
         run(1.0, audits={FHVHV: stop_run})
     run(4.0, run_date=date(2023, 7, 5))
     assert column(spark.table("FACT_GREEN_TRIP"), "PASSENGER_COUNT") == [4]
+
+
+def test_a_trial_in_scratch_leaves_a_persistent_catalog_s_tables_alone(spark, run, monkeypatch):
+    monkeypatch.setattr("tripmart.jobs.warehouse._has_persistent_catalog", lambda session: True)
+    run(1.0)
+    Warehouse.below(spark, scratch_folder(spark)).table(GREEN).truncate()
+    assert spark.table("FACT_GREEN_TRIP").count() == 1
+    assert spark.table(f"{SCRATCH_DATABASE}.FACT_GREEN_TRIP").count() == 0

@@ -1,17 +1,24 @@
 """What the quality jobs write, and when they raise the alarm."""
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import column, dimensions, trips
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tripmart.plans.datasets import DATASETS, FHVHV, GREEN
 from tripmart.plans.facts import build_fact
+from tripmart.quality.deliveries import merge_copies
+from tripmart.quality.drift import measure_drift
+from tripmart.quality.durations import compare_durations
 from tripmart.quality.fares import GREEN_CHARGES, find_fare_outliers, find_wrong_totals
+from tripmart.quality.match_rates import find_outages
 from tripmart.quality.plausibility import trip_plausibility
 from tripmart.quality.reconciliation import UnbalancedLoadError, reconcile
 from tripmart.quality.rejects import fhvhv_rejects, green_rejects
+from tripmart.quality.republications import diff_deliveries, sum_restatements
+from tripmart.sources.inputs import Inputs
 
 
 @pytest.mark.parametrize(("job", "dataset"), [(green_rejects, GREEN), (fhvhv_rejects, FHVHV)])
@@ -57,3 +64,67 @@ def test_a_fare_exactly_on_a_limit_is_no_outlier(spark):
     outliers = find_fare_outliers(trips(spark, FHVHV, *({FHVHV.fare: fare} for fare in fares)))
     expected = [(4.99, 10.0, "low"), (20.01, 10.0, "high")]
     assert_same_rows(outliers[FHVHV.fare, "median_fare", "direction"], expected)
+
+
+def test_copies_are_traced_through_any_number_of_deliveries(spark):
+    days = [{"ingest_date": date(2023, 5, 1) + timedelta(days=count)} for count in range(200)]
+    amended = [{**day, "tips": 9.0} for day in days[63::64]]
+    merged = merge_copies(trips(spark, FHVHV, *days, *days[:7], *amended), FHVHV)
+    expected = [(1.0, date(2023, 5, 1), 207, 200), (9.0, date(2023, 7, 3), 3, 3)]
+    assert_same_rows(merged["tips", "ingest_date", "copies", "deliveries"], expected)
+
+
+def test_only_republished_months_are_read_for_comparison(spark, small_dir, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "2000")
+    plan = physical_plan(diff_deliveries(Inputs(spark, small_dir).trips(FHVHV), FHVHV))
+    assert "In(ingest_date, [2023-04-04,2023-05-16])" in plan
+
+
+def test_restatements_cover_only_trips_that_both_deliveries_hold(spark):
+    again = {"ingest_date": date(2023, 6, 1)}
+    first = [{"pulocationid": location} for location in (1, 2, 3)]
+    second = [{**again, "tips": 3.5}, {**again, "pulocationid": 2}, {**again, "pulocationid": 4}]
+    restated = sum_restatements(trips(spark, FHVHV, *first, *second), FHVHV)
+    changed = restated.where("trips_changed > 0").drop("source_month")
+    assert_same_rows(changed, [(date(2023, 6, 1), "tips", 2, 1, 2.5)])
+
+
+def test_an_outage_is_a_run_of_unusually_bad_days(spark):
+    days = [datetime(2023, 3, day) for day in range(1, 11)]
+    # The operator never reports an on-scene time, which is no outage.
+    changes = [
+        {"pickup_datetime": day, "on_scene_datetime": None, "dolocationid": location}
+        for day, location in zip(days, [1, 9, 9, 1, 1, 9, 1, 1, 1, 1])
+    ]
+    known = dimensions(spark, days=[day.date() for day in days])
+    outages = find_outages(trips(spark, FHVHV, *changes * 5), FHVHV, known)
+    expected = [
+        (2, "dropoff_zone", date(2023, 3, 2), date(2023, 3, 3), 10, 10, 0.3),
+        (2, "dropoff_zone", date(2023, 3, 6), date(2023, 3, 6), 5, 5, 0.3),
+    ]
+    assert_same_rows(outages, expected)
+
+
+def test_a_month_reported_in_kilometres_stands_out(spark, medium_dir):
+    factor = F.when(F.col("source_month") == date(2023, 4, 1), 1.609).otherwise(1)
+    raw = Inputs(spark, medium_dir).trips(FHVHV)
+    drift = measure_drift(raw.withColumn("trip_miles", raw.trip_miles * factor), FHVHV)
+    shifted = drift.where("has_shifted")
+    assert_same_rows(shifted["source_month", "measure"], [(date(2023, 4, 1), "miles")])
+
+
+@pytest.mark.parametrize(
+    ("day", "minutes_on_clock", "verdict"),
+    [
+        (date(2023, 3, 12), 11, "agrees"),
+        (date(2023, 3, 12), 70, "clock_change"),
+        (date(2023, 11, 5), -50, "clock_change"),
+        (date(2023, 11, 5), 70, "disagrees"),
+        (date(2023, 3, 13), 70, "disagrees"),
+    ],
+)
+def test_daylight_saving_explains_only_its_own_hour(spark, day, minutes_on_clock, verdict):
+    pickup = datetime(day.year, day.month, day.day, 1, 55)
+    dropoff = pickup + timedelta(minutes=minutes_on_clock)
+    trip = {"pickup_datetime": pickup, "dropoff_datetime": dropoff, "trip_time": 600}
+    assert column(compare_durations(trips(spark, FHVHV, trip)), "verdict") == [verdict]

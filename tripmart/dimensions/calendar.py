@@ -11,7 +11,7 @@ from tripmart.sources.csv_files import write_csv
 from tripmart.sources.dimensions import CALENDAR_COLUMNS
 from tripmart.sources.inputs import Inputs
 
-# Larger than the yyyymmdd number of any day that a timestamp can fall on.
+# Wider than the range of the yyyymmdd numbers of all days that a timestamp can fall on.
 _KEY_BLOCK = 10**10
 
 
@@ -19,16 +19,17 @@ def missing_days(trips: ByDataset, calendar: DataFrame) -> DataFrame:
     """The days that trips use and the calendar lacks, each with a new key and its uses.
 
     The key is the day's yyyymmdd number. Where a typo has already given that to another row, it is
-    the same number inside a block above all existing keys.
+    the same number inside the first block of keys that the calendar does not use.
     """
     uses = count_code_uses(trips, "date", suffix="uses").withColumnRenamed("code", "full_date")
-    number = "year(full_date) * 10000L + month(full_date) * 100 + day(full_date)"
-    missing = uses.join(calendar, "full_date", "left_anti").withColumn("number", F.expr(number))
+    yyyymmdd = F.expr("year(full_date) * 10000L + month(full_date) * 100 + day(full_date)")
+    missing = uses.join(calendar, "full_date", "left_anti")
+    missing = missing.withColumn("number", F.pmod(yyyymmdd, _KEY_BLOCK))
 
     taken = calendar.selectExpr("date_key AS number", "true AS is_taken")
-    free_block = calendar.selectExpr(
-        f"(greatest(max(date_key), 0) DIV {_KEY_BLOCK} + 2) * {_KEY_BLOCK}"
-    ).scalar()
+    blocks = calendar.where("date_key >= 0").selectExpr(f"date_key DIV {_KEY_BLOCK} AS block")
+    unused = blocks.selectExpr("block + 1 AS block").join(blocks, "block", "left_anti")
+    free_block = unused.agg(F.min("block") * _KEY_BLOCK).scalar()
     return missing.join(taken, "number", "left").select(
         "full_date",
         (F.col("number") + F.when(F.col("is_taken"), free_block).otherwise(0)).alias("date_key"),

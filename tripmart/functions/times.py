@@ -1,50 +1,68 @@
-"""Wall-clock arithmetic on ``timestamp_ntz`` columns.
+"""Wall-clock arithmetic on ``timestamp_ntz`` columns, given by name or as SQL.
 
-``date_trunc``, ``unix_micros`` and ``timestampdiff`` first move a wall-clock time into the
-session's time zone, which shifts times near a daylight-saving change. Nothing here does.
+``date_trunc``, ``timestampdiff`` and a cast to ``timestamp`` move a wall-clock time into the
+session's time zone, which shifts times near a daylight-saving change. ``to_date``, ``hour`` and
+subtraction do not, but build several calendar objects for every value. Here a time is a count of
+microseconds on its own clock, and the rest is whole-number arithmetic.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
+# Given any format, to_timestamp_ltz and to_timestamp_ntz change a time's type without moving it.
+_ANY_FORMAT = "'yyyy'"
+
+
+def _micros(time: str) -> str:
+    return f"unix_micros(to_timestamp_ltz(CAST({time} AS timestamp_ntz), {_ANY_FORMAT}))"
+
+
+def _day_number(time: str) -> str:
+    # Division rounds towards zero, so times before 1970 would fall on the following day.
+    since_1970 = f"int({_micros(time)} DIV {MICROS_PER_DAY})"
+    return f"IF({_micros(time)} < 0, unix_date(to_date({time})), {since_1970})"
+
+
+def to_micros(time: str) -> Column:
+    """A time as the microseconds since the start of 1970 on the same clock."""
+    return F.expr(_micros(time))
+
+
+def from_micros(micros: str) -> Column:
+    """The inverse of :func:`to_micros`."""
+    return F.expr(f"to_timestamp_ntz(timestamp_micros({micros}), {_ANY_FORMAT})")
+
+
+def day_number(time: str) -> Column:
+    """The calendar day of a time, counted as ``unix_date`` does."""
+    return F.expr(_day_number(time))
 
 
 def day_of(time: str) -> Column:
     """The calendar day of a time."""
-    return F.to_date(time)
+    return F.date_from_unix_date(day_number(time))
 
 
 def month_of(time: str) -> Column:
-    """The first day of the month of a time or day."""
+    """The first day of the month of a time."""
     return F.trunc(day_of(time), "month")
 
 
-def iso_weekday(time: str) -> Column:
-    """The day of the week of a time or day, from Monday (1) to Sunday (7)."""
-    return F.weekday(day_of(time)) + 1
+def hour_of(time: str) -> Column:
+    """The hour of the day, from 0 to 23."""
+    return F.expr(f"int(pmod({_micros(time)}, {MICROS_PER_DAY}) DIV {MICROS_PER_HOUR})")
 
 
-def micros_between(start: str, end: str) -> Column:
-    """Whole microseconds from ``start`` to ``end``; negative if ``end`` comes first."""
-    return F.expr(f"({end} - {start}) DIV {_MICROSECOND}")
+def iso_weekday(time: str) -> Column:
+    """The day of the week, from Monday (1) to Sunday (7). 1970 began on a Thursday."""
+    return F.expr(f"pmod({_day_number(time)} + 3, 7) + 1")
 
 
 def seconds_between(start: str, end: str) -> Column:
-    """Seconds from ``start`` to ``end``, with fractions."""
-    return micros_between(start, end) / MICROS_PER_SECOND
-
-
-def to_micros(time: str) -> Column:
-    """A time as the microseconds since the start of 1970 on the same clock."""
-    return micros_between(_EPOCH, time)
-
-
-def from_micros(micros: str) -> Column:
-    """The inverse of :func:`to_micros`."""
-    return F.expr(f"{_EPOCH} + {micros} * {_MICROSECOND}")
+    """Seconds from ``start`` to ``end``, with fractions; negative if ``end`` comes first."""
+    return F.expr(f"({_micros(end)} - {_micros(start)}) / {MICROS_PER_SECOND}")

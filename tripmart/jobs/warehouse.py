@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.plans.datasets import Dataset
 from tripmart.plans.facts import build_fact, to_table_rows
 from tripmart.schemas import ddl
+from tripmart.scratch import is_scratch
 from tripmart.sinks.folders import replace_folder
 from tripmart.sinks.tables import VersionedTable
 from tripmart.sources.dimensions import Dimensions
@@ -17,6 +18,11 @@ from tripmart.sources.raw_files import read_raw
 from tripmart.sources.stage import FILE_PATTERN, create_stage
 
 STEPS = ("land", "transform", "load")
+SCRATCH_DATABASE = "tripmart_scratch"
+
+
+def _has_persistent_catalog(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
 
 @dataclass(frozen=True)
@@ -35,7 +41,13 @@ class Warehouse:
 
     @classmethod
     def below(cls, spark: SparkSession, root: str, database: str | None = None) -> "Warehouse":
-        """A warehouse with all three folders below ``root``."""
+        """A warehouse with all three folders below ``root``.
+
+        A trial in a scratch folder must not displace the real tables of a persistent catalog, so
+        there its tables go to a database of their own.
+        """
+        if not database and is_scratch(root) and _has_persistent_catalog(spark):
+            database = SCRATCH_DATABASE
         return cls(spark, f"{root}/landing", f"{root}/output", f"{root}/tables", database)
 
     @property
@@ -58,7 +70,7 @@ class Warehouse:
         self.landing.land(read_raw(self.spark, raw_path), dataset, run_date)
 
     def transform(self, dataset: Dataset, run_date: date, dimensions: Dimensions) -> None:
-        """Build the fact of the trips landed on ``run_date``."""
+        """Build the fact of the trips landed on ``run_date``, in one file per input split."""
         trips = read_raw(self.spark, self.landing.folder(dataset, run_date))
         replace_folder(build_fact(trips, dataset, dimensions), self.fact_folder(dataset))
 

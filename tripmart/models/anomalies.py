@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.barriers import computed_here
-from tripmart.functions.times import seconds_between
+from tripmart.functions.times import hour_of, seconds_between
 from tripmart.operators.broadcast import broadcast_if_small
 from tripmart.plans.datasets import FHVHV, ROUTE
 from tripmart.scratch import materialize
@@ -52,7 +52,7 @@ class _Aspect:
 _LIKE_PRICED = ("hvfhs_license_num", "floor(log_miles * 4)", "floor(log_seconds * 4)")
 _ASPECTS = (
     _Aspect("distance", "log_miles", ROUTE),
-    _Aspect("duration", "log_seconds", ("floor(log_miles * 4)", "hour(pickup_datetime)")),
+    _Aspect("duration", "log_seconds", ("floor(log_miles * 4)", "hour")),
     _Aspect("clock", "log_clock - coalesce(log_seconds, log_clock)", ("hvfhs_license_num",)),
     _Aspect("fare", "log_fare", (*_LIKE_PRICED, "(upper(shared_request_flag) <=> 'Y')")),
     _Aspect("pay", "log_pay", _LIKE_PRICED),
@@ -60,8 +60,8 @@ _ASPECTS = (
 
 
 def _with_logs(trips: DataFrame) -> DataFrame:
-    clock = computed_here(seconds_between("pickup_datetime", "dropoff_datetime"))
-    return trips.withColumn("clock", clock).selectExpr(
+    clock = seconds_between("pickup_datetime", "dropoff_datetime")
+    return trips.withColumns({"clock": clock, "hour": hour_of("pickup_datetime")}).selectExpr(
         "*",
         f"{_log('trip_miles')} AS log_miles",
         f"{_log('trip_time')} AS log_seconds",

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import day_of
+from tripmart.functions.times import day_of, hour_of
 from tripmart.models.features import HOLDOUT_START
 from tripmart.operators.clustering import k_means
 from tripmart.plans.datasets import DELIVERY, FHVHV
@@ -113,7 +113,7 @@ def cluster_by_daily_shape(trips: DataFrame, clusters: int = DEMAND_CLUSTERS) ->
     """
     hourly = (
         trips.dropna(subset=["pulocationid", "pickup_datetime"])
-        .groupBy("pulocationid", F.hour("pickup_datetime").alias("hour"))
+        .groupBy("pulocationid", hour_of("pickup_datetime").alias("hour"))
         .count()
     )
     shares = ", ".join(f"sum(IF(hour = {hour}, count, 0)) / sum(count)" for hour in range(24))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.barriers import computed_here
-from tripmart.functions.times import day_of
+from tripmart.functions.times import day_number, day_of
 from tripmart.operators.broadcast import broadcast_if_small
 from tripmart.plans.datasets import ByDataset, Dataset, Lookup
 from tripmart.schemas import union_all
@@ -49,7 +49,7 @@ def attach_zone_attribute(
 ) -> DataFrame:
     """Add, as ``name``, an attribute of the zone whose surrogate key is in column ``key``."""
     members = broadcast_if_small(zones.select("taxi_zone_key", attribute))
-    return _look_up(rows, key, members, "left", name)
+    return _look_up(rows, F.col(key), members, "left", name)
 
 
 def attach_labels(fact: DataFrame, lookups: Iterable[Lookup], dimensions: Dimensions) -> DataFrame:
@@ -57,7 +57,7 @@ def attach_labels(fact: DataFrame, lookups: Iterable[Lookup], dimensions: Dimens
     for lookup in lookups:
         members = as_members(dimensions.table(lookup.dimension), lookup.dimension)
         labels = broadcast_if_small(members.select("member_key", "member_name"))
-        fact = _look_up(fact, lookup.key, labels, "left", f"{lookup.name.upper()}_LABEL")
+        fact = _look_up(fact, F.col(lookup.key), labels, "left", f"{lookup.name.upper()}_LABEL")
     return fact
 
 
@@ -117,13 +117,13 @@ def _unless_among(value: Column, others: Sequence[Column]) -> Column:
     return F.when(is_new, value)
 
 
-def _join_code(lookup: Lookup) -> str:
-    """SQL for a trip's location or day, in the form in which :class:`Dimensions` gives codes."""
-    return f"unix_date(to_date({lookup.column}))" if lookup.dimension == "date" else lookup.column
+def _join_code(lookup: Lookup) -> Column:
+    """A trip's location or day, in the form in which :class:`Dimensions` gives codes."""
+    return day_number(lookup.column) if lookup.dimension == "date" else F.col(lookup.column)
 
 
-def _look_up(rows: DataFrame, wanted: str, pairs: DataFrame, how: str, name: str) -> DataFrame:
-    """Find SQL ``wanted`` in the first column of ``pairs``, and add the second as ``name``."""
-    joined = rows.join(pairs.toDF("role_code", "role_value"), F.expr(f"{wanted} = role_code"), how)
+def _look_up(rows: DataFrame, wanted: Column, pairs: DataFrame, how: str, name: str) -> DataFrame:
+    """Find ``wanted`` in the first column of ``pairs``, and add the second as column ``name``."""
+    joined = rows.join(pairs.toDF("role_code", "role_value"), wanted == F.col("role_code"), how)
     found = computed_here("role_value").alias(name)
     return joined.select(F.expr("* EXCEPT (role_code, role_value)"), found)

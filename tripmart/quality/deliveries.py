@@ -57,7 +57,7 @@ def find_feed_gaps(trips: DataFrame, min_gap_seconds: float = MIN_GAP_SECONDS) -
 
     Trips outside their file's month are left out, so that wrong clocks do not open gaps of years.
     """
-    on_time = month_of("pickup_datetime") == month_of("source_month")
+    on_time = month_of("pickup_datetime") == F.trunc("source_month", "month")
     pickups = trips.where(HAS_KNOWN_LICENSE).where(on_time)
     return find_gaps(pickups, "hvfhs_license_num", "pickup_datetime", min_gap_seconds)
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.barriers import computed_here
 from tripmart.functions.times import seconds_between
 from tripmart.plans.datasets import FHVHV
 from tripmart.sources.code_lists import HAS_KNOWN_LICENSE
@@ -40,7 +39,7 @@ def compare_durations(trips: DataFrame, time_zone: str = CITY_TIME_ZONE) -> Data
     )
     return (
         trips.where(HAS_KNOWN_LICENSE)
-        .withColumn("difference", computed_here(on_clock - F.col("trip_time")))
+        .withColumn("difference", on_clock - F.col("trip_time"))
         .groupBy("source_month", "hvfhs_license_num", verdict.alias("verdict"))
         .agg(F.count("*").alias("trips"), F.avg(difference).alias("mean_difference"))
     )

@@ -17,9 +17,7 @@ MIN_OUTAGE_TRIPS = 5
 MIN_EXCESS_SHARE = 0.3
 
 
-def _tally_lookups(
-    trips: DataFrame, dataset: Dataset, dimensions: Dimensions, *groups: Column | str
-) -> DataFrame:
+def _tally_lookups(counted: DataFrame, dataset: Dataset, *groups: Column | str) -> DataFrame:
     """Per group and lookup: the trips, and how many of them find no dimension row or several."""
     tallies = ", ".join(
         f"""struct(
@@ -31,30 +29,29 @@ def _tally_lookups(
         )"""
         for lookup in dataset.lookups
     )
-    return (
-        count_matches(trips, dataset.lookups, dimensions)
-        .groupBy(*groups)
-        .agg(F.expr(f"array({tallies}) AS tallies"))
-        .selectExpr("* EXCEPT (tallies)", "inline(tallies)")
-    )
+    per_group = counted.groupBy(*groups).agg(F.expr(f"array({tallies}) AS tallies"))
+    return per_group.selectExpr("* EXCEPT (tallies)", "inline(tallies)")
 
 
 def monthly_match_rates(trips: DataFrame, dataset: Dataset, dimensions: Dimensions) -> DataFrame:
     """Per source month, what each lookup alone would do to the trips."""
-    tallies = _tally_lookups(trips, dataset, dimensions, "source_month")
+    counted = count_matches(trips, dataset.lookups, dimensions)
+    tallies = _tally_lookups(counted, dataset, "source_month")
     return tallies.selectExpr("*", "1 - unmatched / trips AS match_rate")
 
 
 def find_outages(trips: DataFrame, dataset: Dataset, dimensions: Dimensions) -> DataFrame:
     """Runs of pickup days on which far more of a known provider's trips fail a lookup than usual.
 
-    A provider that always leaves a field out has no outage, and a month's figures are too coarse
-    to show one of a few days. The windows see one row per day, not the trips.
+    A provider that always leaves a field out has no outage, and days that the calendar lacks are
+    not held against anyone. The windows see one row per calendar day, not the trips.
     """
     provider = dataset.provider
     provider_key = F.expr(CODE_LISTS[provider.dimension].key_of(provider.column))
     groups = (provider_key.alias("provider_key"), day_of(dataset.pickup_time).alias("day"))
-    days = _tally_lookups(trips, dataset, dimensions, *groups).dropna()
+    counted = count_matches(trips, dataset.lookups, dimensions)
+    known = counted.where(f"{provider.matches} > 0 AND {dataset.lookup('pickup_date').matches} > 0")
+    days = _tally_lookups(known, dataset, *groups)
 
     feed = Window.partitionBy("provider_key", "lookup_name")
     usual_share = F.sum("unmatched").over(feed) / F.sum("trips").over(feed)

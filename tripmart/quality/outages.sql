@@ -4,7 +4,7 @@ WITH days AS (
         count(*) AS trips,
         count(*) FILTER (matches = 0) AS unmatched
     FROM ${quality/lookup_values}
-    WHERE provider_key IS NOT NULL AND pickup_date IS NOT NULL
+    WHERE provider_key IS NOT NULL AND pickup_date IN (SELECT full_date FROM date_dim)
     GROUP BY ALL
 ),
 bad_days AS (

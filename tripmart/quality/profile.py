@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampNTZType
 
-from tripmart.functions.barriers import computed_here
 from tripmart.functions.numbers import finite
 from tripmart.functions.times import MICROS_PER_SECOND, to_micros
 from tripmart.plans.datasets import DELIVERY
@@ -80,7 +79,7 @@ def _tally_times(values: DataFrame) -> DataFrame:
     """
     second = f"pmod(micros, {64 * MICROS_PER_SECOND}) DIV {MICROS_PER_SECOND}"
     return (
-        values.withColumn("micros", computed_here(to_micros("value")))
+        values.withColumn("micros", to_micros("value"))
         .groupBy("source_month", "position", F.expr(f"micros - {second} * {MICROS_PER_SECOND}"))
         .agg(
             F.expr("count(*) AS count"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.dimensions.zone_edits import zone_versions
 from tripmart.functions.numbers import cents, finite
-from tripmart.functions.times import day_of, iso_weekday, month_of
+from tripmart.functions.times import day_of, hour_of, iso_weekday, month_of
 from tripmart.operators.timelines import daily_peaks
 from tripmart.plans.datasets import FHVHV, ByDataset
 from tripmart.plans.facts import conform_facts
@@ -53,7 +53,7 @@ def balance_by_hour(facts: ByDataset) -> DataFrame:
         .groupBy(
             "taxi_zone_key",
             iso_weekday("event_time").alias("iso_weekday"),
-            F.hour("event_time").alias("hour_of_day"),
+            hour_of("event_time").alias("hour_of_day"),
         )
         .agg(
             F.expr("count_if(is_pickup) AS pickups"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import month_of, seconds_between
+from tripmart.functions.times import hour_of, month_of, seconds_between
 from tripmart.operators.lookups import attach_zone_attribute
 from tripmart.operators.quantiles import exact_quantiles
 from tripmart.plans.datasets import FHVHV
@@ -30,7 +30,7 @@ def waiting_times(fhvhv_fact: DataFrame, zones: DataFrame) -> DataFrame:
     waits = trips.where("pickup_datetime >= request_datetime").select(
         F.col("hvfhs_license_key").alias("hvfhs_license_key"),
         "pickup_borough",
-        F.hour("request_datetime").alias("request_hour"),
+        hour_of("request_datetime").alias("request_hour"),
         seconds_between("request_datetime", "pickup_datetime").alias("wait"),
     )
     keys = ["hvfhs_license_key", "pickup_borough", "request_hour"]

@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
     return context.getCheckpointDir()
@@ -31,6 +31,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def is_scratch(path: str) -> bool:
+    """Whether ``path`` lies in a :func:`scratch_folder`."""
+    return re.search(r"/tripmart-[0-9a-f]{32}(/|$)", path) is not None
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 

@@ -1,7 +1,8 @@
 """Plain Parquet folders."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from tripmart import files
 from tripmart.operators.broadcast import broadcast_if_small
 from tripmart.schemas import literal_rows
 
+MAX_WRITE_TASKS = 20_000
+
 # Files are planned slightly below their limit, so that chance alone does not overfill them.
 _PLANNED_FILL = 0.99
 
@@ -46,27 +49,34 @@ def replace_with_sized_files(
 ) -> DataFrame:
     """Write one subfolder per value of ``column``, in few even files of at most ``max_rows``.
 
-    A narrow first pass counts each folder's rows. Every file then gets a task of its own, so a
-    folder with most of the rows is written by many tasks and a stray one yields a single file.
-    ``spread_by`` names a repeatable hash that picks each row's file; it is not written.
+    A narrow first pass counts each folder's rows. Folders then get tasks in proportion, so one with
+    most of the rows is written by many tasks and a stray one yields a single file. ``spread_by``
+    names a repeatable hash that picks each row's task; it is not written.
     """
     refuse_own_input(rows, path)
     spark = rows.sparkSession
     folder = F.col(column).cast("string")
+    task_counts = _tasks_per_folder(dict(rows.groupBy(folder).count().collect()), max_rows)
+    first_tasks = accumulate(task_counts.values(), initial=0)
+    slots = literal_rows(
+        spark,
+        zip(task_counts, first_tasks, task_counts.values()),
+        {"folder": "string", "first_task": "int", "tasks": "int"},
+    )
 
-    plan, planned_files = [], 0
-    for value, row_count in rows.groupBy(folder).count().collect():
-        file_count = math.ceil(row_count / (max_rows * _PLANNED_FILL))
-        plan.append((value, planned_files, file_count))
-        planned_files += file_count
-    slots = literal_rows(spark, plan, {"folder": "string", "first_file": "int", "files": "int"})
-
-    file_number = F.col("first_file") + F.pmod(spread_by, "files").cast("int")
+    task = F.col("first_task") + F.pmod(spread_by, "tasks").cast("int")
     placed = (
         rows.join(broadcast_if_small(slots), folder.eqNullSafe(F.col("folder")))
-        .repartitionById(max(planned_files, 1), file_number)
+        .repartitionById(max(sum(task_counts.values()), 1), task)
         .drop(spread_by, *slots.columns)
     )
     writer = placed.write.options(maxRecordsPerFile=max_rows, partitionOverwriteMode="static")
     writer.parquet(path, mode="overwrite", partitionBy=column)
     return spark.read.schema(placed.schema).parquet(path)
+
+
+def _tasks_per_folder(sizes: Mapping[str | None, int], max_rows: int) -> dict[str | None, int]:
+    """One task for each file, or for several where a shuffle would get too many partitions."""
+    files_per_task = math.ceil(sum(sizes.values()) / max_rows / MAX_WRITE_TASKS)
+    rows_per_task = files_per_task * max_rows * _PLANNED_FILL
+    return {folder: math.ceil(size / rows_per_task) for folder, size in sizes.items()}

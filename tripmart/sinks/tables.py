@@ -88,9 +88,11 @@ class VersionedTable(_JournaledTable):
         location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
-        else:
-            definition = f"({ddl(self.columns)}) USING parquet LOCATION '{location}'"
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
+            return
+        if database := self.name.rpartition(".")[0]:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        definition = f"({ddl(self.columns)}) USING parquet LOCATION '{location}'"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
 
     def publish(self, folder: str, **notes: Any) -> None:
         """Make ``folder``, which lies at or below a :meth:`new_folder`, the table's content."""

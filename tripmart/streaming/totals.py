@@ -111,16 +111,10 @@ class HourlyDemand:
         """The totals so far. Fares are stored unrounded, so that batching cannot move a cent."""
         return self.table.read().drop("pickup_month").withColumn("fare", cents(F.col("fare")))
 
-    def add_batch(self, trips: DataFrame, batch_id: int) -> None:
-        """Add trips to their hours, unless this batch has been added before."""
+    def _add_batch(self, pickups: DataFrame, batch_id: int) -> None:
+        """Add pickups to their hours, unless this batch has been added before."""
         if batch_id <= self.table.notes.get("batch_id", -1):
             return
-        pickups = trips.dropna(subset=["pulocationid", self.dataset.pickup_time]).select(
-            "pulocationid",
-            F.window(self.dataset.pickup_time, "1 hour").start.alias("hour_start"),
-            F.lit(1).alias("trips"),
-            finite(self.dataset.fare).alias("fare"),
-        )
         month = month_of("hour_start")
         if self.table.folders:
             touched = pickups.select(month.alias("month")).distinct().selectExpr("string(month)")
@@ -133,7 +127,14 @@ class HourlyDemand:
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Feed the totals from streamed trips."""
-        writer = trips.writeStream.foreachBatch(self.add_batch)
+        # Columns are chosen on the stream, because a choice within a batch does not reach the scan.
+        pickups = trips.dropna(subset=["pulocationid", self.dataset.pickup_time]).select(
+            "pulocationid",
+            F.window(self.dataset.pickup_time, "1 hour").start.alias("hour_start"),
+            F.lit(1).alias("trips"),
+            finite(self.dataset.fare).alias("fare"),
+        )
+        writer = pickups.writeStream.foreachBatch(self._add_batch)
         return start(writer, f"{self.table.root}/_checkpoint", interval)
 
 
