@@ -1,6 +1,7 @@
 """Comparing Spark results with plain SQL and with each other."""
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -16,15 +17,20 @@ TABLES = (
 )
 
 
+@cache
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for table in TABLES:
+        path = Path(data_dir, f"{table}.parquet")
+        source = path / "*.parquet" if path.is_dir() else path
+        database.execute(f"CREATE TABLE {table} AS FROM read_parquet('{source}')")
+    return database
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
-    with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            source = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE TABLE {table} AS FROM read_parquet('{source}')")
-        result = database.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+    result = _database(data_dir).execute(sql)
+    return [column[0] for column in result.description], result.fetchall()
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -74,7 +74,7 @@ class TestCurrentTrips:
         january = delivery(1, 4, pickup_datetime=datetime(2023, 1, 5), tips=0.0)
         current = CurrentTrips(spark, str(tmp_path))
         current.merge(trips(spark, FHVHV, january, delivery(3, 4, tips=5.0)))
-        january_folder = current.table.folders["2023-01-01"]
+        january_part = min(current.table.folders.items())
         correction = trips(spark, FHVHV, delivery(3, 5, tips=None))
         with monkeypatch.context() as patch, pytest.raises(OSError):
             patch.setattr(Journal, "record", lose_storage)
@@ -84,7 +84,18 @@ class TestCurrentTrips:
         assert column(current.read(), "tips") == [0.0, 5.0]
         current.merge(correction)
         assert column(current.read(), "tips") == [None, 0.0]
-        assert current.table.folders["2023-01-01"] == january_folder
+        assert min(current.table.folders.items()) == january_part
+
+    def test_only_parts_with_a_resent_trip_or_in_a_crowded_month_are_rewritten(
+        self, spark, tmp_path, monkeypatch
+    ):
+        monkeypatch.setattr("tripmart.jobs.current_trips.MAX_PARTS_PER_MONTH", 3)
+        current, merges_kept = CurrentTrips(spark, str(tmp_path)), []
+        for landed_in, location in enumerate([1, 2, 2, 3, 4], start=4):
+            current.merge(trips(spark, FHVHV, delivery(3, landed_in, pulocationid=location)))
+            merges_kept.append(sorted(int(part.split("_")[2]) for part in current.table.folders))
+        assert merges_kept == [[0], [0, 1], [0, 2], [0, 2, 3], [4]]
+        assert column(current.read(), "pulocationid") == [1, 2, 3, 4]
 
 
 class TestReplay:

@@ -25,6 +25,18 @@ def test_a_folder_is_not_replaced_by_rows_read_from_it(spark, tmp_path):
     assert replace_folder(written, f"{path} again").count() == 3
 
 
+def test_only_earlier_output_is_replaced_even_if_its_write_failed(spark, tmp_path):
+    notes, output = tmp_path / "notes.txt", str(tmp_path / "output")
+    notes.write_text("keep me")
+    with pytest.raises(PySparkException, match="late failure"):
+        replace_folder(failing_rows(spark), output)
+    assert replace_folder(spark.range(3), output).count() == 3
+    for target in (tmp_path, notes):
+        with pytest.raises(ValueError, match="notes.txt is not earlier output"):
+            replace_folder(spark.range(3), str(target))
+    assert notes.read_text() == "keep me"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in path for path in materialize(spark.range(3)).inputFiles())

@@ -1,8 +1,9 @@
 """One current row per for-hire trip, so that corrections update and resends do not double."""
 
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import month_of
@@ -15,70 +16,111 @@ from tripmart.sources.inputs import Inputs
 
 IDENTITY = FHVHV.identity
 AMOUNTS = ("base_passenger_fare", "tips", "driver_pay")
+# A month that would come to lie in more parts than this is put together again.
+MAX_PARTS_PER_MONTH = 16
+
+# Parts of the table by name, with their folders.
+Parts = Mapping[str, str]
 
 _COLUMNS = {
     **{name: FHVHV.raw_columns[name] for name in (*IDENTITY, *AMOUNTS)},
     "first_ingest_date": "date",
     "last_ingest_date": "date",
-    "pickup_month": "date",
+    "part": "string",
 }
 _HAS_IDENTITY = " AND ".join(f"{name} IS NOT NULL" for name in IDENTITY)
 
 
-def keep_winners(versions: DataFrame) -> DataFrame:
+def keep_winners(versions: DataFrame, *within: str) -> DataFrame:
     """Reduce the versions of each trip to the one that landed last, then has the highest amounts.
 
     The rule is a maximum, so it does not matter in which order or how often versions are merged,
-    and many copies of one trip shrink to one before the shuffle.
+    and many copies of one trip shrink to one before the shuffle. Versions that differ in the
+    columns ``within`` stay apart.
     """
     # The pickup time leads because it tells trips apart best, which speeds up the sort.
-    keys = dict.fromkeys(["pickup_datetime", *IDENTITY])
+    keys = dict.fromkeys([FHVHV.pickup_time, *IDENTITY, *within])
     merged = versions.groupBy(*keys).agg(
         F.min("first_ingest_date").alias("first_ingest_date"),
         F.max(F.struct("last_ingest_date", *AMOUNTS)).alias("winner"),
     )
-    month = month_of("pickup_datetime").alias("pickup_month")
-    return merged.select(*IDENTITY, "first_ingest_date", "winner.*", month)
+    return merged.select(*keys, "first_ingest_date", "winner.*")
 
 
 class CurrentTrips:
-    """The stored trips, divided by pickup month, with a quarantine for rows without an identity."""
+    """The stored trips, with a quarantine for rows without an identity.
+
+    The table lies in parts named ``MONTH_DAY_VERSION``: the trips of one pickup month that the
+    merge of one landing day wrote. Every day brings a few late trips for earlier months. They are
+    mostly new, and then only add a small part; parts are rewritten only if they share a trip.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = PartitionedTable(spark, f"{root}/trips", _COLUMNS, divided_by="pickup_month")
+        self.table = PartitionedTable(spark, f"{root}/trips", _COLUMNS, divided_by="part")
         self.quarantine_path = f"{root}/quarantine"
 
     def read(self) -> DataFrame:
         """One row per trip."""
-        return self.table.read().drop("pickup_month")
+        return self.table.read().drop("part")
 
     def merge(self, trips: DataFrame) -> None:
-        """Merge whole landing days, one after another. Only the months they touch are rewritten."""
+        """Merge whole landing days, one after another. Each is published all at once.
+
+        However many days there are, one pass writes their parts and one more finds the overlaps.
+        """
         nameless = trips.where(f"NOT ({_HAS_IDENTITY})")
-        versions = trips.where(_HAS_IDENTITY).selectExpr(
-            *IDENTITY,
-            *AMOUNTS,
-            "ingest_date AS first_ingest_date",
-            "ingest_date AS last_ingest_date",
-        )
-        _, touched = run_concurrently(
+        landed_on = dict.fromkeys(["first_ingest_date", "last_ingest_date"], F.col("ingest_date"))
+        _, landed = run_concurrently(
             trips.sparkSession,
             lambda: replace_partitions(nameless, self.quarantine_path, "ingest_date"),
-            lambda: _months_by_landing_day(versions),
+            lambda: self._write_parts(trips.where(_HAS_IDENTITY).withColumns(landed_on)),
+        )
+        settled = self._settled({**_in_months_of(landed, self.table.folders), **landed})
+        for day in sorted(set(map(_day, landed))):
+            self._merge_day(day, {p: path for p, path in landed.items() if _day(p) == day}, settled)
+
+    def _write_parts(self, versions: DataFrame) -> Parts:
+        """Write the winners of each ``ingest_date``, without publishing them."""
+        name = (month_of(FHVHV.pickup_time), "ingest_date", F.lit(self.table.version))
+        winners = keep_winners(versions, "ingest_date")
+        return self.table.write(winners.withColumn("part", F.concat_ws("_", *name)))
+
+    def _settled(self, parts: Parts) -> set[str]:
+        """The parts that can stay as they are: they share no trip, and their month has few."""
+        # A part holds a trip once, so a window is no longer than the list of parts. Two trips with
+        # the same hash would only have their parts rewritten without need.
+        trips = self.table.scan(parts.values()).select("part", F.xxhash64(*IDENTITY).alias("trip"))
+        holders = F.count("*").over(Window.partitionBy("trip"))
+        shared = trips.withColumn("holders", holders).where("holders > 1")
+        overlapping = {part for (part,) in shared.select("part").distinct().collect()}
+        parts_in = Counter(map(_month, parts))
+        return {p for p in parts.keys() - overlapping if parts_in[_month(p)] <= MAX_PARTS_PER_MONTH}
+
+    def _merge_day(self, day: str, arriving: Parts, settled: set[str]) -> None:
+        """Publish a day's parts, after combining the unsettled ones with those of their months."""
+        new, stored = (
+            {part: folder for part, folder in parts.items() if part not in settled}
+            for parts in (arriving, self.table.folders)
         )
-        for day, months in touched.items():
-            stored = self.table.read(months).drop("pickup_month")
-            landed = versions.where(f"last_ingest_date = DATE '{day}'")
-            self.table.replace(keep_winners(stored.unionByName(landed)))
-
-
-def _months_by_landing_day(versions: DataFrame) -> dict[str, list[str]]:
-    pairs = versions.select("last_ingest_date", month_of("pickup_datetime").alias("month"))
-    as_text = pairs.distinct().selectExpr("string(last_ingest_date)", "string(month)")
-    months = defaultdict(list)
-    for day, month in sorted(as_text.collect()):
-        months[day].append(month)
-    return months
+        outdated = {**_in_months_of(new, stored), **_in_months_of(stored, new)}
+        combined = {}
+        if outdated:
+            versions = self.table.scan(outdated.values())
+            combined = self._write_parts(versions.withColumn("ingest_date", F.lit(day)))
+        self.table.publish({**arriving, **dict.fromkeys(outdated), **combined})
+
+
+def _month(part: str) -> str:
+    return part.split("_")[0]
+
+
+def _day(part: str) -> str:
+    return part.split("_")[1]
+
+
+def _in_months_of(examples: Parts, parts: Parts) -> Parts:
+    months = set(map(_month, examples))
+    return {part: folder for part, folder in parts.items() if _month(part) in months}
 
 
 def trip_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

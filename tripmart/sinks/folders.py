@@ -1,6 +1,7 @@
 """Plain Parquet folders."""
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -15,15 +16,26 @@ MAX_WRITE_TASKS = 20_000
 
 # Files are planned slightly below their limit, so that chance alone does not overfill them.
 _PLANNED_FILL = 0.99
+# Data files, markers, temporary and checksum files, and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
 
 
-def refuse_own_input(rows: DataFrame, path: str) -> None:
-    """Raise if ``rows`` are read from ``path``: Spark would empty it before reading it."""
-    if not files.exists(rows.sparkSession, path):
+def check_replaceable(rows: DataFrame, path: str) -> None:
+    """Raise if writing ``rows`` over ``path`` would destroy anything but earlier output.
+
+    Spark empties the path before it reads a single row, whatever the path holds.
+    """
+    spark = rows.sparkSession
+    if not files.exists(spark, path):
         return
-    folder = files.qualified(rows.sparkSession, path)
+    folder = files.qualified(spark, path)
     if any(f"{files.from_uri(uri)}/".startswith(f"{folder}/") for uri in rows.inputFiles()):
         raise ValueError(f"Cannot replace {path}: the new rows are read from there.")
+    if files.exists(spark, f"{path}/_SUCCESS"):
+        return
+    for name in files.child_names(spark, path):
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise ValueError(f"Cannot replace {path}: {name} is not earlier output.")
 
 
 def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +43,7 @@ def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
     A failed write leaves the folder empty. Where that matters, use :mod:`tripmart.sinks.tables`.
     """
-    refuse_own_input(rows, path)
+    check_replaceable(rows, path)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -53,7 +65,7 @@ def replace_with_sized_files(
     most of the rows is written by many tasks and a stray one yields a single file. ``spread_by``
     names a repeatable hash that picks each row's task; it is not written.
     """
-    refuse_own_input(rows, path)
+    check_replaceable(rows, path)
     spark = rows.sparkSession
     folder = F.col(column).cast("string")
     task_counts = _tasks_per_folder(dict(rows.groupBy(folder).count().collect()), max_rows)

@@ -7,7 +7,7 @@ folders stay in place for queries that are still running on them.
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -141,10 +141,13 @@ class PartitionedTable(_JournaledTable):
         """The current rows of the given partitions, or of all."""
         current = self.folders
         wanted = current if partitions is None else current.keys() & partitions
-        if not wanted:
+        return self.scan([current[value] for value in sorted(wanted)])
+
+    def scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's partition folders, whether published or not."""
+        if not folders:
             return self._no_rows()
-        reader = self._reader().option("basePath", self.root)
-        return reader.parquet(*(current[value] for value in sorted(wanted))).select(*self.columns)
+        return self._reader().option("basePath", self.root).parquet(*folders).select(*self.columns)
 
     def unused_folders(self) -> list[str]:
         """Folders without a current partition. They can go once no query or load is running."""
@@ -162,8 +165,12 @@ class PartitionedTable(_JournaledTable):
         conform(rows, self.columns).drop(self.divided_by).write.parquet(folder)
         return folder
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the others' files alone."""
+    def write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows without publishing them, and return the folder of each partition."""
         folder = self.new_folder()
         conform(rows, self.columns).write.parquet(folder, partitionBy=self.divided_by)
-        self.publish(files.partition_folders(self.spark, folder, self.divided_by), **notes)
+        return files.partition_folders(self.spark, folder, self.divided_by)
+
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """Replace the partitions that ``rows`` fall in, and leave the others' files alone."""
+        self.publish(self.write(rows), **notes)

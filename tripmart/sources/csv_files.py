@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.schemas import Columns, ddl
-from tripmart.sinks.folders import refuse_own_input
+from tripmart.sinks.folders import check_replaceable
 
 ISO_DATE = "yyyy-MM-dd"
 
@@ -18,7 +18,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path`` by ``rows``. Null and empty text both become empty fields."""
-    refuse_own_input(rows, path)
+    check_replaceable(rows, path)
     rows.write.csv(path, mode="overwrite", dateFormat=ISO_DATE, emptyValue="", **_DIALECT)
 
 
