@@ -29,6 +29,12 @@ def test_fact_and_table_have_their_declared_columns(spark, dataset):
     assert to_table_rows(fact, dataset).dtypes == list(dataset.table_columns.items())
 
 
+def test_all_missing_raw_columns_are_named_at_once(spark):
+    raw = trips(spark, GREEN, {}).drop("vendorid", "extra", "congestion_surcharge")
+    with pytest.raises(ValueError, match="raw green trips: EXTRA, VENDORID$"):
+        build_fact(raw, GREEN, dimensions(spark))
+
+
 def test_codes_compare_as_numbers(spark):
     codes = [2.0, 6.0, 1.5, 7.0, math.nan, None]
     raw = trips(spark, GREEN, *({"ratecodeid": code} for code in codes))

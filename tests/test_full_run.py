@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import column, dimensions, trips
@@ -27,10 +29,10 @@ def run(spark, tmp_path, warehouse):
     raw_paths = {GREEN: str(tmp_path / "green"), FHVHV: str(tmp_path / "fhvhv")}
     trips(spark, FHVHV, {}).write.parquet(raw_paths[FHVHV])
 
-    def run_on(*passenger_counts, run_date=RUN_DATE, audits=None):
+    def run_on(*passenger_counts, run_date=RUN_DATE, **options):
         green = trips(spark, GREEN, *({"passenger_count": count} for count in passenger_counts))
         green.write.parquet(raw_paths[GREEN], mode="overwrite")
-        run_datasets(warehouse, raw_paths, run_date, dimension_files, audits)
+        run_datasets(warehouse, raw_paths, run_date, dimension_files, **options)
 
     return run_on
 
@@ -58,6 +60,22 @@ def test_a_failed_load_keeps_the_table_and_the_raw_input_and_spares_the_other_da
     assert (log.finished_in(GREEN, "load"), log.finished_in(FHVHV, "load")) == (None, 1)
 
 
+def test_a_failed_run_can_be_started_anew_on_corrected_input(spark, run):
+    with pytest.raises(ExceptionGroup):
+        run(1e39)
+    run(5.0, resume=False)
+    assert column(spark.table("FACT_GREEN_TRIP"), "PASSENGER_COUNT") == [5]
+
+
+def test_a_raw_column_without_any_value_or_type_loads_as_null(spark, tmp_path, warehouse):
+    raw = trips(spark, GREEN, {}).drop("ehail_fee", "source_month", "ingest_date").toArrow()
+    raw_path = str(tmp_path / "raw.parquet")
+    pq.write_table(raw.append_column("ehail_fee", pa.nulls(1)), raw_path)
+    dimension_files = DimensionFiles.export(dimensions(spark), str(tmp_path))
+    run_datasets(warehouse, {GREEN: raw_path}, RUN_DATE, dimension_files)
+    assert column(spark.table("FACT_GREEN_TRIP"), "EHAIL_FEE") == [None]
+
+
 def test_a_step_is_tried_once_more(spark, run):
     hiccups = [OSError("storage hiccup")]
 

@@ -15,6 +15,7 @@ from tripmart.quality.durations import compare_durations
 from tripmart.quality.fares import GREEN_CHARGES, find_fare_outliers, find_wrong_totals
 from tripmart.quality.match_rates import find_outages
 from tripmart.quality.plausibility import trip_plausibility
+from tripmart.quality.profile import profile_columns
 from tripmart.quality.reconciliation import UnbalancedLoadError, reconcile
 from tripmart.quality.rejects import fhvhv_rejects, green_rejects
 from tripmart.quality.republications import diff_deliveries, sum_restatements
@@ -128,3 +129,12 @@ def test_daylight_saving_explains_only_its_own_hour(spark, day, minutes_on_clock
     dropoff = pickup + timedelta(minutes=minutes_on_clock)
     trip = {"pickup_datetime": pickup, "dropoff_datetime": dropoff, "trip_time": 600}
     assert column(compare_durations(trips(spark, FHVHV, trip)), "verdict") == [verdict]
+
+
+def test_the_lowest_whole_numbers_do_not_overflow(spark):
+    fee = -(2**31)
+    raw = trips(spark, GREEN, {}, {"ehail_fee": fee, "ingest_date": date(2023, 6, 1)})
+    assert column(find_wrong_totals(raw), "charges") == [fee + 7, 8]
+    assert column(sum_restatements(raw, GREEN), "net_change")[0] == fee - 1
+    profile = profile_columns(trips(spark, FHVHV, {"trip_time": -(2**63)}))
+    assert column(profile.where("column_name = 'trip_time'"), "min_number") == [-(2.0**63)]

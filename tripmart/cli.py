@@ -48,7 +48,7 @@ def _fact(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     warehouse, raw_paths = _warehouse(spark, args), dict(args.sources)
-    run_datasets(warehouse, raw_paths, args.run_date, _dimension_files(args))
+    run_datasets(warehouse, raw_paths, args.run_date, _dimension_files(args), resume=not args.anew)
     summarise_run(warehouse, raw_paths, args.run_date).show(truncate=False)
 
 
@@ -98,6 +98,7 @@ def build_parser() -> ArgumentParser:
     run = add("run", parents=[dimensions, warehouse], help="land, transform and load datasets")
     run.add_argument("sources", nargs="+", type=_raw_source, metavar="DATASET=PATH")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today())
+    run.add_argument("--anew", action="store_true", help="do not resume an unfinished run")
     run.set_defaults(action=_run)
 
     fact = add("fact", parents=[one_dataset, dimensions], help="only build a fact folder")

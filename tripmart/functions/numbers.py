@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def is_finite(name: str) -> Column:
     """Whether the column holds an ordinary number. Spark orders NaN above infinity."""
-    return F.abs(name) < math.inf
+    return F.expr(f"abs(double({name})) < double('Infinity')")
 
 
 def is_positive(name: str) -> Column:

@@ -27,12 +27,13 @@ class RunLog:
         self._journal = Journal(warehouse.spark, f"{warehouse.table_dir}/_runs")
         self._lock = Lock()
 
-    def begin(self, raw_paths: Mapping[Dataset, str], run_date: date) -> None:
-        """Resume the latest run if it is unfinished and had these arguments, else start anew."""
+    def begin(self, raw_paths: Mapping[Dataset, str], run_date: date, resume: bool) -> None:
+        """Start a run, or ``resume`` the latest if it is unfinished and had these arguments."""
         sources = {dataset.name: path for dataset, path in raw_paths.items()}
         request = {"run_date": run_date.isoformat(), "raw_paths": sources}
         last = self._journal.state
-        if last.get("request") == request and len(last["finished"]) < len(sources) * len(STEPS):
+        is_same = last.get("request") == request
+        if resume and is_same and len(last["finished"]) < len(sources) * len(STEPS):
             self._journal.record(**{**last, "attempt": last["attempt"] + 1})
         else:
             self._journal.record(request=request, attempt=1, finished={})
@@ -55,16 +56,18 @@ def run_datasets(
     run_date: date,
     dimension_files: DimensionFiles,
     audits: Mapping[Dataset, Callable[[DataFrame], None]] | None = None,
+    resume: bool = True,
 ) -> None:
     """Land, transform and load the datasets of ``raw_paths``, side by side.
 
     A failed step is tried once more. A dataset that still fails does not hold up the others; the
     failures are raised together at the end. Calling again with the same arguments then skips the
-    steps that finished. A dataset's audit sees its new table rows before anyone else can.
+    steps that finished; turn ``resume`` off if the input has been corrected in between. A
+    dataset's audit sees its new table rows before anyone else can.
     """
     dimensions = dimension_files.read(warehouse.spark)
     log = RunLog(warehouse)
-    log.begin(raw_paths, run_date)
+    log.begin(raw_paths, run_date, resume)
 
     def run_dataset(dataset: Dataset) -> Exception | None:
         actions = {
@@ -128,20 +131,25 @@ def _run_from_inputs(
     return warehouse
 
 
-def green_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def green_end_to_end(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Land, transform and load the green trips, and return their warehouse table."""
-    warehouse = _run_from_inputs(Inputs(spark, data_dir), [GREEN], date.today(), out_dir)
-    return warehouse.table(GREEN).read()
+    inputs, run_date = Inputs(spark, data_dir), run_date or date.today()
+    return _run_from_inputs(inputs, [GREEN], run_date, out_dir).table(GREEN).read()
 
 
-def fhvhv_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fhvhv_end_to_end(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Land, transform and load the for-hire trips, and return their warehouse table."""
-    warehouse = _run_from_inputs(Inputs(spark, data_dir), [FHVHV], date.today(), out_dir)
-    return warehouse.table(FHVHV).read()
+    inputs, run_date = Inputs(spark, data_dir), run_date or date.today()
+    return _run_from_inputs(inputs, [FHVHV], run_date, out_dir).table(FHVHV).read()
 
 
-def run_all_datasets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_all_datasets(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Land, transform and load every dataset, and report how many rows each step moved."""
-    today = date.today()
-    warehouse = _run_from_inputs(Inputs(spark, data_dir), DATASETS, today, out_dir)
-    return summarise_run(warehouse, DATASETS, today)
+    inputs, run_date = Inputs(spark, data_dir), run_date or date.today()
+    return summarise_run(_run_from_inputs(inputs, DATASETS, run_date, out_dir), DATASETS, run_date)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.conversions import convert_or_fail
 from tripmart.operators.lookups import attach_keys, count_matches, first_failure
 from tripmart.plans.datasets import ROUTE_KEYS, ByDataset, Dataset
-from tripmart.schemas import union_all, upper_names
+from tripmart.schemas import require_columns, union_all, upper_names
 from tripmart.sources.dimensions import Dimensions
 
 
@@ -20,6 +20,9 @@ def build_fact(
     Other values keep their raw types. ``carry`` names further columns to keep behind the fact's
     own. The trips, which may be a stream, are not shuffled as long as the dimensions are small.
     """
+    sources = {lookup.key: lookup.column for lookup in dataset.lookups}
+    needed = (sources.get(name, name) for name in dataset.fact_columns)
+    require_columns(trips, needed, f"the raw {dataset.name} trips")
     keyed = attach_keys(trips, dataset.lookups, dimensions)
     return keyed.selectExpr(*(f"{name} AS {name}" for name in (*dataset.fact_columns, *carry)))
 

@@ -68,7 +68,7 @@ def sum_restatements(trips: DataFrame, dataset: Dataset) -> DataFrame:
         .groupBy("source_month", F.col("compared_on").alias("ingest_date"), *dataset.identity)
         .agg(
             F.expr("bool_or(is_newer) AND bool_or(NOT is_newer) AS in_both"),
-            *(F.sum(sign * F.rint(finite(name) * 100)).alias(name) for name in dataset.amounts),
+            *(F.sum(sign * F.rint(finite(name) * 100.0)).alias(name) for name in dataset.amounts),
         )
     )
     return (

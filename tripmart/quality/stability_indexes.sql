@@ -11,8 +11,9 @@ months AS (
     SELECT
         dataset, source_month, measure,
         count(*) AS trips,
-        histogram(IF(isfinite(value), sign(value) * ceil(ln(1 + abs(value)) * 4), 9999)::INT)
-            AS bins
+        histogram(
+            IF(isfinite(value), sign(value) * greatest(ceil(ln(1 + abs(value)) * 4), 1), 9999)::INT
+        ) AS bins
     FROM measured
     GROUP BY ALL
 ),

@@ -39,6 +39,13 @@ def require_distinct_names(names: Iterable[str], origin: str) -> None:
         )
 
 
+def require_columns(rows: DataFrame, names: Iterable[str], origin: str) -> None:
+    """Raise ``ValueError`` unless ``rows`` have all the columns, in any case."""
+    present = {name.upper() for name in rows.columns}
+    if missing := sorted({name.upper() for name in names} - present):
+        raise ValueError(f"Columns are missing from {origin}: {', '.join(missing)}")
+
+
 def upper_names(rows: DataFrame) -> DataFrame:
     """Upper-case every column name; publishers change the spelling from month to month."""
     require_distinct_names(rows.columns, "the input")
