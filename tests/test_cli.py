@@ -41,6 +41,13 @@ def test_a_job_s_result_can_be_saved(spark, small_dir, tmp_path, command):
     assert "months_late" in spark.read.parquet(str(tmp_path / "result")).columns
 
 
+def test_a_job_s_parameters_are_options(small_dir, tmp_path, command):
+    command("job", "green_end_to_end", small_dir, "--out-dir", tmp_path, "--run-date", "2023-07-04")
+    assert (tmp_path / "landing" / "dataset=green" / "landing_day=2023-07-04").is_dir()
+    assert "HV000" in command("job", "feed_gaps", small_dir)
+    assert "HV000" not in command("job", "feed_gaps", small_dir, "--min-gap-seconds", "1e8")
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -1,8 +1,10 @@
-"""Every job whose result is fixed must agree with its plain SQL statement."""
+"""Every job whose result is fixed agrees with its plain SQL, without cross joins or Python rows."""
+
+import re
 
 import pytest
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 from tripmart.job_index import JOBS
 from tripmart.sql_files import load_sql
 
@@ -80,3 +82,4 @@ FREE_COLUMNS = {"stage_validation": ["message"], "calendar_extension": ["date_ke
 def test_job_matches_its_sql(spark, data_dir, name):
     result = JOBS[name](spark, data_dir).drop(*FREE_COLUMNS.get(name, []))
     assert_matches_sql(result, data_dir, load_sql(STATEMENTS[name]))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))

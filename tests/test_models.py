@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import column, trips
+from tests.builders import column, dimensions, trips
 from tests.comparing import assert_same_rows, run_sql
 from tripmart.models.anomalies import learn_norms, score_trips, trip_anomaly_scores
 from tripmart.models.fare_rates import fare_rate_fit, fit_fare_rates
@@ -21,7 +21,7 @@ from tripmart.models.zone_demand import (
     zone_demand_clusters,
     zone_demand_forecast,
 )
-from tripmart.plans.datasets import FHVHV
+from tripmart.plans.datasets import DELIVERY, FHVHV
 from tripmart.sources.inputs import Inputs
 
 TRIP = "hvfhs_license_num, pickup_datetime, pulocationid, dolocationid"
@@ -134,6 +134,17 @@ class TestForecast:
         error = ((days.forecast_trips - days.actual_trips) ** 2).sum()
         assert error < 0.75 * ((days.naive_trips - days.actual_trips) ** 2).sum()
 
+    def test_steady_growth_goes_on_and_a_day_without_service_is_ignored(self, spark):
+        raw = spark.range(-91, 28).selectExpr(
+            "explode(sequence(1, IF(id = -3, 1, int(1000 * pow(1.01, id / 7)))))",
+            "TIMESTAMP_NTZ '2023-04-01 12:00:00' + make_dt_interval(id) AS pickup_datetime",
+            "1L AS pulocationid",
+            *(f"DATE '2023-05-01' AS {name}" for name in DELIVERY),
+        )
+        days = forecast_demand(raw, dimensions(spark, locations=[1]).zones, HOLDOUT_START).collect()
+        assert len(days) == 28
+        assert all(day.forecast_trips == pytest.approx(day.actual_trips, abs=3) for day in days)
+
     def test_later_trips_do_not_reach_the_forecast(self, spark, small_dir):
         inputs = Inputs(spark, small_dir)
         raw = inputs.trips(FHVHV)

@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.builders import column
-from tripmart.scratch import materialize, shared_folder
 from tripmart.sinks.folders import replace_folder
 from tripmart.sinks.tables import PartitionedTable, VersionedTable
 
@@ -37,11 +36,6 @@ def test_only_earlier_output_is_replaced_even_if_its_write_failed(spark, tmp_pat
     assert notes.read_text() == "keep me"
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    folder = shared_folder(spark).removeprefix("file:")
-    assert all(folder in path for path in materialize(spark.range(3)).inputFiles())
-
-
 class TestVersionedTable:
     @pytest.fixture
     def open_table(self, spark, tmp_path):

@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from datetime import date
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
@@ -70,8 +71,17 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
+def _job_options(name: str) -> list[inspect.Parameter]:
+    """A job's parameters after the session and the data folder."""
+    return list(inspect.signature(JOBS[name]).parameters.values())[2:]
+
+
+def _job_purpose(name: str) -> str:
+    return inspect.getdoc(JOBS[name]).splitlines()[0]
+
+
 def _job(spark: SparkSession, args: Namespace) -> None:
-    options = {"out_dir": args.out_dir} if args.out_dir else {}
+    options = {option.name: getattr(args, option.name) for option in _job_options(args.name)}
     result = JOBS[args.name](spark, args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
@@ -80,6 +90,24 @@ def _job(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
+def _add_jobs(parser: ArgumentParser) -> None:
+    """Give every job a command, with an option for each of its parameters."""
+    commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
+    for name in JOBS:
+        job = commands.add_parser(name, description=_job_purpose(name))
+        job.add_argument("data_dir", help="folder with the input tables")
+        job.add_argument("--save", help="write the whole result to this new Parquet folder")
+        for option in _job_options(name):
+            kind, *_ = get_args(option.annotation) or [option.annotation]
+            job.add_argument(
+                f"--{option.name.replace('_', '-')}",
+                type=date.fromisoformat if kind is date else kind,
+                default=option.default,
+                help="default: %(default)s",
+            )
+        job.set_defaults(action=_job)
+
+
 def build_parser() -> ArgumentParser:
     """The command line. Commands that need Spark set ``action``."""
     dimensions = ArgumentParser(add_help=False)
@@ -117,27 +145,17 @@ def build_parser() -> ArgumentParser:
     unused = add("unused", parents=[one_dataset, warehouse], help="list a table's old folders")
     unused.set_defaults(action=_unused)
 
-    job = add("job", help="run one of the listed jobs on a folder of input tables")
-    job.add_argument("name", choices=JOBS, metavar="NAME")
-    job.add_argument("data_dir", help="folder with the input tables")
-    job.add_argument("--out-dir", help="keep the tables and quarantines that the job writes here")
-    job.add_argument("--save", help="write the whole result to this new Parquet folder")
-    job.set_defaults(action=_job)
-
+    _add_jobs(add("job", help="run one of the listed jobs on a folder of input tables"))
     add("list", help="list the jobs")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
-    parser = build_parser()
-    args = parser.parse_args(argv)
+    args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
+        for name in JOBS:
+            print(f"{name:27}{_job_purpose(name)}")
         return
-    if args.command == "job" and args.out_dir:
-        if "out_dir" not in inspect.signature(JOBS[args.name]).parameters:
-            parser.error(f"{args.name} writes nothing itself; use --save to keep its result")
     with build_session(f"tripmart {args.command}") as spark:
         args.action(spark, args)

@@ -48,12 +48,15 @@ def describe_month_folders(stored: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def partitioned_fact_write(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_rows: int = MAX_ROWS_PER_FILE,
 ) -> DataFrame:
     """Store the for-hire fact by pickup month in evenly sized files, and describe each folder."""
     inputs = Inputs(spark, data_dir)
     path = f"{out_dir or scratch_folder(spark)}/fhvhv_trip_by_pickup_month"
-    stored = write_fact_by_month(inputs.trips(FHVHV), FHVHV, inputs.dimensions, path)
+    stored = write_fact_by_month(inputs.trips(FHVHV), FHVHV, inputs.dimensions, path, max_rows)
     return describe_month_folders(stored, FHVHV)
 
 

@@ -1,5 +1,7 @@
 """Predicting which for-hire trips earn a tip."""
 
+from datetime import date
+
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +51,9 @@ def predict_tipping(model: LinearModel, trips: DataFrame) -> DataFrame:
     return trips.withColumn("tip_probability", 1 / (1 + F.exp(-model.score())))
 
 
-def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def tip_model(spark: SparkSession, data_dir: str, score_from: date = HOLDOUT_START) -> DataFrame:
     """Learn from the earlier trips which ones earn a tip, and give later ones a probability."""
-    earlier, later = split_at(with_known_tip(Inputs(spark, data_dir).trips(FHVHV)), HOLDOUT_START)
+    earlier, later = split_at(with_known_tip(Inputs(spark, data_dir).trips(FHVHV)), score_from)
     return predict_tipping(fit_tipping(earlier), later).selectExpr(
         "hvfhs_license_num",
         "pickup_datetime",

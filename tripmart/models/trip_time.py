@@ -1,6 +1,7 @@
 """Predicting how long a for-hire trip will take, from what is known at pickup."""
 
 import math
+from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,11 @@ def predict_trip_time(model: LinearModel, trips: DataFrame) -> DataFrame:
     return trips.withColumn("predicted_seconds", seconds)
 
 
-def trip_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_time_model(
+    spark: SparkSession, data_dir: str, score_from: date = HOLDOUT_START
+) -> DataFrame:
     """Learn trip durations from the earlier trips, and predict those of the later ones."""
     trips = Inputs(spark, data_dir).trips(FHVHV).where(HAS_SANE_LENGTH)
     shown = trips.select("hvfhs_license_num", "pickup_datetime", *ROUTE, "trip_miles", "trip_time")
-    earlier, later = split_at(shown, HOLDOUT_START)
+    earlier, later = split_at(shown, score_from)
     return predict_trip_time(fit_trip_time(earlier), later)

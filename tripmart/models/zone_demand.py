@@ -16,8 +16,10 @@ from tripmart.sources.inputs import Inputs
 FORECAST_WEEKS = 4
 DEMAND_CLUSTERS = 4
 
-# The city's level is the median of this many weeks, which a holiday or an outage does not move.
-_LEVEL_WEEKS = 3
+# The city's level comes from this many weeks, and its growth from comparing them with as many more.
+_LEVEL_WEEKS = 6
+# Anything faster is more likely a change in coverage than a trend that will go on.
+_MAX_WEEKLY_GROWTH = 0.02
 # In a location's share of the city, each week counts this much of the one after it.
 _WEEKLY_DECAY = 0.93
 # A location's own weekly pattern outweighs the coarser one beyond about this many trips.
@@ -34,33 +36,48 @@ def daily_demand(trips: DataFrame) -> DataFrame:
     return current.groupBy("locationid", "day").agg(F.sum("count").alias("trips"))
 
 
-def weekday_forecast(demand: DataFrame, start: date) -> DataFrame:
-    """Per location and weekday, the ``forecast_trips`` learned from the demand before ``start``.
+def _city_outlook(city_days: DataFrame) -> DataFrame:
+    """Per weekday: the city's ``level`` in the last known week, and its weekly ``growth`` rate.
 
-    The forecast is the city's recent level on that weekday times the location's share of it. Shares
-    are refined from the whole week to workdays or weekend and then to the weekday, each time only
-    as far as the location has the trips to show a real difference.
+    Both are medians, which a holiday or an outage does not move.
     """
-    history = demand.where(f"day < DATE '{start}'").selectExpr(
-        "*", "weekday(day) AS weekday", f"(datediff(DATE '{start}', day) - 1) DIV 7 AS weeks_back"
+    in_time = Window.partitionBy("weekday").orderBy("weeks_back")
+    earlier = F.first("trips").over(in_time.rangeBetween(_LEVEL_WEEKS, _LEVEL_WEEKS))
+    rate = F.ln(F.col("trips") / earlier) / _LEVEL_WEEKS
+    recent = city_days.withColumn("rate", rate).where(F.col("weeks_back") < _LEVEL_WEEKS)
+    growth = recent.selectExpr(
+        f"least(greatest(coalesce(median(rate), 0), -{_MAX_WEEKLY_GROWTH}), {_MAX_WEEKLY_GROWTH})"
     )
-    decayed = F.sum(F.col("trips") * F.pow(_WEEKLY_DECAY, "weeks_back"))
-    city = (
-        history.groupBy("weekday", "weeks_back")
-        .agg(F.sum("trips").alias("trips"))
+    return (
+        recent.withColumn("growth", growth.scalar())
         .groupBy("weekday")
         .agg(
-            decayed.alias("city_trips"),
-            F.expr(f"median(trips) FILTER (WHERE weeks_back < {_LEVEL_WEEKS}) AS level"),
+            F.expr("median(trips * exp(growth * weeks_back)) AS level"),
+            F.expr("max(growth) AS growth"),
         )
     )
+
+
+def weekday_forecast(demand: DataFrame, start: date) -> DataFrame:
+    """Per location and weekday: the ``usual_trips`` just before ``start``, and their ``growth``.
+
+    They are the city's level on that weekday times the location's share of it. Shares are refined
+    from the whole week to workdays or weekend and then to the weekday, each time only as far as the
+    location has the trips to show a real difference.
+    """
+    history = demand.where(f"day < DATE '{start}'").selectExpr(
+        "*", "weekday(day) AS weekday", f"(datediff(DATE '{start}', day) - 1) DIV 7 AS weeks_back"
+    )
+    decayed = F.sum(F.col("trips") * F.pow(_WEEKLY_DECAY, "weeks_back"))
+    city_days = history.groupBy("weekday", "weeks_back").agg(F.sum("trips").alias("trips"))
+    city = city_days.groupBy("weekday").agg(decayed.alias("city_trips"))
     own = history.groupBy("locationid", "weekday").agg(decayed.alias("own_trips"))
     weeks = (
         own.select("locationid")
         .distinct()
         .selectExpr("locationid", "explode(sequence(0, 6)) AS weekday")
         .join(own, ["locationid", "weekday"], "left")
-        .join(city, "weekday")
+        .join(city.join(_city_outlook(city_days), "weekday", "left"), "weekday")
         .fillna({"own_trips": 0})
         .withColumn("is_weekend", F.col("weekday") >= 5)
     )
@@ -71,7 +88,8 @@ def weekday_forecast(demand: DataFrame, start: date) -> DataFrame:
         within = Window.partitionBy("locationid", period)
         seen, expected = F.sum("own_trips").over(within), share * F.sum("city_trips").over(within)
         share = share * (seen + prior_trips) / (expected + prior_trips)
-    return weeks.select("locationid", "weekday", (share * F.col("level")).alias("forecast_trips"))
+    usual_trips = (share * F.col("level")).alias("usual_trips")
+    return weeks.select("locationid", "weekday", usual_trips, "growth")
 
 
 def forecast_demand(
@@ -85,7 +103,7 @@ def forecast_demand(
     days = (
         listed_locations(zones)
         .selectExpr("locationid", f"explode(sequence(0, {7 * weeks - 1})) AS days_ahead")
-        .selectExpr("locationid", f"date_add(DATE '{start}', days_ahead) AS day")
+        .selectExpr("*", f"date_add(DATE '{start}', days_ahead) AS day")
         .withColumn("weekday", F.weekday("day"))
     )
     last_week = demand.where(f"datediff(DATE '{start}', day) BETWEEN 1 AND 7").selectExpr(
@@ -100,7 +118,7 @@ def forecast_demand(
             "day AS pickup_date",
             "coalesce(trips, 0) AS actual_trips",
             "coalesce(naive_trips, 0) AS naive_trips",
-            "coalesce(forecast_trips, 0) AS forecast_trips",
+            "coalesce(usual_trips * exp(growth * (days_ahead DIV 7 + 1)), 0) AS forecast_trips",
         )
     )
 
@@ -127,12 +145,16 @@ def cluster_by_daily_shape(trips: DataFrame, clusters: int = DEMAND_CLUSTERS) ->
     return members.join(names, "cluster").select("pulocationid", "trips", "cluster_id", "distance")
 
 
-def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_demand_forecast(
+    spark: SparkSession, data_dir: str, start: date = HOLDOUT_START, weeks: int = FORECAST_WEEKS
+) -> DataFrame:
     """Forecast each location's daily for-hire pickups for four weeks, beside the actual counts."""
     inputs = Inputs(spark, data_dir)
-    return forecast_demand(inputs.trips(FHVHV), inputs.zones, HOLDOUT_START)
+    return forecast_demand(inputs.trips(FHVHV), inputs.zones, start, weeks)
 
 
-def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_demand_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = DEMAND_CLUSTERS
+) -> DataFrame:
     """Group pickup locations by the shape of their day, such as morning and night areas."""
-    return cluster_by_daily_shape(Inputs(spark, data_dir).trips(FHVHV))
+    return cluster_by_daily_shape(Inputs(spark, data_dir).trips(FHVHV), clusters)

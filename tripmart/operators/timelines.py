@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, from_micros, to_micros
+from tripmart.operators.broadcast import broadcast_if_small
+from tripmart.scratch import materialize
 
 _SLOTS_PER_SLICE = 4096
-_PEAK_SLICE_MICROS = 600 * MICROS_PER_SECOND
+_PEAK_SLICE_MICROS = 60 * MICROS_PER_SECOND
 
 
 def _cut_to(micros: str, width: int) -> Column:
@@ -54,37 +56,23 @@ def daily_peaks(intervals: DataFrame, key: str, start: str, end: str) -> DataFra
     """Per ``key`` and ``day``: the most intervals open at once (``peak``), first at ``peak_at``.
 
     An interval includes its start and not its end. Only those longer than zero and at most a day
-    long count. One that is open at midnight opens again then, so that days are independent.
+    long count. A first scan totals each minute, which rules most minutes out. Only the events of
+    the others are then put in order.
     """
-    spans = intervals.select(key, to_micros(start).alias("opens"), to_micros(end).alias("closes"))
-    spans = spans.withColumn("midnight", _cut_to("opens", MICROS_PER_DAY) + MICROS_PER_DAY)
-    counts = f"closes - opens BETWEEN 1 AND {MICROS_PER_DAY}L"
-    events = spans.selectExpr(
-        key,
-        f"""stack(
-            3,
-            opens, IF({counts}, 1, 0),
-            midnight, IF({counts} AND closes > midnight, 1, 0),
-            closes, IF({counts} AND closes != midnight, -1, 0)
-        ) AS (instant, step)""",
-    ).where("step != 0")
-
-    steps = events.groupBy(key, "instant").agg(F.sum("step").alias("step"))
-    steps = steps.withColumn("slice", _cut_to("instant", _PEAK_SLICE_MICROS))
-    in_slice = Window.partitionBy("slice", key).orderBy("instant")
-    levels = steps.withColumn("level", _running_sum("step", in_slice))
-    slices = (
-        levels.groupBy("slice", key)
-        .agg(F.sum("step").alias("step"), _earliest_highest())
-        .select(key, "slice", "step", "best.*", _cut_to("slice", MICROS_PER_DAY).alias("day"))
+    events = _openings_and_closings(intervals, key, start, end)
+    events = events.withColumn("slice", _cut_to("instant", _PEAK_SLICE_MICROS))
+    candidates = materialize(_slices_that_may_peak(events, key))
+
+    steps = (
+        events.join(broadcast_if_small(candidates), [key, "slice"])
+        .groupBy(key, "slice", "level_before", "instant")
+        .agg(F.sum("step").alias("step"))
     )
-
-    in_day = Window.partitionBy("day", key).orderBy("slice")
-    level = _running_sum("step", in_day) - F.col("step") + F.col("level")
+    in_slice = Window.partitionBy("slice", key).orderBy("instant")
     days = (
-        slices.select(key, "day", level.alias("level"), F.expr("-earliness AS instant"))
-        .groupBy("day", key)
-        .agg(_earliest_highest())
+        steps.withColumn("level", F.col("level_before") + _running_sum("step", in_slice))
+        .groupBy(_cut_to("slice", MICROS_PER_DAY).alias("day"), key)
+        .agg(F.expr("max(struct(level, -instant AS earliness)) AS best"))
     )
     return days.select(
         key,
@@ -94,9 +82,41 @@ def daily_peaks(intervals: DataFrame, key: str, start: str, end: str) -> DataFra
     )
 
 
-def _running_sum(name: str, window: WindowSpec) -> Column:
-    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _openings_and_closings(intervals: DataFrame, key: str, start: str, end: str) -> DataFrame:
+    """A ``step`` of 1 or -1 at each ``instant`` at which an interval opens or closes.
+
+    An interval that is open at midnight opens again then, so that each day starts from zero.
+    """
+    spans = intervals.select(key, to_micros(start).alias("opens"), to_micros(end).alias("closes"))
+    spans = spans.where(f"closes - opens BETWEEN 1 AND {MICROS_PER_DAY}")
+    spans = spans.withColumn("midnight", _cut_to("opens", MICROS_PER_DAY) + MICROS_PER_DAY)
+    events = """stack(
+        3,
+        opens, 1,
+        midnight, IF(closes > midnight, 1, 0),
+        closes, IF(closes = midnight, 0, -1)
+    ) AS (instant, step)"""
+    return spans.selectExpr(key, events).where("step != 0")
+
+
+def _slices_that_may_peak(events: DataFrame, key: str) -> DataFrame:
+    """The slices that could hold their day's peak, each with its ``level_before``.
+
+    The peak is at least the highest level at the end of any slice. A slice is ruled out if it stays
+    below that even when all its openings come before its closings.
+    """
+    slices = events.groupBy(key, "slice").agg(
+        F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS openings")
+    )
+    day = Window.partitionBy("day", key)
+    return (
+        slices.withColumn("day", _cut_to("slice", MICROS_PER_DAY))
+        .withColumn("level", _running_sum("step", day.orderBy("slice")))
+        .withColumn("highest_level", F.max("level").over(day))
+        .where("openings > 0 AND level - step + openings >= highest_level")
+        .selectExpr(key, "slice", "level - step AS level_before")
+    )
 
 
-def _earliest_highest() -> Column:
-    return F.expr("max(struct(level, -instant AS earliness)) AS best")
+def _running_sum(name: str, window: WindowSpec) -> Column:
+    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -83,6 +83,8 @@ def late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_datasets(Inputs(spark, data_dir).all_trips(), count_by_lateness)
 
 
-def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_gaps(
+    spark: SparkSession, data_dir: str, min_gap_seconds: float = MIN_GAP_SECONDS
+) -> DataFrame:
     """Find stretches of over an hour in which an operator reported no pickup at all."""
-    return find_feed_gaps(Inputs(spark, data_dir).trips(FHVHV))
+    return find_feed_gaps(Inputs(spark, data_dir).trips(FHVHV), min_gap_seconds)

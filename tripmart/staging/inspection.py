@@ -139,9 +139,11 @@ def _selected(inputs: Inputs) -> ByDataset:
     return {dataset: select_records(inputs.staged_records, dataset) for dataset in DATASETS}
 
 
-def stage_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_file_listing(
+    spark: SparkSession, data_dir: str, pattern: str = FILE_PATTERN
+) -> DataFrame:
     """List the files around each stage, and show which of them a load selects."""
-    return list_files(Inputs(spark, data_dir).staged_records)
+    return list_files(Inputs(spark, data_dir).staged_records, pattern=pattern)
 
 
 def stage_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
