@@ -29,8 +29,9 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
-    result = _database(data_dir).execute(sql)
-    return [column[0] for column in result.description], result.fetchall()
+    with _database(data_dir).cursor() as cursor:
+        result = cursor.execute(sql)
+        return [column[0] for column in result.description], result.fetchall()
 
 
 def _sort_key(row: tuple) -> tuple:

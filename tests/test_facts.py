@@ -165,6 +165,15 @@ def test_tasks_write_several_files_each_when_there_are_too_many(spark, tmp_path,
     assert len({file.name.split("-")[1] for file in path.glob("*/*.parquet")}) <= 5
 
 
+def test_dropped_and_multiplied_trips_leave_the_files_even(spark, medium_dir, tmp_path):
+    inputs = Inputs(spark, medium_dir)
+    stored = write_fact_by_month(inputs.trips(FHVHV), FHVHV, inputs.dimensions, str(tmp_path), 500)
+    sizes = stored.groupBy("pickup_month", "_metadata.file_name").count().toPandas()
+    for _, month in sizes.groupby("pickup_month", dropna=False)["count"]:
+        assert month.max() <= min(500, 1.5 * month.min())
+        assert len(month) <= 2 * math.ceil(month.sum() / 500)
+
+
 @pytest.mark.parametrize("max_rows", [300, 1000, 3000])
 def test_identical_trips_are_spread_over_few_even_files(spark, tmp_path, max_rows):
     strays = [{"pickup_datetime": None}, {"pickup_datetime": datetime(1970, 1, 5)}]

@@ -1,6 +1,7 @@
 """Every job whose result is fixed agrees with its plain SQL, without cross joins or Python rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -78,8 +79,21 @@ STATEMENTS = {
 FREE_COLUMNS = {"stage_validation": ["message"], "calendar_extension": ["date_key"]}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
+def compare_with_sql(spark, data_dir, name):
     result = JOBS[name](spark, data_dir).drop(*FREE_COLUMNS.get(name, []))
     assert_matches_sql(result, data_dir, load_sql(STATEMENTS[name]))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir, request):
+    """The selected comparisons. On small tables one job uses one core, so several run at once."""
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare_with_sql, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -13,6 +13,10 @@ from tripmart.sources.inputs import Inputs
 
 MAX_ROWS_PER_FILE = 1_000_000
 
+# Neighbouring rows are dealt out in turn. Each run of them starts elsewhere, so that no regular
+# pattern in a file favours one task.
+_PLACE = "hash(_metadata.file_path, _metadata.row_index DIV 4096) + _metadata.row_index"
+
 
 def write_fact_by_month(
     trips: DataFrame,
@@ -26,7 +30,7 @@ def write_fact_by_month(
     ``trips`` must be a Parquet scan. A trip's place in its raw file picks its output file: that
     spreads identical trips too, and gives the same answer when a lost task is run again.
     """
-    placed = trips.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    placed = trips.withColumn("place", F.expr(_PLACE))
     fact = build_fact(placed, dataset, dimensions, carry=["place"])
     dated = fact.withColumn("pickup_month", month_of(dataset.pickup_time))
     return replace_with_sized_files(dated, path, "pickup_month", "place", max_rows)

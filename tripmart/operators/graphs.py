@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.operators.broadcast import broadcast_if_few
 from tripmart.scratch import cut_lineage
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 7
 # A path's cost and its number of legs travel as one number, cost * _COST_UNIT + legs, so that a
 # plain minimum finds the cheapest path and, among equals, the shortest.
 _COST_UNIT = 2**20
@@ -58,8 +58,9 @@ def _extrapolate(state: DataFrame, steps: Sequence[str]) -> tuple[DataFrame, flo
 
     Returns the new state, and the root mean square of what is left.
     """
-    rows = ", ".join(f"array({', '.join(f'avg({a} * {b})' for b in steps)})" for a in steps)
-    products = np.array(state.selectExpr(f"array({rows})").first()[0])
+    by_step = state.select(F.posexplode(F.array(*steps)).alias("step", "value"), *steps)
+    averages = by_step.groupBy("step").agg(*(F.expr(f"avg(value * {step})") for step in steps))
+    products = np.array([row[1:] for row in sorted(averages.collect())])
     # The small ridge keeps the system solvable when steps are multiples of each other.
     products += np.eye(len(steps)) * products.trace() * 1e-14
     mix = np.linalg.solve(products, np.ones(len(steps)))

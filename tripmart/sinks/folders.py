@@ -14,8 +14,10 @@ from tripmart.schemas import literal_rows
 
 MAX_WRITE_TASKS = 20_000
 
-# Files are planned slightly below their limit, so that chance alone does not overfill them.
+# A task that gets a few rows too many leaves a tiny extra file. Tasks are therefore planned below
+# their capacity: by a share, and by some standard deviations of a count that is left to chance.
 _PLANNED_FILL = 0.99
+_SPARE_DEVIATIONS = 4
 # Data files, markers, temporary and checksum files, and partition folders.
 _WRITTEN_BY_SPARK = re.compile(r"part-|[_.]|\w+=")
 
@@ -63,7 +65,7 @@ def replace_with_sized_files(
 
     A narrow first pass counts each folder's rows. Folders then get tasks in proportion, so one with
     most of the rows is written by many tasks and a stray one yields a single file. ``spread_by``
-    names a repeatable hash that picks each row's task; it is not written.
+    names a repeatable number whose remainder picks each row's task; it is not written.
     """
     check_replaceable(rows, path)
     spark = rows.sparkSession
@@ -90,5 +92,7 @@ def replace_with_sized_files(
 def _tasks_per_folder(sizes: Mapping[str | None, int], max_rows: int) -> dict[str | None, int]:
     """One task for each file, or for several where a shuffle would get too many partitions."""
     files_per_task = math.ceil(sum(sizes.values()) / max_rows / MAX_WRITE_TASKS)
-    rows_per_task = files_per_task * max_rows * _PLANNED_FILL
+    capacity = files_per_task * max_rows
+    safe_rows = capacity * _PLANNED_FILL - _SPARE_DEVIATIONS * math.sqrt(capacity)
+    rows_per_task = max(safe_rows, capacity / 2)
     return {folder: math.ceil(size / rows_per_task) for folder, size in sizes.items()}

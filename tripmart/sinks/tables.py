@@ -8,6 +8,7 @@ folders stay in place for queries that are still running on them.
 
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -16,6 +17,9 @@ from tripmart import files
 from tripmart.schemas import Columns, conform, ddl
 from tripmart.sinks.journal import Journal
 
+# Datasets load side by side, and must not both find a database missing and create it.
+_CATALOG_LOCK = Lock()
+
 
 class _JournaledTable:
     """What both kinds of table share: a root folder, declared columns and a journal."""
@@ -86,13 +90,14 @@ class VersionedTable(_JournaledTable):
 
     def _point_catalog(self) -> None:
         location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
-        if self.spark.catalog.tableExists(self.name):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
-            return
-        if database := self.name.rpartition(".")[0]:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         definition = f"({ddl(self.columns)}) USING parquet LOCATION '{location}'"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {definition}")
+        with _CATALOG_LOCK:
+            if self.spark.catalog.tableExists(self.name):
+                self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
+                return
+            if database := self.name.rpartition(".")[0]:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            self.spark.sql(f"CREATE TABLE {self.name} {definition}")
 
     def publish(self, folder: str, **notes: Any) -> None:
         """Make ``folder``, which lies at or below a :meth:`new_folder`, the table's content."""
