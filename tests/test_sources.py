@@ -132,3 +132,10 @@ def test_landing_a_day_again_replaces_only_its_folder(spark, tmp_path):
     assert column(newest, "fare_amount") == [9.0]
     assert all("2023-06-01" in path for path in newest.inputFiles())
     assert landing.read_newest(FHVHV).count() == 1
+
+
+def test_one_large_split_lands_in_a_file_per_core(spark, tmp_path):
+    landing, day = LandingZone(spark, str(tmp_path)), date(2023, 5, 1)
+    cores = spark.sparkContext.defaultParallelism
+    landing.land(spark.range(0, cores * 20_000, numPartitions=1), GREEN, day)
+    assert len(spark.read.parquet(landing.folder(GREEN, day)).inputFiles()) == cores

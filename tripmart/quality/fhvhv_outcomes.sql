@@ -7,5 +7,5 @@ SELECT
     trips - count(*) FILTER (on_scene_datetime::DATE IN (FROM days)) AS no_on_scene_date,
     trips - count(*) FILTER (pickup_datetime::DATE IN (FROM days)) AS no_pickup_date,
     trips - count(*) FILTER (dropoff_datetime::DATE IN (FROM days)) AS no_dropoff_date
-FROM ${quality/judged_fhvhv_trips}
+FROM ${quality/classified_fhvhv_trips}
 GROUP BY source_month, outcome

@@ -1,6 +1,6 @@
 WITH locations AS (SELECT locationid FROM taxi_zone_dim),
 days AS (SELECT full_date FROM date_dim),
-judged AS (
+classified AS (
     SELECT
         source_month,
         CASE
@@ -16,4 +16,4 @@ judged AS (
         END AS outcome
     FROM green_trips
 )
-SELECT source_month, outcome, count(*) AS trips FROM judged GROUP BY ALL
+SELECT source_month, outcome, count(*) AS trips FROM classified GROUP BY ALL

@@ -40,13 +40,16 @@ def check_replaceable(rows: DataFrame, path: str) -> None:
             raise ValueError(f"Cannot replace {path}: {name} is not earlier output.")
 
 
-def replace_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` in place of whatever ``path`` held, and return a scan of them.
+def replace_folder(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int
+) -> DataFrame:
+    """Write ``rows`` over the earlier output at ``path``, and return a scan of them.
 
-    A failed write leaves the folder empty. Where that matters, use :mod:`tripmart.sinks.tables`.
+    ``options`` go to Spark's Parquet writer. A failed write leaves the folder empty; where that
+    matters, use :mod:`tripmart.sinks.tables`.
     """
     check_replaceable(rows, path)
-    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer = rows.write.options(partitionOverwriteMode="static", **options)
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written

@@ -1,5 +1,6 @@
 """The landing zone, where raw trips are kept as they arrived, by dataset and day."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -12,6 +13,7 @@ from tripmart.schemas import ddl
 from tripmart.sinks.folders import replace_folder, replace_partitions
 
 _DAY = "landing_day"
+_MIN_ROWS_PER_FILE = 10_000
 
 
 @dataclass(frozen=True)
@@ -34,8 +36,14 @@ class LandingZone:
         return sorted(map(date.fromisoformat, folders))
 
     def land(self, trips: DataFrame, dataset: Dataset, day: date) -> None:
-        """Land all of ``trips`` under one day."""
-        replace_folder(trips, self.folder(dataset, day))
+        """Land all of ``trips`` under one day.
+
+        A published file often has too few row groups to be read in parallel. Landing it in a file
+        per core lets every later step use them all.
+        """
+        per_core = math.ceil(trips.count() / self.spark.sparkContext.defaultParallelism)
+        max_rows = max(per_core, _MIN_ROWS_PER_FILE)
+        replace_folder(trips, self.folder(dataset, day), maxRecordsPerFile=max_rows)
 
     def land_deliveries(self, trips: DataFrame, dataset: Dataset) -> None:
         """Land each trip under its own ``ingest_date``, in one pass however many days there are."""

@@ -5,5 +5,5 @@ SELECT
     count(*) FILTER (outcome <> 'accepted') AS rejected,
     rejected / trips AS rejected_share,
     rejected > trips / 20 AS alert
-FROM ${quality/judged_fhvhv_trips}
+FROM ${quality/classified_fhvhv_trips}
 GROUP BY source_month, ingest_date
