@@ -7,23 +7,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "green_trips",
-    "fhvhv_trips",
-    "staged_records",
-    "taxi_zone_dim",
-    "date_dim",
-    "zone_changes",
-)
-
 
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE TABLE {table} AS FROM read_parquet('{source}')")
+        database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{source}')")
     return database
 
 
