@@ -78,4 +78,4 @@ def classes_of(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
             if (node := waiting.pop()) not in smallest:
                 smallest[node] = start
                 waiting += neighbours[node]
-    return {node: (len(neighbours[node]), smallest[node], smallest[node] == node) for node in smallest}
+    return {node: (len(neighbours[node]), first, first == node) for node, first in smallest.items()}

@@ -60,14 +60,17 @@ def test_language_of_held_out_documents(spark, medium_dir):
     assert rows["rejected"].mean() <= 0.01
 
 
-@pytest.mark.parametrize("job", [jobs.quality_scores, jobs.toxicity_scores, jobs.document_languages])
+@pytest.mark.parametrize(
+    "job", [jobs.quality_scores, jobs.toxicity_scores, jobs.document_languages]
+)
 def test_held_out_labels_have_no_influence(spark, small_dir, tmp_path, job):
     before = job(spark, small_dir).collect()
     is_held_out = F.col("doc_id").isin([row.doc_id for row in before if row.held_out])
     for table, columns in {"documents": ["lang"], "labels": ["quality", "toxic"]}.items():
-        wrong = {name: F.lit("xx") if name == "lang" else 1 - F.col(name) for name in columns}
-        changes = {name: F.when(is_held_out, wrong[name]).otherwise(F.col(name)) for name in columns}
-        spoilt = jobs.read_table(spark, small_dir, table).withColumns(changes)
+        spoilt = jobs.read_table(spark, small_dir, table)
+        for name in columns:
+            wrong = F.lit("xx") if name == "lang" else 1 - F.col(name)
+            spoilt = spoilt.withColumn(name, F.when(is_held_out, wrong).otherwise(F.col(name)))
         spoilt.repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
     after = by_id(job(spark, str(tmp_path)), "score")
     assert [after[row.doc_id][0] for row in before] == pytest.approx([row.score for row in before])
@@ -76,7 +79,8 @@ def test_held_out_labels_have_no_influence(spark, small_dir, tmp_path, job):
 @pytest.mark.parametrize("train", [train_quality, train_toxicity])
 def test_every_odd_row_gets_a_score(spark, train):
     source = random.Random(0)
-    model = trained(spark, train, [(text_with(source, 30, *["zzz"] * (i % 2)), i % 2) for i in range(60)])
+    examples = [(text_with(source, 30, *["zzz"] * label), label) for label in [0, 1] * 30]
+    model = trained(spark, train, examples)
     rows = with_odd_ids({1: "a", 2: None, 3: "", 4: " \n", 5: "?!", 6: text_with(source, 400_000)})
     scored = documents(spark, rows).select("doc_id", model.score()).collect()
     scores = dict(scored)
@@ -109,7 +113,8 @@ def test_ftrl_keeps_a_weight_at_zero_until_its_gradients_pass_l1():
 
 def test_factors_learn_what_no_additive_weights_can(spark):
     # Made up: each of two words insults one of two groups, and is harmless beside the other.
-    cases = [("grub", "hillfolk", 1), ("newt", "seafolk", 1), ("grub", "seafolk", 0), ("newt", "hillfolk", 0)]
+    cases = [("grub", "hillfolk", 1), ("newt", "seafolk", 1)]
+    cases += [("grub", "seafolk", 0), ("newt", "hillfolk", 0)]
     source = random.Random(0)
     examples = [(text_with(source, 8, word, group), label) for word, group, label in cases * 600]
     unseen, targets = zip(*examples[2000:])
@@ -125,9 +130,11 @@ def test_factors_learn_what_no_additive_weights_can(spark):
 def test_a_long_text_neither_buries_nor_invents_an_insult(spark):
     # "Grub" is a made-up insult.
     source = random.Random(0)
-    examples = [(text_with(source, 80, *["grub"] * (i % 8 == 0)), int(i % 8 == 0)) for i in range(800)]
+    targets = [1, 0, 0, 0, 0, 0, 0, 0] * 100
+    examples = [(text_with(source, 80, *["grub"] * label), label) for label in targets]
     long = text_with(source, 20_000)
-    scores = trained(spark, train_toxicity, examples).probabilities(pa.array([long, long + " Grub!"]))
+    model = trained(spark, train_toxicity, examples)
+    scores = model.probabilities(pa.array([long, long + " Grub!"]))
     assert scores[0] < 0.5 < scores[1]
 
 
@@ -136,7 +143,8 @@ def language_model(spark):
     source = random.Random(0)
     rows = [(" ".join(prose(source, 60, ALPHABETS[name])), name) for name in [*ALPHABETS] * 300]
     rows += [(None, "aa"), ("123", "digits"), ("abc", None)]
-    return train_language_id(documents(spark, ((i, *row) for i, row in enumerate(rows)), "text", "lang"))
+    numbered = ((doc_id, *row) for doc_id, row in enumerate(rows))
+    return train_language_id(documents(spark, numbered, "text", "lang"))
 
 
 def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, language_model):

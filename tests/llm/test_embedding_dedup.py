@@ -47,8 +47,8 @@ def test_leaves_are_small_and_overlap(spark):
     vectors = np.random.default_rng(1).normal(size=(3000, 16))
     rows = embeddings(spark, [(i, vector, 0) for i, vector in enumerate(vectors.tolist())])
     settings = ForestSettings(trees=1, leaf_size=100)
-    leaves = embedding_dedup._grow_forest(rows.selectExpr("vec_id AS id", "label", "embedding"), settings)
-    members = leaves.toPandas()
+    distinct = rows.selectExpr("vec_id AS id", "label", "embedding")
+    members = embedding_dedup._grow_forest(distinct, settings).toPandas()
     assert members["bucket"].value_counts().max() <= 100
     assert members["id"].nunique() == 3000 < len(members) < 6000
 
@@ -59,7 +59,8 @@ def test_unusable_vectors_link_with_nothing(spark):
         *((10 + number, vector, 0) for number, vector in enumerate(unusable * 2)),
         *((1, [1.0, 1.0], 0), (1, [1.0, 1.0], 0), (1, [9.0, -1.0], 0), (None, [1.0, 1.0], 0)),
         *((2, [1e200, 1e200], 0), (3, [1e-200, 1.1e-200], 0), (4, [-1.0, -1.0], 0)),
-        *((5, [1.0, 1.0], None), (6, [1.0, 1.0], None), (7, [1.0, 1.0], 1), (8, [1.0, 1.0, 0.0], 0)),
+        *((5, [1.0, 1.0], None), (6, [1.0, 1.0], None)),
+        *((7, [1.0, 1.0], 1), (8, [1.0, 1.0, 0.0], 0)),
     ]
     expected = classes_of({row[0] for row in rows} - {None}, [(1, 2), (1, 3), (2, 3)])
     assert by_id(embedding_classes(embeddings(spark, rows)), *COLUMNS) == expected

@@ -47,14 +47,16 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
     docs = documents(spark, with_odd_ids({5: "a  b", 2: "c", 7: "a b", 8: None, 9: ""}))
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert by_id(kept, "text", "kept") == {5: ("a  b", "extra"), 2: ("c", "extra"), 8: (None, "extra")}
+    expected = {5: ("a  b", "extra"), 2: ("c", "extra"), 8: (None, "extra")}
+    assert by_id(kept, "text", "kept") == expected
 
 
 def test_invalid_utf8_is_replaced(spark):
     # The broken bytes are made up for this test.
     docs = spark.range(2).select(F.col("id").alias("doc_id"), F.expr("string(X'61FF') AS text"))
     digest = hashlib.sha256("a�".encode()).hexdigest()
-    assert by_id(exact_duplicates(docs), "keep_id", "text_sha256") == {0: (0, digest), 1: (0, digest)}
+    groups = by_id(exact_duplicates(docs), "keep_id", "text_sha256")
+    assert groups == {0: (0, digest), 1: (0, digest)}
 
 
 def test_no_documents_give_no_rows(spark):
@@ -73,4 +75,5 @@ def test_an_insertion_changes_only_the_chunks_around_it():
 
 
 def test_job_matches_its_sql(spark, medium_dir):
-    assert_matches_sql(jobs.exact_copies(spark, medium_dir), medium_dir, exact_dedup.EQUAL_TEXTS_SQL)
+    result = jobs.exact_copies(spark, medium_dir)
+    assert_matches_sql(result, medium_dir, exact_dedup.EQUAL_TEXTS_SQL)

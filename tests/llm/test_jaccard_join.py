@@ -23,7 +23,8 @@ def brute_force(texts):
         return 9 * len(one & other) >= 4 * (len(one) + len(other))
 
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    return classes_of(sets, (pair for pair in combinations(sets, 2) if is_link(*map(sets.get, pair))))
+    links = (pair for pair in combinations(sets, 2) if is_link(*map(sets.get, pair)))
+    return classes_of(sets, links)
 
 
 def edited(source, words, edits):

@@ -57,7 +57,8 @@ def test_null_unlisted_absent_and_weightless_sources(spark):
     weights = {"a": 2, OTHER_SOURCES: 1, "muted": 0, "absent": 7}
     result = by_id(mix_sources(documents(spark, rows, "source"), weights), "source", "selected")
     assert len(result) == 19
-    assert Counter(name for name, chosen in result.values() if chosen) == {"a": 9, None: 3, "unlisted": 1}
+    selected = Counter(name for name, is_selected in result.values() if is_selected)
+    assert selected == {"a": 9, None: 3, "unlisted": 1}
 
 
 def test_documents_come_whole_and_in_the_order_of_the_mix(spark):

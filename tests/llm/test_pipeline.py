@@ -33,7 +33,8 @@ def test_each_stage_takes_out_its_own_cases(spark):
     near_copy = (500, clean[1][1] + " zug", "bb", "small")
     rows = [*clean, *unreadable, copy, near_copy, clean[2], (None, *clean[3][1:])]
 
-    known, distinct, unlike, mixed, packed = ids_after_each_stage(spark, documents(spark, rows, *COLUMNS))
+    docs = documents(spark, rows, *COLUMNS)
+    known, distinct, unlike, mixed, packed = ids_after_each_stage(spark, docs)
     assert known == {*range(202), 400, 500, None}
     assert distinct == {*range(202), 500}
     assert unlike == set(range(202))

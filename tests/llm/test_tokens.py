@@ -73,7 +73,8 @@ def test_token_files_round_trip(spark, tmp_path, end_id, id_type):
     expected = {doc_id: ids_of(texts[doc_id], end_id) for doc_id in sorted(texts)}
     starts = accumulate(map(len, expected.values()), initial=0)
     assert by_id(read_token_files(spark, folder), "start", "n_tokens", "ids") == {
-        doc_id: (start, len(ids), as_bytes(ids)) for (doc_id, ids), start in zip(expected.items(), starts)
+        doc_id: (start, len(ids), as_bytes(ids))
+        for (doc_id, ids), start in zip(expected.items(), starts)
     }
 
     flat = [np.memmap(f"{folder}/shard-{row.shard:06d}.tokens", id_type, "r") for row in manifest]
@@ -87,7 +88,8 @@ def test_token_files_round_trip(spark, tmp_path, end_id, id_type):
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), VOCABULARY, 2).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
-    assert assemble_sequences(pack_documents(documents(spark, []), VOCABULARY, 1), 0).collect() == []
+    pieces = pack_documents(documents(spark, []), VOCABULARY, 1)
+    assert assemble_sequences(pieces, 0).collect() == []
 
 
 def test_token_job_reports_checksums_from_the_files(spark, small_dir):

@@ -98,5 +98,6 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         )
         if not (count := unsettled.count()):
             break
-        edges = store(edges.join(broadcast_if_few(unsettled, count), end, "left").selectExpr(*moved))
+        with_lowest = edges.join(broadcast_if_few(unsettled, count), end, "left")
+        edges = store(with_lowest.selectExpr(*moved))
     return edges.distinct().toDF("node", "component")

@@ -21,7 +21,7 @@ class Ftrl:
         stiffness = (self._smoothing + self._gradient_norm[columns]) / self._rate + self._l2
         return (np.clip(pull, -self._l1, self._l1) - pull) / stiffness
 
-    def update(self, columns: np.ndarray, weights: np.ndarray, gradients: np.ndarray | float) -> None:
+    def update(self, columns: np.ndarray, weights: np.ndarray, gradients: np.ndarray) -> None:
         """Take in the gradients that distinct ``columns`` had at their current ``weights``."""
         before = self._gradient_norm[columns]
         after = np.sqrt(before * before + gradients * gradients)

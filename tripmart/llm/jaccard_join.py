@@ -58,7 +58,7 @@ class JaccardSettings:
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 <= self.tolerance < 1 and self.shingle_words >= 1):
-            raise ValueError("Threshold and tolerance are shares, and a shingle has a word or more.")
+            raise ValueError("Threshold and tolerance are shares, and a shingle needs a word.")
         if not (1 <= self.bands <= 127 and 1 <= self.band_size <= 7):
             raise ValueError("A signature has 1 to 127 bands of 1 to 7 values.")
 
@@ -126,7 +126,9 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
     return classify(signed, distinct, findings).withColumnRenamed("id", "doc_id")
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """``docs`` with all its columns, but only the first of each of the :func:`jaccard_classes`."""
     docs = one_row_per_id(docs)
     return keep_marked(docs, jaccard_classes(docs, settings))
@@ -137,7 +139,8 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = split_words(texts)
     lengths = np.diff(words.offsets)
     counts = np.maximum(lengths - width + 1, 1)
-    starts, widths = ranges(words.offsets[:-1], counts), np.repeat(np.minimum(lengths, width), counts)
+    starts = ranges(words.offsets[:-1], counts)
+    widths = np.repeat(np.minimum(lengths, width), counts)
     hashes = scramble(RollingHash(words.hashes()).of(starts, widths))
     ordered = map(np.sort, np.split(hashes, offsets_of(counts)[1:-1]))
     return [row[np.append(True, row[1:] != row[:-1])] for row in ordered]

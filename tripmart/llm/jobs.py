@@ -81,8 +81,9 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and report where each piece lies."""
     pieces = pack_documents(read_table(spark, data_dir), Vocabulary.load(tokenizer), end_id)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def token_corpus(

@@ -159,7 +159,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def _calibrated(logits: np.ndarray, sizes: np.ndarray, sharpness: float, doubt: float) -> np.ndarray:
+def _calibrated(
+    logits: np.ndarray, sizes: np.ndarray, sharpness: float, doubt: float
+) -> np.ndarray:
     return _softmax(logits * sharpness * sizes / (sizes + doubt))
 
 
@@ -168,7 +170,8 @@ def _subword_shares(texts: pa.Array, settings: LanguageSettings) -> Features:
     columns, offsets = _subwords(words.vocabulary, settings)
     lengths = np.diff(offsets)[words.codes]
     rows = np.tile(np.repeat(row_numbers(words.offsets), lengths), len(columns))
-    counts = Features.count(rows, columns[:, ranges(offsets[words.codes], lengths)].ravel(), len(texts))
+    characters = ranges(offsets[words.codes], lengths)
+    counts = Features.count(rows, columns[:, characters].ravel(), len(texts))
     totals = np.repeat(row_sums(counts.values, counts.offsets), np.diff(counts.offsets))
     return counts._replace(values=counts.values / totals)
 
@@ -178,8 +181,8 @@ def _excerpts(texts: pa.Array, length: int) -> pa.Array:
     words = split_words(texts)
     counts = np.minimum(np.diff(words.offsets), length)
     starts = (words.offsets[:-1] + words.offsets[1:] - counts) // 2
-    chosen = to_lists(words.vocabulary.take(words.codes[ranges(starts, counts)]), offsets_of(counts))
-    return pc.binary_join(chosen, pa.scalar(" ", texts.type))
+    chosen = words.vocabulary.take(words.codes[ranges(starts, counts)])
+    return pc.binary_join(to_lists(chosen, offsets_of(counts)), pa.scalar(" ", texts.type))
 
 
 def _fit(texts: pa.Array, names: np.ndarray, settings: LanguageSettings) -> dict:

@@ -56,7 +56,8 @@ def pack_documents(
         encoder = None
         for rows in text_slices(batches, ENCODER_SLICE_BYTES):
             encoder = encoder or Encoder(vocabulary, end_id)
-            yield _cut_to_capacity(rows["doc_id"].to_numpy(), *encoder.encode(rows["text"]), capacity)
+            ids, offsets = encoder.encode(rows["text"])
+            yield _cut_to_capacity(rows["doc_id"].to_numpy(), ids, offsets, capacity)
 
     def pack(pool: pa.Table) -> pa.Table:
         placed = _pack_pool(pool, narrow_type, capacity, max_padding)

@@ -108,8 +108,8 @@ def _find_spans(texts: DataFrame, width: int) -> DataFrame:
     )
     starts = F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")
     # Windows that overlap or touch belong to one span.
-    opens = F.expr(f"filter(starts, (start, i) -> i = 0 OR start > get(starts, i - 1) + {width})")
-    closes = F.expr(f"filter(starts, (start, i) -> nvl(get(starts, i + 1) > start + {width}, true))")
+    opens = F.expr(f"filter(starts, (at, i) -> i = 0 OR at > get(starts, i - 1) + {width})")
+    closes = F.expr(f"filter(starts, (at, i) -> nvl(get(starts, i + 1) > at + {width}, true))")
     spans = F.zip_with(
         opens,
         closes,

@@ -100,7 +100,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, its ``start`` among all ids, ``n_tokens`` and the 32-bit ``ids``."""
+    """Per document: ``doc_id``, its ``start`` among all ids, ``n_tokens`` and 32-bit ``ids``."""
     folder = files.qualified(spark, folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -118,11 +118,12 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        parts = self._encode_plain(words.filter(is_plain)) + self._encode_any(words.filter(~is_plain))
+        parts = [self._encode_plain(words.filter(is_plain))]
+        parts += self._encode_any(words.filter(~is_plain))
         places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
         return pa.chunked_array(parts, pa.binary()).combine_chunks().take(places)
 
-    def _encode_plain(self, words: pa.Array) -> list[pa.Array]:
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
         """Hand words that need no splitting straight to the tokenizer's model."""
         content, offsets = from_binary(words)
         shown, bounds = content.tobytes().decode("latin-1").translate(_STAND_INS), offsets.tolist()
@@ -131,7 +132,7 @@ class Encoder:
             for token in tokenize(shown[start:stop]):
                 ids.append(token.id)
             ends.append(len(ids))
-        return [to_binary(np.array(ids, self._type), np.array(ends))]
+        return to_binary(np.array(ids, self._type), np.array(ends))
 
     def _encode_any(self, texts: pa.Array) -> list[pa.Array]:
         parts = []

@@ -163,7 +163,8 @@ def _fit(texts: pa.Array, targets: np.ndarray, settings: ToxicitySettings) -> di
         np.add.at(present, (targets[first + row_numbers(part.offsets)], part.columns), np.int32(1))
         first += len(part.offsets) - 1
     columns = np.flatnonzero(present[0] + present[1] >= settings.min_documents)
-    salience = _salience(present[:, columns], np.bincount(targets, minlength=2), settings.min_evidence)
+    totals = np.bincount(targets, minlength=2)
+    salience = _salience(present[:, columns], totals, settings.min_evidence)
     places = _places(columns, settings.hash_bits)
     examples = Features.stack([_inputs(parts.pop(0), places, salience) for _ in range(len(parts))])
     return {"columns": columns, "salience": salience} | _descend(
@@ -171,7 +172,9 @@ def _fit(texts: pa.Array, targets: np.ndarray, settings: ToxicitySettings) -> di
     )
 
 
-def _descend(examples: Features, targets: np.ndarray, size: int, settings: ToxicitySettings) -> dict:
+def _descend(
+    examples: Features, targets: np.ndarray, size: int, settings: ToxicitySettings
+) -> dict:
     """Minimise the log loss one example at a time: weights by FTRL, factors by AdaGrad.
 
     Each visit hides a random part of the terms, so that none learns to rely on its usual company.
