@@ -37,14 +37,14 @@ class ToxicitySettings:
     """
 
     hash_bits: int = 22
-    stem_lengths: tuple[int, ...] = (4, 6)
+    stem_lengths: tuple[int, ...] = (4,)
     rank: int = 8
     min_documents: int = 2
-    min_evidence: float = 6.0
+    min_evidence: float = 9.0
     epochs: int = 4
     dropout: float = 0.1
-    rate: float = 1.5
-    l1: float = 1.0
+    rate: float = 0.5
+    l1: float = 0.3
     factor_rate: float = 0.1
     factor_l2: float = 1e-3
     sample: SampleBound = SampleBound(text_bytes=2**26)
