@@ -1,16 +1,20 @@
 """The streams give the batch results, however files arrive and wherever they are stopped."""
 
+import os
 import random
+import time
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import column, trips
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, physical_plan
 from tripmart.job_index import JOBS
 from tripmart.plans.datasets import FHVHV, GREEN
 from tripmart.sql_files import load_sql
+from tripmart.streaming.appends import DistinctTrips
 from tripmart.streaming.arrivals import stream_trips
 from tripmart.streaming.totals import HourlyDemand
 
@@ -48,6 +52,9 @@ def test_arrival_order_batches_and_restarts_do_not_matter(spark, awkward_dir, tm
     size = len(rows) // 3 + 1
     for number in range(3):
         pq.write_table(rows.slice(number * size, size), arrivals / f"{number}.parquet")
+        # As in a backfill, each file is dated a year before the one that came ahead of it.
+        dated = time.time() - number * 365 * 86_400
+        os.utime(arrivals / f"{number}.parquet", (dated, dated))
         result = JOBS[name](spark, str(data_dir), str(out_dir))
         if number == 1:
             forget_last_commit(out_dir)
@@ -55,6 +62,24 @@ def test_arrival_order_batches_and_restarts_do_not_matter(spark, awkward_dir, tm
     assert_matches_sql(result, awkward_dir, load_sql(statement))
 
 
+def test_a_late_trip_is_compared_only_with_its_like_of_its_own_day(spark, tmp_path):
+    month = [
+        {GREEN.pickup_time: datetime(2023, 3, day), "extra": extra}
+        for day in (1, 2, 3)
+        for extra in (0.0, 1.0, float("nan"))
+    ]
+    distinct = DistinctTrips(spark, GREEN, str(tmp_path))
+    distinct.add_batch(trips(spark, GREEN, *month), 0)
+    compared = distinct.lookalikes(trips(spark, GREEN, month[4]), 1)
+    assert compared.count() == 1
+    assert all("2023-03-02" in path for path in compared.inputFiles())
+    assert "hashpartitioning" not in physical_plan(compared)
+
+    distinct.add_batch(trips(spark, GREEN, {**month[0], "extra": -0.0}, month[2], {}), 1)
+    distinct.add_batch(trips(spark, GREEN, {GREEN.pickup_time: None}), 2)
+    assert distinct.read().count() == len(month) + 2
+
+
 def test_a_running_stream_updates_its_table_after_each_file(spark, tmp_path):
     arrivals = tmp_path / "arrivals"
     arrivals.mkdir()

@@ -1,15 +1,16 @@
 """Streams that append trips to a Parquet folder, each exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import files
-from tripmart.functions.times import month_of
+from tripmart.functions.times import day_of
+from tripmart.operators.broadcast import broadcast_if_few
 from tripmart.plans.datasets import GREEN, Dataset
 from tripmart.plans.facts import build_fact
 from tripmart.schemas import ddl
-from tripmart.scratch import scratch_folder
+from tripmart.scratch import materialize, scratch_folder
 from tripmart.sinks.folders import replace_partitions
 from tripmart.sources.dimensions import Dimensions
 from tripmart.sources.inputs import Inputs
@@ -34,7 +35,8 @@ class DistinctTrips:
 
     The folder itself is the memory. Spark's stateful deduplication would hold a second copy of all
     trips for ever, and send every copy of a trip to one task. Here a batch first drops its own
-    repeats, and is then compared with the stored trips of only the pickup months it touches.
+    repeats. Only the pickup days that it touches are read, and of those only the trips that share
+    a digest with one in the batch go on to be compared in full.
     """
 
     def __init__(self, spark: SparkSession, dataset: Dataset, folder: str) -> None:
@@ -45,27 +47,37 @@ class DistinctTrips:
 
     def _scan(self, *folders: str) -> DataFrame:
         trip = {name: self.dataset.raw_columns[name] for name in self.dataset.trip_columns}
-        reader = self.spark.read.schema(ddl({**trip, "pickup_month": "string", "batch": "bigint"}))
+        reader = self.spark.read.schema(ddl({**trip, "pickup_day": "string", "batch": "bigint"}))
         return reader.option("basePath", self.folder).parquet(*folders)
 
     def read(self) -> DataFrame:
         """All trips seen so far."""
         return self._scan(self.folder).select(*self.dataset.trip_columns)
 
+    def _day(self) -> Column:
+        return F.coalesce(day_of(self.dataset.pickup_time).cast("string"), F.lit("unknown"))
+
+    def lookalikes(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The trips of earlier batches that have the pickup day and digest of an arrived one."""
+        stored = files.partition_folders(self.spark, self.folder, "pickup_day")
+        per_day = dict(arrived.groupBy(self._day()).count().collect())
+        earlier = self._scan(*(stored[day] for day in per_day if day in stored))
+        digest = F.xxhash64(*self.dataset.trip_columns)
+        wanted = broadcast_if_few(arrived.select(digest.alias("wanted")), sum(per_day.values()))
+        alike = earlier.join(wanted, digest == F.col("wanted"), "left_semi")
+        return alike.where(F.col("batch") < batch_id)
+
     def add_batch(self, trips: DataFrame, batch_id: int) -> None:
         """Append the trips not seen before. Repeating a batch rewrites its own subfolders."""
-        month = F.coalesce(month_of(self.dataset.pickup_time).cast("string"), F.lit("unknown"))
         unseen = trips.select(*self.dataset.trip_columns).distinct()
-
-        stored = files.partition_folders(self.spark, self.folder, "pickup_month")
-        months = trips.select(month).distinct().collect() if stored else []
-        if candidates := [stored[value] for (value,) in months if value in stored]:
-            seen = self._scan(*candidates).where(F.col("batch") < batch_id)
+        if batch_id:
+            unseen = materialize(unseen)
+            seen = self.lookalikes(unseen, batch_id)
             is_copy = [unseen[name].eqNullSafe(seen[name]) for name in unseen.columns]
             unseen = unseen.join(seen, is_copy, "left_anti")
-
-        placed = unseen.withColumns({"pickup_month": month, "batch": F.lit(batch_id)})
-        replace_partitions(placed, self.folder, "pickup_month", "batch")
+        placed = unseen.withColumns({"pickup_day": self._day(), "batch": F.lit(batch_id)})
+        by_day = placed.hint("rebalance", "pickup_day")
+        replace_partitions(by_day, self.folder, "pickup_day", "batch")
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Feed the folder from streamed trips."""

@@ -12,6 +12,9 @@ from tripmart.plans.datasets import Dataset
 from tripmart.schemas import ddl
 
 MAX_FILES_PER_BATCH = 1000
+# By default Spark silently skips a file that is dated a week before the newest it has seen. A
+# backfill that keeps modification times produces just such files, so no age is too great here.
+_MAX_FILE_AGE = "36500d"
 
 
 def stream_trips(
@@ -22,7 +25,7 @@ def stream_trips(
         # Spark streams only folders and patterns, so a file is named by a pattern that fits it.
         path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(ddl(dataset.raw_columns))
-    return reader.option("maxFilesPerTrigger", max_files).parquet(path)
+    return reader.options(maxFilesPerTrigger=max_files, maxFileAge=_MAX_FILE_AGE).parquet(path)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:

@@ -10,7 +10,7 @@ from tripmart.functions.numbers import cents, finite, money_sum
 from tripmart.functions.times import day_of, month_of
 from tripmart.operators.lookups import count_matches, first_failure
 from tripmart.plans.datasets import DELIVERY, FHVHV, GREEN, Dataset
-from tripmart.scratch import scratch_folder
+from tripmart.scratch import materialize, scratch_folder
 from tripmart.sinks.tables import PartitionedTable, VersionedTable
 from tripmart.sources.dimensions import Dimensions
 from tripmart.sources.inputs import Inputs
@@ -115,15 +115,20 @@ class HourlyDemand:
         """Add pickups to their hours, unless this batch has been added before."""
         if batch_id <= self.table.notes.get("batch_id", -1):
             return
-        month = month_of("hour_start")
+        totals = self._totals(pickups)
         if self.table.folders:
-            touched = pickups.select(month.alias("month")).distinct().selectExpr("string(month)")
-            stored = self.table.read(value for (value,) in touched.collect())
-            pickups = pickups.unionByName(stored.drop("pickup_month"))
+            totals = materialize(totals)
+            touched = totals.selectExpr("string(pickup_month)").distinct().collect()
+            stored = self.table.read(month for (month,) in touched)
+            totals = self._totals(totals.unionByName(stored))
+        self.table.replace(totals, batch_id=batch_id)
+
+    @staticmethod
+    def _totals(pickups: DataFrame) -> DataFrame:
         totals = pickups.groupBy("pulocationid", "hour_start").agg(
             F.sum("trips").alias("trips"), F.sum("fare").alias("fare")
         )
-        self.table.replace(totals.withColumn("pickup_month", month), batch_id=batch_id)
+        return totals.withColumn("pickup_month", month_of("hour_start"))
 
     def start(self, trips: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Feed the totals from streamed trips."""
