@@ -13,8 +13,8 @@ from tests.comparing import assert_same_rows, run_sql
 from tripmart.models.anomalies import learn_norms, score_trips, trip_anomaly_scores
 from tripmart.models.fare_rates import fare_rate_fit, fit_fare_rates
 from tripmart.models.features import HOLDOUT_START
-from tripmart.models.tips import tip_model
-from tripmart.models.trip_time import trip_time_model
+from tripmart.models.tips import fit_tipping, predict_tipping, tip_model
+from tripmart.models.trip_time import fit_trip_time, predict_trip_time, trip_time_model
 from tripmart.models.zone_demand import (
     cluster_by_daily_shape,
     forecast_demand,
@@ -106,6 +106,18 @@ class TestTips:
         assert scored.tip_probability.mean() == pytest.approx(scored.tipped.mean(), abs=0.02)
 
 
+@pytest.mark.parametrize(
+    ("fit", "predict"), [(fit_trip_time, predict_trip_time), (fit_tipping, predict_tipping)]
+)
+def test_every_location_has_its_own_effect_and_unseen_ones_none(spark, fit, predict):
+    low = {"pulocationid": 39, "trip_time": 300, "tips": 0.0}
+    high = {"pulocationid": 999, "trip_time": 1200, "tips": 2.0}
+    model = fit(trips(spark, FHVHV, *[low, high] * 50))
+    asked = trips(spark, FHVHV, *({"pulocationid": place} for place in (39, 999, 359, None)))
+    found = {row.pulocationid: row[-1] for row in predict(model, asked).collect()}
+    assert 1.5 * found[39] < found[359] == found[None] < found[999] / 1.5
+
+
 class TestForecast:
     def test_actual_and_naive_counts_come_from_the_latest_deliveries(self, spark, data_dir):
         _, expected = run_sql(
@@ -216,6 +228,23 @@ class TestAnomalies:
         assert flagged_share(later) < 0.02
         assert flagged_share(later.withColumn(name, F.expr(planted))) > 0.9
 
+    def test_an_absurd_trip_without_peers_ranks_among_the_worst(self, spark, medium_dir, tmp_path):
+        start = datetime(2023, 3, 1, 9)
+        times = {"pickup_datetime": start, "dropoff_datetime": start + timedelta(seconds=60)}
+        absurd = {"pulocationid": 777, "trip_miles": 900.0, "trip_time": 60, **times}
+        planted = trips(spark, FHVHV, {**absurd, FHVHV.fare: 90_000.0, "driver_pay": 0.01})
+        raw = Inputs(spark, medium_dir).trips(FHVHV)
+        raw.union(planted).write.parquet(f"{tmp_path}/{FHVHV.raw_table}.parquet")
+
+        scored = trip_anomaly_scores(spark, str(tmp_path)).toPandas()
+        found = scored.query("pulocationid == 777").squeeze()
+        assert found.needs_audit and (scored.anomaly_score > found.anomaly_score).mean() < 0.01
+        on_clock = (scored.dropoff_datetime - scored.pickup_datetime).dt.total_seconds()
+        ordinary = scored[(on_clock - scored.trip_time).abs() <= 60].query(
+            "0.1 < trip_miles < 100 and 1 < base_passenger_fare < 200 and driver_pay > 1"
+        )
+        assert len(ordinary) > 0.9 * len(scored) and ordinary.needs_audit.mean() < 0.02
+
     def test_a_detour_stands_out_on_its_route(self, spark):
         def trip(miles):
             start = datetime(2023, 3, 1, 9)

@@ -3,6 +3,9 @@
 Each aspect of a trip is compared with its peers: the distance with the same route, the duration
 with the same distance and hour, fare and pay with the same operator, distance and duration. Norms
 are medians and quartiles on a logarithmic scale, so the anomalies themselves do not bend them.
+
+An absurd trip may have no peer but itself. So the norm of a small group is pulled towards that of
+all trips, and speed and fare per mile are judged in groups that a trip's own values do not choose.
 """
 
 from dataclasses import dataclass
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.barriers import computed_here
 from tripmart.functions.times import hour_of, seconds_between
-from tripmart.operators.broadcast import broadcast_if_small
+from tripmart.operators.broadcast import broadcast_if_few, broadcast_if_small
 from tripmart.plans.datasets import FHVHV, ROUTE
 from tripmart.scratch import materialize
 from tripmart.sources.inputs import Inputs
@@ -36,11 +39,15 @@ def _log(value: str) -> str:
 
 @dataclass(frozen=True)
 class _Aspect:
-    """A logarithmic ``measure`` of a trip, and what makes other trips its ``peers``."""
+    """A logarithmic ``measure`` of a trip, and what makes other trips its ``peers``.
+
+    An aspect that is a second view of another one ``blames`` that one for its deviation.
+    """
 
     name: str
     measure: str
     peers: tuple[str, ...]
+    blames: str | None = None
 
     @property
     def peer_group(self) -> str:
@@ -56,6 +63,9 @@ _ASPECTS = (
     _Aspect("clock", "log_clock - coalesce(log_seconds, log_clock)", ("hvfhs_license_num",)),
     _Aspect("fare", "log_fare", (*_LIKE_PRICED, "(upper(shared_request_flag) <=> 'Y')")),
     _Aspect("pay", "log_pay", _LIKE_PRICED),
+    _Aspect("speed", "log_miles - log_seconds", ("hour",)),
+    # The extra mile stands for the base charge, which would make every short trip look dear.
+    _Aspect("fare_per_mile", "log_fare - log1p(exp(log_miles))", ("hvfhs_license_num",), "fare"),
 )
 
 
@@ -76,22 +86,38 @@ def learn_norms(trips: DataFrame) -> DataFrame:
 
     Values are counted in narrow bins first, so a group is bounded however many trips it has.
     """
-    measures = ", ".join(f"{aspect.peer_group}, {aspect.measure}" for aspect in _ASPECTS)
-    bins = (
+    measures = ", ".join(f"{n}, {a.peer_group}, {a.measure}" for n, a in enumerate(_ASPECTS))
+    bins = materialize(
         _with_logs(trips)
-        .selectExpr(f"stack({len(_ASPECTS)}, {measures}) AS (peer_group, value)")
+        .selectExpr(f"stack({len(_ASPECTS)}, {measures}) AS (aspect, peer_group, value)")
         .where("value IS NOT NULL")
-        .groupBy("peer_group", F.expr(f"int(rint(value * {_BINS_PER_LOG_UNIT})) AS bin"))
+        .groupBy("aspect", "peer_group", F.expr(f"int(rint(value * {_BINS_PER_LOG_UNIT})) AS bin"))
         .count()
     )
-    groups = bins.groupBy("peer_group").agg(
+    overall = _summarise(bins, "aspect").selectExpr(
+        "aspect", "typical AS overall_typical", "spread AS overall_spread"
+    )
+    # All trips together weigh as much as one peer, and replace the one that may be the trip itself.
+    return (
+        _summarise(bins, "aspect", "peer_group")
+        .join(broadcast_if_few(overall, len(_ASPECTS)), "aspect")
+        .selectExpr(
+            "peer_group",
+            "(typical * (trips - 1) + overall_typical) / trips AS typical",
+            "sqrt((pow(spread, 2) * (trips - 1) + pow(overall_spread, 2)) / trips) AS spread",
+        )
+    )
+
+
+def _summarise(bins: DataFrame, *keys: str) -> DataFrame:
+    groups = bins.groupBy(*keys).agg(
         F.expr("sum(count) AS trips"),
         F.expr(f"percentile(bin / {_BINS_PER_LOG_UNIT}, array(0.25, 0.5, 0.75), count) AS marks"),
     )
     own = f"pow((marks[2] - marks[0]) / {_QUARTILE_RANGE}D, 2) * trips"
     blended = f"sqrt(({own} + {_PRIOR_SPREAD**2 * _PRIOR_TRIPS}D) / (trips + {_PRIOR_TRIPS}))"
     return groups.selectExpr(
-        "peer_group", "marks[1] AS typical", f"greatest({blended}, {_MIN_SPREAD}D) AS spread"
+        *keys, "trips", "marks[1] AS typical", f"greatest({blended}, {_MIN_SPREAD}D) AS spread"
     )
 
 
@@ -113,8 +139,8 @@ def score_trips(trips: DataFrame, norms: DataFrame) -> DataFrame:
         )
 
     squares = " + ".join(f"{a.name}_deviation * {a.name}_deviation" for a in _ASPECTS)
-    sizes = {aspect.name: f"abs({aspect.name}_deviation)" for aspect in _ASPECTS}
-    reasons = " ".join(f"WHEN {size} THEN '{name}'" for name, size in sizes.items())
+    sizes = {aspect: f"abs({aspect.name}_deviation)" for aspect in _ASPECTS}
+    reasons = " ".join(f"WHEN {size} THEN '{a.blames or a.name}'" for a, size in sizes.items())
     return compared.selectExpr(
         *trips.columns,
         *(f"{aspect.name}_deviation" for aspect in _ASPECTS),

@@ -6,7 +6,7 @@ of cells depends on the features and not on the number of trips.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from itertools import islice
 
@@ -42,19 +42,41 @@ class Category:
     size: int
 
 
-# Locations share slots only beyond this many, and unseen ones have no effect. Null is the last.
-PICKUP_LOCATION = Category("int(coalesce(pmod(pulocationid, 320), 320))", 321)
+@dataclass(frozen=True)
+class Code:
+    """A categorical feature whose whole-number values, such as locations, are found in training.
+
+    Each value gets a slot of its own, and null and unseen values share slot 0. MLlib solves for at
+    most 4,096 coefficients, so beyond ``max_values`` the rarest values count as unseen.
+    """
+
+    sql: str
+    max_values: int = 4000
+
+    def slots(self, cells: DataFrame, column: str) -> tuple[Category, Category]:
+        """The feature as a category of cells, which have it in ``column``, and of raw trips."""
+        weights = cells.dropna(subset=column).groupBy(column).agg(F.sum("weight").alias("weight"))
+        seen = weights.orderBy(F.desc("weight"), column).take(self.max_values)
+        values = ", ".join(f"{value}L" for value, _ in seen)
+        of_cells, of_trips = (
+            Category(f"int(nvl(array_position(array({values}), {sql}), 0))", len(seen) + 1)
+            for sql in (column, self.sql)
+        )
+        return of_cells, of_trips
+
+
+PICKUP_LOCATION = Code("pulocationid")
 
 
 @dataclass(frozen=True)
 class Features:
-    """The inputs of a model, as SQL over raw trip columns that never gives null.
+    """The inputs of a model, as SQL over raw trip columns. Only a code may be null.
 
     A cell holds the trips that agree in all categories and, to ``cell_width``, in all numbers.
     """
 
     numbers: Mapping[str, str]
-    categories: Mapping[str, Category]
+    categories: Mapping[str, Category | Code]
     cell_width: float = 0.5
 
     def cells(self, trips: DataFrame, label: str, prior: float) -> DataFrame:
@@ -78,8 +100,11 @@ class Features:
 
     def fit(self, cells: DataFrame, learner: Estimator) -> "LinearModel":
         """Fit one of MLlib's linear learners to cells."""
-        cells = cut_lineage(cells)
+        cells, of_trips = cut_lineage(cells), dict(self.categories)
         for name, category in self.categories.items():
+            if isinstance(category, Code):
+                category, of_trips[name] = category.slots(cells, name)
+                cells = cells.withColumn(name, F.expr(category.sql))
             # Declared sizes spare the encoder a pass, and admit values that training never saw.
             sized = {"ml_attr": {"type": "nominal", "num_vals": category.size}}
             cells = cells.withMetadata(name, sized)
@@ -90,7 +115,8 @@ class Features:
             learner,
         ]
         fitted = Pipeline(stages=stages).fit(cells).stages[-1]
-        return LinearModel(self, fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+        coefficients = tuple(fitted.coefficients.toArray().tolist())
+        return LinearModel(replace(self, categories=of_trips), fitted.intercept, coefficients)
 
 
 @dataclass(frozen=True)
