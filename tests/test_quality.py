@@ -90,6 +90,17 @@ def test_restatements_cover_only_trips_that_both_deliveries_hold(spark):
     assert_same_rows(changed, [(date(2023, 6, 1), "tips", 2, 1, 2.5)])
 
 
+def test_rows_that_are_only_sent_again_correct_nothing(spark):
+    again = {"ingest_date": date(2023, 6, 1)}
+    first = [{}, {"pulocationid": 2}, {"pulocationid": 2}, {"pulocationid": 3}]
+    amended = [{**again, "pulocationid": 2, "tips": tips} for tips in (1.0, 1.25)]
+    reversed_tolls = [{**again, "pulocationid": 3, "tolls": tolls} for tolls in (1.0, -1.0, -1.0)]
+    raw = trips(spark, FHVHV, *first, again, again, *amended, *reversed_tolls)
+    changed = sum_restatements(raw, FHVHV).where("trips_changed > 0")
+    expected = [("tips", 1, 0.25), ("tolls", 1, -1.0)]
+    assert_same_rows(changed["column_name", "trips_changed", "net_change"], expected)
+
+
 def test_an_outage_is_a_run_of_unusually_bad_days(spark):
     days = [datetime(2023, 3, day) for day in range(1, 11)]
     # The operator never reports an on-scene time, which is no outage.
@@ -100,12 +111,31 @@ def test_an_outage_is_a_run_of_unusually_bad_days(spark):
     known = dimensions(spark, days=[day.date() for day in days])
     outages = find_outages(trips(spark, FHVHV, *changes * 5), FHVHV, known)
     expected = [
-        (2, "dropoff_zone", date(2023, 3, 2), date(2023, 3, 3), 10, 10, 0.3),
-        (2, "dropoff_zone", date(2023, 3, 6), date(2023, 3, 6), 5, 5, 0.3),
+        (2, "dropoff_zone", "pickup", date(2023, 3, 2), date(2023, 3, 3), 10, 10, 0.0),
+        (2, "dropoff_zone", "pickup", date(2023, 3, 6), date(2023, 3, 6), 5, 5, 0.0),
     ]
     assert_same_rows(outages, expected)
 
 
+def test_an_outage_with_most_of_the_trips_does_not_hide_itself(spark):
+    days = [datetime(2023, 3, day) for day in range(1, 21)]
+    broken = [{"pickup_datetime": day, "dolocationid": 9} for day in days[10:]]
+    raw = trips(spark, FHVHV, *({"pickup_datetime": day} for day in days[:10]), *broken * 9)
+    outages = find_outages(raw, FHVHV, dimensions(spark, days=[day.date() for day in days]))
+    assert_same_rows(outages["first_day", "last_day"], [(date(2023, 3, 11), date(2023, 3, 20))])
+
+
+def test_broken_pickup_times_and_providers_show_on_their_landing_day(spark):
+    june, july = ({"ingest_date": date(2023, month, 1)} for month in (6, 7))
+    broken = [{**june, "pickup_datetime": None}] * 6 + [{**july, "hvfhs_license_num": "?"}] * 5
+    raw = trips(spark, FHVHV, *[{}, june, july] * 20, *broken)
+    expected = [
+        (2, "pickup_date", "landing", date(2023, 6, 1), date(2023, 6, 1), 26, 6, 0.0),
+        (None, "license", "landing", date(2023, 7, 1), date(2023, 7, 1), 25, 5, 0.0),
+    ]
+    assert_same_rows(find_outages(raw, FHVHV, dimensions(spark)), expected)
+
+
 def test_a_month_reported_in_kilometres_stands_out(spark, medium_dir):
     factor = F.when(F.col("source_month") == date(2023, 4, 1), 1.609).otherwise(1)
     raw = Inputs(spark, medium_dir).trips(FHVHV)
@@ -115,17 +145,20 @@ def test_a_month_reported_in_kilometres_stands_out(spark, medium_dir):
 
 
 @pytest.mark.parametrize(
-    ("day", "minutes_on_clock", "verdict"),
+    ("pickup", "minutes_on_clock", "verdict"),
     [
-        (date(2023, 3, 12), 11, "agrees"),
-        (date(2023, 3, 12), 70, "clock_change"),
-        (date(2023, 11, 5), -50, "clock_change"),
-        (date(2023, 11, 5), 70, "disagrees"),
-        (date(2023, 3, 13), 70, "disagrees"),
+        (datetime(2023, 3, 12, 1, 55), 11, "agrees"),
+        (datetime(2023, 3, 12, 1, 55), 70, "clock_change"),
+        (datetime(2023, 3, 12, 0, 10), 70, "disagrees"),
+        (datetime(2023, 3, 12, 3, 10), 70, "disagrees"),
+        (datetime(2023, 3, 12, 15), 70, "disagrees"),
+        (datetime(2023, 3, 13, 1, 55), 70, "disagrees"),
+        (datetime(2023, 11, 5, 1, 55), -50, "clock_change"),
+        (datetime(2023, 11, 5, 1, 55), 70, "disagrees"),
+        (datetime(2023, 11, 5, 15), -50, "disagrees"),
     ],
 )
-def test_daylight_saving_explains_only_its_own_hour(spark, day, minutes_on_clock, verdict):
-    pickup = datetime(day.year, day.month, day.day, 1, 55)
+def test_daylight_saving_explains_only_its_own_hour(spark, pickup, minutes_on_clock, verdict):
     dropoff = pickup + timedelta(minutes=minutes_on_clock)
     trip = {"pickup_datetime": pickup, "dropoff_datetime": dropoff, "trip_time": 600}
     assert column(compare_durations(trips(spark, FHVHV, trip)), "verdict") == [verdict]

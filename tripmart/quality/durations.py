@@ -12,20 +12,27 @@ CITY_TIME_ZONE = "America/New_York"
 TOLERANCE_SECONDS = 60
 
 
-def _clock_jump(time_zone: str) -> Column:
-    """Seconds by which the city's clocks were put forward on the days that a trip touches."""
-    midnights = [
-        "CAST(to_date(pickup_datetime) AS timestamp_ntz)",
-        "CAST(to_date(dropoff_datetime) + 1 AS timestamp_ntz)",
-    ]
-    in_utc = (f"convert_timezone('{time_zone}', 'UTC', {midnight})" for midnight in midnights)
-    return seconds_between(*midnights) - seconds_between(*in_utc)
+def _utc_offset(time: str, time_zone: str) -> Column:
+    """Seconds by which the city's clocks were ahead of UTC when they first showed ``time``."""
+    return seconds_between(f"convert_timezone('{time_zone}', 'UTC', {time})", time)
+
+
+def _is_clock_jump(difference: Column, time_zone: str) -> Column:
+    """Whether the clocks were put forward by ``difference`` between pickup and drop-off.
+
+    A drop-off in the hour that comes twice in autumn may lie before or after the change.
+    """
+    at_pickup = _utc_offset("pickup_datetime", time_zone)
+    first = _utc_offset("dropoff_datetime", time_zone)
+    second = F.least(first, _utc_offset("dropoff_datetime + INTERVAL 1 HOUR", time_zone))
+    misses = (F.abs(difference - (at_dropoff - at_pickup)) for at_dropoff in (first, second))
+    return F.least(*misses) <= TOLERANCE_SECONDS
 
 
 def compare_durations(trips: DataFrame, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
     """Count each known operator's monthly trips by how ``trip_time`` relates to the clock.
 
-    The verdict is ``agrees``, ``clock_change`` if daylight saving explains the difference,
+    The verdict is ``agrees``, ``clock_change`` if one during the trip explains the difference,
     ``disagrees``, or ``unknown`` if a value is missing. ``mean_difference`` is in seconds, and
     positive where the clock shows more than was reported.
     """
@@ -34,7 +41,7 @@ def compare_durations(trips: DataFrame, time_zone: str = CITY_TIME_ZONE) -> Data
     verdict = (
         F.when(difference.isNull(), "unknown")
         .when(F.abs(difference) <= TOLERANCE_SECONDS, "agrees")
-        .when(F.abs(difference - _clock_jump(time_zone)) <= TOLERANCE_SECONDS, "clock_change")
+        .when(_is_clock_jump(difference, time_zone), "clock_change")
         .otherwise("disagrees")
     )
     return (

@@ -8,14 +8,14 @@ WITH green AS (
 ),
 green_codes AS (
     SELECT
-        source_month, provider_key, pickup_date,
+        source_month, ingest_date, provider_key, pickup_date,
         unnest(['trip_type', 'rate_code', 'payment_type']) AS lookup_name,
         unnest([trip_type, ratecodeid, payment_type]) AS code
     FROM green
 ),
 presented AS (
     SELECT
-        'green' AS dataset, source_month, provider_key, pickup_date, lookup_name,
+        'green' AS dataset, source_month, ingest_date, provider_key, pickup_date, lookup_name,
         CASE
             WHEN code = TRY_CAST(code AS BIGINT) THEN TRY_CAST(code AS BIGINT)::VARCHAR
             WHEN code IS NOT NULL THEN 'invalid'
@@ -23,7 +23,7 @@ presented AS (
     FROM green_codes
     UNION ALL
     SELECT
-        'green', source_month, provider_key, pickup_date,
+        'green', source_month, ingest_date, provider_key, pickup_date,
         unnest(['vendor', 'pickup_zone', 'dropoff_zone', 'pickup_date', 'dropoff_date']),
         unnest([
             vendorid::VARCHAR, pulocationid::VARCHAR, dolocationid::VARCHAR,
@@ -32,7 +32,7 @@ presented AS (
     FROM green
     UNION ALL
     SELECT
-        'fhvhv', source_month,
+        'fhvhv', source_month, ingest_date,
         list_position(['HV0002', 'HV0003', 'HV0004', 'HV0005'], hvfhs_license_num),
         pickup_datetime::DATE,
         unnest([

@@ -12,9 +12,9 @@ from tripmart.sources.dimensions import Dimensions
 from tripmart.sources.inputs import Inputs
 
 # A day belongs to an outage if at least this many trips fail, and their share is this much above
-# what is usual for the provider.
+# what is usual for the provider. A landing day brings a month of trips, so less stands out there.
 MIN_OUTAGE_TRIPS = 5
-MIN_EXCESS_SHARE = 0.3
+MIN_EXCESS_SHARE = {"pickup": 0.3, "landing": 0.03}
 
 
 def _tally_lookups(counted: DataFrame, dataset: Dataset, *groups: Column | str) -> DataFrame:
@@ -41,28 +41,47 @@ def monthly_match_rates(trips: DataFrame, dataset: Dataset, dimensions: Dimensio
 
 
 def find_outages(trips: DataFrame, dataset: Dataset, dimensions: Dimensions) -> DataFrame:
-    """Runs of pickup days on which far more of a known provider's trips fail a lookup than usual.
+    """Runs of days on which far more of a provider's trips fail a lookup than on its median day.
 
-    A provider that always leaves a field out has no outage, and days that the calendar lacks are
-    not held against anyone. The windows see one row per calendar day, not the trips.
+    Days are ``dated_by`` the ``pickup``. A trip whose pickup day or provider is itself unknown has
+    no place among those, so these two lookups are judged by the day of ``landing`` instead; that
+    of the provider over all trips, under a null ``provider_key``.
+
+    A provider that always leaves a field out has no outage. The windows see days, not trips.
     """
-    provider = dataset.provider
+    provider, pickup = dataset.provider, dataset.lookup("pickup_date")
     provider_key = F.expr(CODE_LISTS[provider.dimension].key_of(provider.column))
-    groups = (provider_key.alias("provider_key"), day_of(dataset.pickup_time).alias("day"))
-    counted = count_matches(trips, dataset.lookups, dimensions)
-    known = counted.where(f"{provider.matches} > 0 AND {dataset.lookup('pickup_date').matches} > 0")
-    days = _tally_lookups(known, dataset, *groups)
+    pickup_day = F.when(F.col(pickup.matches) > 0, day_of(dataset.pickup_time))
+    groups = provider_key.alias("provider_key"), pickup_day.alias("day"), "ingest_date"
+    tallies = _tally_lookups(count_matches(trips, dataset.lookups, dimensions), dataset, *groups)
+
+    of_provider = F.col("lookup_name") == provider.name
+    by_landing = F.col("lookup_name").isin(provider.name, pickup.name)
+    days = (
+        tallies.where(of_provider | F.col("provider_key").isNotNull())
+        .groupBy(
+            F.when(~of_provider, F.col("provider_key")).alias("provider_key"),
+            "lookup_name",
+            F.when(by_landing, F.col("ingest_date")).otherwise(F.col("day")).alias("day"),
+        )
+        .agg(F.sum("trips").alias("trips"), F.sum("unmatched").alias("unmatched"))
+        .where("day IS NOT NULL")
+        .withColumn("dated_by", F.when(by_landing, "landing").otherwise("pickup"))
+    )
 
     feed = Window.partitionBy("provider_key", "lookup_name")
-    usual_share = F.sum("unmatched").over(feed) / F.sum("trips").over(feed)
-    bad_days = days.withColumn("usual_share", usual_share).where(
-        f"unmatched >= {MIN_OUTAGE_TRIPS} AND unmatched / trips - usual_share >= {MIN_EXCESS_SHARE}"
+    usual_share = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unmatched / trips)")
+    excess = F.when(by_landing, MIN_EXCESS_SHARE["landing"]).otherwise(MIN_EXCESS_SHARE["pickup"])
+    bad_days = (
+        days.withColumn("usual_share", usual_share.over(feed))
+        .where(F.col("unmatched") >= MIN_OUTAGE_TRIPS)
+        .where(F.expr("unmatched / trips - usual_share") >= excess)
     )
     # Consecutive days are equally far ahead of their place among the bad days.
     run = F.unix_date("day") - F.row_number().over(feed.orderBy("day"))
     return (
         bad_days.withColumn("run", run)
-        .groupBy("provider_key", "lookup_name", "run")
+        .groupBy("provider_key", "lookup_name", "dated_by", "run")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),

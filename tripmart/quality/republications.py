@@ -1,6 +1,6 @@
 """What changed when a month was published again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import finite
@@ -59,16 +59,22 @@ def sum_restatements(trips: DataFrame, dataset: Dataset) -> DataFrame:
     """Per republication and amount column: the trips whose amount changed, and the net change.
 
     Only trips with a full identity that both deliveries contain are compared. A trip's amount is
-    the sum over its rows, reversals and repeats included, in whole cents; unusable values are zero.
+    its highest charge less its highest reversal, in whole cents, so a row that is only sent again
+    corrects nothing. Unusable values are zero.
     """
     paired = pair_republished(trips, previous_deliveries(count_deliveries(trips)))
-    sign = F.when(F.col("is_newer"), 1).otherwise(-1)
+    is_newer = F.col("is_newer")
+
+    def amount(name: str, in_delivery: Column) -> Column:
+        cents = F.when(in_delivery, F.rint(finite(name) * 100.0))
+        return F.greatest(F.max(cents), F.lit(0)) + F.least(F.min(cents), F.lit(0))
+
     changes = (
         paired.dropna(subset=list(dataset.identity))
         .groupBy("source_month", F.col("compared_on").alias("ingest_date"), *dataset.identity)
         .agg(
             F.expr("bool_or(is_newer) AND bool_or(NOT is_newer) AS in_both"),
-            *(F.sum(sign * F.rint(finite(name) * 100.0)).alias(name) for name in dataset.amounts),
+            *((amount(x, is_newer) - amount(x, ~is_newer)).alias(x) for x in dataset.amounts),
         )
     )
     return (

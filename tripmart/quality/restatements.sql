@@ -26,8 +26,8 @@ deliveries AS (
     FROM (SELECT DISTINCT dataset, source_month, ingest_date FROM amounts)
 ),
 trips AS (
-    SELECT * EXCLUDE (amount), sum(IF(isfinite(amount), round_even(amount * 100, 0), 0)) AS cents
-    FROM amounts
+    SELECT * EXCLUDE (amount, cents), greatest(max(cents), 0) + least(min(cents), 0) AS cents
+    FROM (SELECT *, IF(isfinite(amount), round_even(amount * 100, 0), 0) AS cents FROM amounts)
     JOIN deliveries USING (dataset, source_month, ingest_date)
     GROUP BY ALL
 )
