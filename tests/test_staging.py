@@ -76,6 +76,11 @@ CONVERSIONS = {
         "null": None,
         "true": "true",
         "1.0": "1.0",
+        "-1.50": "-1.50",
+        "1234567890123456789012.5": "1234567890123456789012.5",
+        "1e400": "1e400",
+        '"Infinity 1.50"': "Infinity 1.50",
+        r'[1E-2, "2.50 \" 3\\", {"4": 1e400}]': r'[1E-2,"2.50 \" 3\\",{"4":1e400}]',
         '{"b": [1, null], "a": "x"}': '{"b":[1,null],"a":"x"}',
     },
 }
@@ -103,11 +108,19 @@ def test_values_convert_exactly_or_are_faults(spark, set_conf, name, ansi):
 def test_only_a_single_json_object_is_a_record(spark):
     payloads = [None, "", "null", "7", "[]", "[{}]", "{", "{}}", "{} x", "{},{}", "{}{}", "{},null"]
     payloads += ["{'EXTRA': 1}", '{"EXTRA": NaN}', '{"EXTRA": 01}', '{"x": [1,]}', '{"x": "\\q"}']
+    payloads += ['{"EXTRA":1},null]} junk', '{"EXTRA":1},null],"x":[1', '{},{}],"items":[{}']
+    assert count_fields(records(spark, payloads), GREEN).isEmpty()
     rows = converted(spark, payloads)
     faults = [[fault.column_name for fault in row.faults or []] for row in rows]
     assert faults == [["*"]] * len(payloads)
 
 
+def test_a_number_keeps_its_spelling_in_a_very_long_payload(spark):
+    filler = ", ".join(['"a"'] * 100_000)
+    (row,) = converted(spark, [f'{{"x": [{filler}], "STORE_AND_FWD_FLAG": 2.50}}'])
+    assert row.STORE_AND_FWD_FLAG == "2.50"
+
+
 def test_only_top_level_fields_of_the_exact_name_count(spark):
     payloads = [' {"extra": 1, "Extra": "x", "MORE": {"EXTRA": 2}}\n', '{"extra": 1, "EXTRA": 3}']
     rows = converted(spark, payloads)
@@ -154,5 +167,5 @@ def test_a_refused_run_leaves_the_table_serving_the_last_good_one(spark, tmp_pat
 @pytest.mark.parametrize("job", [stage_validation, staged_key_orphans])
 def test_each_dataset_s_plain_payloads_are_parsed_once(spark, small_dir, set_conf, job):
     set_conf("spark.sql.debug.maxToStringFields", "1000")
-    parsed = re.findall(r'\{"items":\[, ([^#]+)', physical_plan(job(spark, small_dir)))
+    parsed = re.findall(r'\{"\w+":\[, ([^#]+)', physical_plan(job(spark, small_dir)))
     assert sorted(parsed) == ["if (isnull(plain"] * 2 + ["payload"] * 2

@@ -73,7 +73,7 @@ def count_fields(records: DataFrame, dataset: Dataset) -> DataFrame:
     """
     targets = F.lit(list(dataset.table_columns)).cast("array<string>")
     shapes = (
-        parse_objects(records, "payload", "map<string, string>", "fields")
+        parse_objects(records, "payload", None, "fields")
         .where("fields IS NOT NULL")
         .groupBy(
             "run_date",

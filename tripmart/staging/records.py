@@ -1,5 +1,7 @@
 """Selecting staged records and converting their JSON payloads to table columns."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tripmart.functions.barriers import computed_here
 from tripmart.functions.conversions import (
     EXPECTATIONS,
     FLOAT,
+    TEXT,
     WHOLE,
     from_plain_number,
     is_plain_number,
@@ -14,7 +17,7 @@ from tripmart.functions.conversions import (
     parse_whole,
 )
 from tripmart.plans.datasets import Dataset
-from tripmart.schemas import Columns
+from tripmart.schemas import Columns, ddl
 from tripmart.sources.stage import FILE_PATTERN
 
 # The folder, as the records' paths spell it, that holds every dataset's output folder.
@@ -28,6 +31,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+# A name that no payload can hold, because it is drawn after they were all written.
+_SECRET = f"k{secrets.token_hex(8)}"
+# In valid JSON: all that comes before the next number, strings taken whole, and then that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 
 
 def in_stage(dataset: Dataset, output_root: str = OUTPUT_ROOT) -> Column:
@@ -50,17 +57,23 @@ def select_records(
     return records.where(in_stage(dataset, output_root) & matches_pattern(pattern))
 
 
-def parse_objects(records: DataFrame, text: str, object_type: str, name: str) -> DataFrame:
-    """Add column ``name``: SQL ``text`` read as ``object_type``, or null if not one such object.
+def parse_objects(records: DataFrame, text: str, fields: Columns | None, name: str) -> DataFrame:
+    """Add column ``name``: SQL ``text`` read as a JSON object, or null if it is not just one.
+
+    The object is a struct of ``fields``, or without those a map of all its fields to their text.
 
     Spark stops reading at the end of the first JSON value. To notice anything behind the object,
-    the text is read as the first item of a list that must go on with a null and then end.
+    the text is read as the first item of a list that must end with a marker as its second. Both
+    list and marker have a secret name, so a text cannot close the list and supply its own.
     """
-    envelope = F.concat(F.lit('{"items":['), F.expr(text), F.lit(",null]}"))
-    parsed = F.from_json(envelope, f"items array<{object_type}>, unreadable string", _STRICT_JSON)
-    is_one = "read.unreadable IS NULL AND size(read.items) = 2 AND get(read.items, 1) IS NULL"
+    kind = f"struct<{ddl({**fields, _SECRET: TEXT})}>" if fields else "map<string, string>"
+    opening, closing = f'{{"{_SECRET}":[', f',{{"{_SECRET}":"end"}}]}}'
+    envelope = F.concat(F.lit(opening), F.expr(text), F.lit(closing))
+    parsed = F.from_json(envelope, f"{_SECRET} array<{kind}>, unreadable string", _STRICT_JSON)
+    items = f"read.{_SECRET}"
+    is_one = f"read.unreadable IS NULL AND get({items}, 1)['{_SECRET}'] = 'end'"
     return records.select("*", computed_here(parsed).alias("read")).selectExpr(
-        "* EXCEPT (read)", f"IF({is_one}, get(read.items, 0), NULL) AS {name}"
+        "* EXCEPT (read)", f"IF({is_one}, get({items}, 0), NULL) AS {name}"
     )
 
 
@@ -84,13 +97,13 @@ def _read_fields(records: DataFrame, columns: Columns) -> DataFrame:
     few with quoted, fractional, very long or broken ones are read again with every field as text.
     """
     numbers = {name: kind for name, kind in columns.items() if kind in _NUMBER_TYPES}
-    as_numbers = ", ".join(f"{name} {FLOAT if name in numbers else 'string'}" for name in columns)
+    as_numbers = {name: FLOAT if name in numbers else TEXT for name in columns}
     all_plain = " AND ".join(is_plain_number(f"quick.{n}", kind) for n, kind in numbers.items())
-    plain = parse_objects(records, "payload", f"struct<{as_numbers}>", "quick").selectExpr(
+    plain = parse_objects(records, "payload", as_numbers, "quick").selectExpr(
         "* EXCEPT (quick)", f"IF(({all_plain}) IS NOT FALSE, quick, NULL) AS plain"
     )
-    as_text = ", ".join(f"{name} string" for name in columns)
-    return parse_objects(plain, "IF(plain IS NULL, payload, NULL)", f"struct<{as_text}>", "spelled")
+    as_text = dict.fromkeys(columns, TEXT)
+    return parse_objects(plain, "IF(plain IS NULL, payload, NULL)", as_text, "spelled")
 
 
 def _text(name: str, data_type: str) -> str:
@@ -100,9 +113,23 @@ def _text(name: str, data_type: str) -> str:
     return f"coalesce(plain.{name}, spelled.{name})"
 
 
+def _with_numbers_as_written(name: str, text: str) -> str:
+    """SQL for the JSON text of a field, in which every number keeps its own spelling.
+
+    Spark passes a number with a fraction or exponent through a double. Where the ``text`` shows
+    signs of that, the payload is read again with its numbers wrapped up as marked strings.
+    """
+    wrapped = f"""regexp_replace(payload, r'{_NEXT_NUMBER}', '$1"<{_SECRET}$2{_SECRET}>"')"""
+    field = f"from_json({wrapped}, '{name} {TEXT}').{name}"
+    unwrapped = f"""regexp_replace({field}, '"?<{_SECRET}|{_SECRET}>"?', '')"""
+    return f"IF(contains({text}, '.') OR contains({text}, 'Infinity'), {unwrapped}, {text})"
+
+
 def _value(name: str, data_type: str) -> str:
     """SQL for a field's value, which is null if it does not convert."""
     text = _text(name, data_type)
+    if data_type == TEXT:
+        return _with_numbers_as_written(name, text)
     if data_type == WHOLE:
         # Spark passes a JSON number with a fraction or exponent through a double on its way to
         # text, which loses digits. One that is not plainly whole is read again, as a decimal.
