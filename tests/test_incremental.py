@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import column, dimensions, trips
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tripmart.jobs.current_trips import IDENTITY, CurrentTrips
+from tripmart.jobs.current_trips import IDENTITY, CurrentTrips, trip_upsert
 from tripmart.jobs.monthly_load import MonthlyFact
 from tripmart.jobs.replay import ReplayableFact
 from tripmart.plans.datasets import FHVHV, GREEN
@@ -70,6 +70,21 @@ class TestCurrentTrips:
         quarantined = spark.read.parquet(current.quarantine_path).select(*raw.columns)
         assert_same_rows(quarantined, raw.where(" OR ".join(f"{c} IS NULL" for c in IDENTITY)))
 
+    def test_a_rerun_on_unchanged_input_writes_nothing(self, spark, small_dir, tmp_path):
+        first = trip_upsert(spark, small_dir, str(tmp_path)).collect()
+        written = set(tmp_path.rglob("*"))
+        assert_same_rows(trip_upsert(spark, small_dir, str(tmp_path)), first)
+        assert set(tmp_path.rglob("*")) == written
+
+    def test_only_new_and_changed_days_are_merged(self, spark, tmp_path):
+        january = delivery(1, 3, pickup_datetime=datetime(2023, 1, 5), tips=0.0)
+        current = CurrentTrips(spark, str(tmp_path))
+        current.merge(trips(spark, FHVHV, january, delivery(3, 4, tips=1.0)))
+        january_part = min(current.table.folders.items())
+        current.merge(trips(spark, FHVHV, january, delivery(3, 4, tips=2.0)))
+        assert column(current.read(), "tips") == [0.0, 2.0]
+        assert (current.table.version, min(current.table.folders.items())) == (3, january_part)
+
     def test_a_stopped_merge_leaves_the_table_and_can_be_rerun(self, spark, tmp_path, monkeypatch):
         january = delivery(1, 4, pickup_datetime=datetime(2023, 1, 5), tips=0.0)
         current = CurrentTrips(spark, str(tmp_path))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import month_of
+from tripmart.operators.broadcast import broadcast_if_few
 from tripmart.plans.datasets import FHVHV
 from tripmart.scratch import scratch_folder
 from tripmart.session import run_concurrently
@@ -21,6 +22,8 @@ MAX_PARTS_PER_MONTH = 16
 
 # Parts of the table by name, with their folders.
 Parts = Mapping[str, str]
+# The number of rows that landed on a day, and their checksum.
+Seal = list[int]
 
 _COLUMNS = {
     **{name: FHVHV.raw_columns[name] for name in (*IDENTITY, *AMOUNTS)},
@@ -63,11 +66,21 @@ class CurrentTrips:
         """One row per trip."""
         return self.table.read().drop("part")
 
+    @property
+    def merged(self) -> dict[str, Seal]:
+        """The landing days that the table holds."""
+        return self.table.notes.get("merged", {})
+
     def merge(self, trips: DataFrame) -> None:
         """Merge whole landing days, one after another. Each is published all at once.
 
-        However many days there are, one pass writes their parts and one more finds the overlaps.
+        A day that was merged before with the same rows is skipped. However many others there are,
+        one pass writes their parts and one more finds the overlaps.
         """
+        due = {day: seal for day, seal in _seals(trips).items() if self.merged.get(day) != seal}
+        if not due:
+            return
+        trips = trips.where(F.col("ingest_date").isin([F.lit(day).cast("date") for day in due]))
         nameless = trips.where(f"NOT ({_HAS_IDENTITY})")
         landed_on = dict.fromkeys(["first_ingest_date", "last_ingest_date"], F.col("ingest_date"))
         _, landed = run_concurrently(
@@ -75,9 +88,11 @@ class CurrentTrips:
             lambda: replace_partitions(nameless, self.quarantine_path, "ingest_date"),
             lambda: self._write_parts(trips.where(_HAS_IDENTITY).withColumns(landed_on)),
         )
-        settled = self._settled({**_in_months_of(landed, self.table.folders), **landed})
-        for day in sorted(set(map(_day, landed))):
-            self._merge_day(day, {p: path for p, path in landed.items() if _day(p) == day}, settled)
+        settled = self._settled(landed, sum(rows for rows, _ in due.values()))
+        for day in sorted(due):
+            arriving = {part: folder for part, folder in landed.items() if _day(part) == day}
+            changes = self._merge_day(day, arriving, settled)
+            self.table.publish(changes, merged={**self.merged, day: due[day]})
 
     def _write_parts(self, versions: DataFrame) -> Parts:
         """Write the winners of each ``ingest_date``, without publishing them."""
@@ -85,19 +100,26 @@ class CurrentTrips:
         winners = keep_winners(versions, "ingest_date")
         return self.table.write(winners.withColumn("part", F.concat_ws("_", *name)))
 
-    def _settled(self, parts: Parts) -> set[str]:
+    def _trip_hashes(self, parts: Parts) -> DataFrame:
+        return self.table.scan(parts.values()).select("part", F.xxhash64(*IDENTITY).alias("trip"))
+
+    def _settled(self, landed: Parts, landed_rows: int) -> set[str]:
         """The parts that can stay as they are: they share no trip, and their month has few."""
-        # A part holds a trip once, so a window is no longer than the list of parts. Two trips with
-        # the same hash would only have their parts rewritten without need.
-        trips = self.table.scan(parts.values()).select("part", F.xxhash64(*IDENTITY).alias("trip"))
+        # Stored parts share no trip with each other, so only their arriving trips matter. A part
+        # holds a trip once, so a window is no longer than the list of parts. Two trips with the
+        # same hash would only have their parts rewritten without need.
+        stored = _in_months_of(landed, self.table.folders)
+        parts, trips = {**stored, **landed}, self._trip_hashes(landed)
+        arriving = broadcast_if_few(trips.select("trip"), landed_rows)
+        trips = trips.unionByName(self._trip_hashes(stored).join(arriving, "trip", "left_semi"))
         holders = F.count("*").over(Window.partitionBy("trip"))
         shared = trips.withColumn("holders", holders).where("holders > 1")
         overlapping = {part for (part,) in shared.select("part").distinct().collect()}
         parts_in = Counter(map(_month, parts))
         return {p for p in parts.keys() - overlapping if parts_in[_month(p)] <= MAX_PARTS_PER_MONTH}
 
-    def _merge_day(self, day: str, arriving: Parts, settled: set[str]) -> None:
-        """Publish a day's parts, after combining the unsettled ones with those of their months."""
+    def _merge_day(self, day: str, arriving: Parts, settled: set[str]) -> dict[str, str | None]:
+        """Combine a day's unsettled parts with those of their months; return what to publish."""
         new, stored = (
             {part: folder for part, folder in parts.items() if part not in settled}
             for parts in (arriving, self.table.folders)
@@ -107,7 +129,17 @@ class CurrentTrips:
         if outdated:
             versions = self.table.scan(outdated.values())
             combined = self._write_parts(versions.withColumn("ingest_date", F.lit(day)))
-        self.table.publish({**arriving, **dict.fromkeys(outdated), **combined})
+        return {**arriving, **dict.fromkeys(outdated), **combined}
+
+
+def _seals(trips: DataFrame) -> dict[str, Seal]:
+    """The seal of each landing day, from one scan that shuffles no trip."""
+    row_hash = F.xxhash64(*IDENTITY, *AMOUNTS, *map(F.isnull, AMOUNTS))
+    # Of each hash 24 bits are added up, so that a day may have half a trillion rows.
+    days = trips.groupBy("ingest_date").agg(
+        F.array(F.count("*"), F.sum(F.shiftrightunsigned(row_hash, 40))).alias("seal")
+    )
+    return dict(days.selectExpr("string(ingest_date)", "seal").collect())
 
 
 def _month(part: str) -> str:
