@@ -1,6 +1,7 @@
 """CSV dimensions, raw Parquet with drifting layouts, stages and the landing zone."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,11 +11,14 @@ from hypothesis import strategies as st
 
 from tests.builders import column, trips
 from tests.comparing import assert_same_rows, physical_plan
+from tripmart.job_index import JOBS
 from tripmart.plans.datasets import FHVHV, GREEN
+from tripmart.plans.facts import build_fact
 from tripmart.schemas import AmbiguousColumnsError, literal_rows, upper_names
-from tripmart.sources.csv_files import read_csv, write_csv
-from tripmart.sources.csv_inference import read_csv_inferred
+from tripmart.sources.csv_files import read_csv, read_csv_text, write_csv
+from tripmart.sources.csv_types import inferred_columns
 from tripmart.sources.dimensions import DimensionFiles
+from tripmart.sources.inputs import Inputs
 from tripmart.sources.landing import LandingZone
 from tripmart.sources.raw_files import read_raw
 from tripmart.sources.stage import create_stage
@@ -52,6 +56,13 @@ class TestDimensionFiles:
         assert_same_rows(found.zones, [(1, 7, None, None, None)])
         assert_same_rows(found.calendar, [(5, date(2023, 1, 2), None, None)])
 
+    def test_inferred_types_admit_text_keys_and_fractional_locations(self, spark, tmp_path):
+        zones = "taxi_zone_key,locationid\nZ1,1.0\nZ2,1.5\n"
+        calendar = "DATE_KEY,DATE\n5,2023-03-12\n"
+        found = self.read(spark, tmp_path, zones, calendar, infer_types=True)
+        fact = build_fact(trips(spark, GREEN, {}), GREEN, found)
+        assert_same_rows(fact["PICK_UP_LOCATION_KEY", "LPEP_PICKUP_DATE_KEY"], [("Z1", 5)])
+
     def test_a_file_without_its_code_column_is_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="locationid"):
             self.read(spark, tmp_path, "taxi_zone_key,location\n1,7\n")
@@ -65,7 +76,8 @@ class TestDimensionFiles:
 def test_inferred_types_fit_every_row(spark, tmp_path):
     lines = ["whole,mixed,flag,day,no.day,blank", *["-1,1,TRUE,2024-02-29,2023-01-01,"] * 2000]
     (tmp_path / "any.csv").write_text("\n".join([*lines, ",2.5e1,false,,2023-02-29,"]))
-    rows = read_csv_inferred(spark, str(tmp_path / "any.csv"))
+    path = str(tmp_path / "any.csv")
+    rows = read_csv(spark, path, inferred_columns(read_csv_text(spark, path)))
     kinds = [kind for _, kind in rows.dtypes]
     assert kinds == ["bigint", "double", "boolean", "date", "string", "string"]
     assert_same_rows(rows.where("mixed > 1"), [(None, 25.0, False, None, "2023-02-29", None)])
@@ -89,6 +101,13 @@ class TestRawFiles:
         assert rows.dtypes == [("ID", "bigint"), ("FEE", "double"), ("NOTE", "string")]
         assert_same_rows(rows, [(1, 2.0, "a"), (2, 2.5, None), (3, 4.0, "c"), (4, 2.0**40, None)])
 
+    def test_partition_columns_survive_a_change_of_layout(self, spark, tmp_path):
+        write_parquet(tmp_path / "month=2023-01-01" / "a.parquet", fee=[2])
+        write_parquet(tmp_path / "month=2023-02-01" / "a.parquet", fee=[2.5])
+        expected = [(2.0, date(2023, 1, 1)), (2.5, date(2023, 2, 1))]
+        assert_same_rows(read_raw(spark, str(tmp_path))["FEE", "MONTH"], expected)
+        assert column(read_raw(spark, f"{tmp_path}/*/*.parquet"), "FEE") == [2.0, 2.5]
+
     def test_files_of_one_layout_share_a_scan(self, spark, months):
         assert physical_plan(read_raw(spark, *months)).count("FileScan") == 3
 
@@ -100,6 +119,35 @@ class TestRawFiles:
             upper_names(spark.sql("SELECT 1 AS fee, 2 AS Fee"))
 
 
+class TestJobsOnDriftedFiles:
+    @pytest.fixture
+    def drifted_dir(self, small_dir, tmp_path):
+        """The small tables, with half of the trips in another case, order and number type."""
+        for table in ("taxi_zone_dim.parquet", "date_dim.parquet"):
+            (tmp_path / table).symlink_to(Path(small_dir, table))
+        for table in ("green_trips.parquet", "fhvhv_trips.parquet"):
+            rows = pq.read_table(Path(small_dir, table))
+            older = {name: rows[name][:300] for name in rows.column_names}
+            newer = {name.title(): rows[name][300:] for name in reversed(rows.column_names)}
+            if "Ehail_Fee" in newer:
+                newer["Ehail_Fee"] = newer["Ehail_Fee"].cast(pa.float64())
+            older["pulocationid"] = older["pulocationid"].cast(pa.int32())
+            write_parquet(tmp_path / table / "older.parquet", **older)
+            write_parquet(tmp_path / table / "newer.parquet", **newer)
+        return str(tmp_path)
+
+    def test_the_wider_type_wins_over_the_declared_one(self, spark, drifted_dir):
+        expected = {**GREEN.raw_columns, "ehail_fee": "double"}
+        assert Inputs(spark, drifted_dir).trips(GREEN).dtypes == list(expected.items())
+
+    @pytest.mark.parametrize(
+        "name",
+        ["green_rejects", "load_reconciliation", "raw_column_profile", "partitioned_fact_write"],
+    )
+    def test_results_are_those_of_uniform_files(self, spark, small_dir, drifted_dir, name):
+        assert_same_rows(JOBS[name](spark, drifted_dir), JOBS[name](spark, small_dir))
+
+
 class TestStage:
     def test_only_matching_files_at_any_depth_are_read(self, spark, tmp_path):
         folder = tmp_path / "a parquet 100% stage"

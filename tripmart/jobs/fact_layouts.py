@@ -27,10 +27,11 @@ def write_fact_by_month(
 ) -> DataFrame:
     """Replace ``path`` by the fact, with a folder per pickup month and one for null pickups.
 
-    ``trips`` must be a Parquet scan. A trip's place in its raw file picks its output file: that
-    spreads identical trips too, and gives the same answer when a lost task is run again.
+    A trip's ``place`` in its raw file picks its output file: that spreads identical trips too,
+    and gives the same answer when a lost task is run again. Trips without that column must be a
+    single Parquet scan.
     """
-    placed = trips.withColumn("place", F.expr(_PLACE))
+    placed = trips if "place" in trips.columns else trips.withColumn("place", F.expr(_PLACE))
     fact = build_fact(placed, dataset, dimensions, carry=["place"])
     dated = fact.withColumn("pickup_month", month_of(dataset.pickup_time))
     return replace_with_sized_files(dated, path, "pickup_month", "place", max_rows)
@@ -60,7 +61,8 @@ def partitioned_fact_write(
     """Store the for-hire fact by pickup month in evenly sized files, and describe each folder."""
     inputs = Inputs(spark, data_dir)
     path = f"{out_dir or scratch_folder(spark)}/fhvhv_trip_by_pickup_month"
-    stored = write_fact_by_month(inputs.trips(FHVHV), FHVHV, inputs.dimensions, path, max_rows)
+    trips = inputs.trips(FHVHV, place=F.expr(_PLACE))
+    stored = write_fact_by_month(trips, FHVHV, inputs.dimensions, path, max_rows)
     return describe_month_folders(stored, FHVHV)
 
 

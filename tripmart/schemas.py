@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 # Column names with their Spark SQL types, in order.
 Columns = Mapping[str, str]
 
+_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+
 
 class AmbiguousColumnsError(ValueError):
     """Two columns have names that differ only by case."""
@@ -63,6 +65,18 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     )
 
 
+def widen_to(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Like :func:`conform`, but a number keeps its stored type if that is the wider one."""
+    stored = {name.upper(): data_type for name, data_type in rows.dtypes}
+
+    def wider(declared: str, found: str | None) -> str:
+        if declared not in _NUMBER_TYPES or found not in _NUMBER_TYPES:
+            return declared
+        return "double" if found == "float" else max(declared, found, key=_NUMBER_TYPES.index)
+
+    return conform(rows, {name: wider(columns[name], stored.get(name.upper())) for name in columns})
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames that have the same column names."""
     return reduce(lambda upper, lower: upper.unionByName(lower), parts)

@@ -1,61 +1,15 @@
-"""Finding the column types of CSV files from their text alone."""
+"""Reporting which column types the dimension files have, going by their text alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.schemas import quoted, union_all
+from tripmart.schemas import union_all
 from tripmart.scratch import scratch_folder
-from tripmart.sources.csv_files import read_csv, read_csv_text
+from tripmart.sources.csv_files import read_csv_text
+from tripmart.sources.csv_types import infer_types
 from tripmart.sources.dimensions import DimensionFiles
 from tripmart.sources.inputs import Inputs
 
-# Each type with its test of a value's ``text``, in order of preference. Anything else is text.
-_TESTS = {
-    "integer": r"text RLIKE r'\A[+-]?\d+\z' AND try_cast(text AS bigint) IS NOT NULL",
-    "float": r"text RLIKE r'\A[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z'",
-    "boolean": r"text RLIKE r'(?i)\A(true|false)\z'",
-    "date": r"text RLIKE r'\A\d{4}-\d\d-\d\d\z' AND try_cast(text AS date) IS NOT NULL",
-}
-_SPARK_TYPES = {
-    "integer": "bigint",
-    "float": "double",
-    "boolean": "boolean",
-    "date": "date",
-    "text": "string",
-}
-
-
-def infer_types(text: DataFrame) -> DataFrame:
-    """For each text column: the first type that fits all its values, and how many it has.
-
-    Every row is examined. A column without values is text.
-    """
-    # A row of nulls makes every column appear even when there are no rows.
-    blank = text.sparkSession.range(1).select(*(F.lit(None) for _ in text.columns))
-    row_values = F.array(*map(quoted, text.columns))
-    values = text.union(blank).select(F.posexplode(row_values).alias("position", "text"))
-    first_fit = " ".join(
-        f"WHEN bool_and({test}) FILTER (WHERE text IS NOT NULL) THEN '{name}'"
-        for name, test in _TESTS.items()
-    )
-    columns = values.groupBy("position").agg(
-        F.expr(f"CASE {first_fit} ELSE 'text' END AS inferred_type"),
-        F.count("text").alias("filled_rows"),
-    )
-    return columns.select(
-        F.get(F.lit(text.columns), "position").alias("column_name"),
-        (F.col("position") + 1).alias("ordinal"),
-        "inferred_type",
-        "filled_rows",
-    )
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of unknown layout with the types of :func:`infer_types`."""
-    found = infer_types(read_csv_text(spark, path)).orderBy("ordinal").collect()
-    columns = {row.column_name: _SPARK_TYPES[row.inferred_type] for row in found}
-    return read_csv(spark, path, columns)
-
 
 def csv_type_inference(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the zone and date dimensions as CSV, and report the type found for each column."""

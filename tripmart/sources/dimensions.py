@@ -10,6 +10,7 @@ from tripmart.schemas import Columns, conform
 from tripmart.session import map_concurrently
 from tripmart.sources.code_lists import CODE_LISTS
 from tripmart.sources.csv_files import ISO_DATE, read_csv, read_csv_text, write_csv
+from tripmart.sources.csv_types import inferred_columns
 
 # Both files start with the surrogate key and the business code. The other columns are optional.
 ZONE_COLUMNS = {
@@ -91,11 +92,16 @@ def listed_locations(zones: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class DimensionFiles:
-    """Where the zone and calendar CSV files lie. Each path is a file or a folder of files."""
+    """Where the zone and calendar CSV files lie. Each path is a file or a folder of files.
+
+    With ``infer_types``, a column has the type that fits its values, so that keys may be text and
+    locations may be written like ``7.0``. Days always follow ``date_format``.
+    """
 
     zones: str
     calendar: str
     date_format: str = ISO_DATE
+    infer_types: bool = False
 
     @classmethod
     def export(cls, dimensions: Dimensions, folder: str) -> "DimensionFiles":
@@ -106,7 +112,7 @@ class DimensionFiles:
         return paths
 
     def read(self, spark: SparkSession) -> Dimensions:
-        """Read both files with their declared types.
+        """Read both files.
 
         Columns are found by heading in any case and order, the day may be headed ``DATE``, and
         further columns are ignored.
@@ -115,10 +121,14 @@ class DimensionFiles:
         return Dimensions(*map_concurrently(spark, lambda pair: self._read(spark, *pair), layouts))
 
     def _read(self, spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-        headings = read_csv_text(spark, path).columns
+        text = read_csv_text(spark, path)
+        headings = text.columns
         names = [_OTHER_HEADINGS.get(heading.lower(), heading.lower()) for heading in headings]
         missing = [name for name in list(columns)[:2] if name not in names]
         if missing:
             raise ValueError(f"{path} lacks the columns {missing}; it is headed {headings}.")
+        if self.infer_types:
+            found = dict(zip(names, inferred_columns(text).values())) | {"full_date": "date"}
+            columns = {name: found.get(name, declared) for name, declared in columns.items()}
         types = {heading: columns.get(name, "string") for heading, name in zip(headings, names)}
         return conform(read_csv(spark, path, types, self.date_format).toDF(*names), columns)

@@ -3,12 +3,13 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tripmart.plans.datasets import DATASETS, Dataset
 from tripmart.plans.facts import build_fact
-from tripmart.schemas import Columns, ddl
+from tripmart.schemas import Columns, ddl, widen_to
 from tripmart.sources.dimensions import CALENDAR_COLUMNS, ZONE_COLUMNS, Dimensions
+from tripmart.sources.raw_files import read_raw
 
 STAGED_RECORD_COLUMNS = {
     "file_path": "string",
@@ -28,7 +29,7 @@ ZONE_CHANGE_COLUMNS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """Lazy scans of the tables in ``data_dir``. Schemas are declared, so opening costs no job."""
+    """Lazy scans of the tables in ``data_dir``."""
 
     spark: SparkSession
     data_dir: str
@@ -40,9 +41,13 @@ class Inputs:
     def _read(self, table: str, columns: Columns) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(self.path(table))
 
-    def trips(self, dataset: Dataset) -> DataFrame:
-        """The raw trips of one dataset, over all deliveries."""
-        return self._read(dataset.raw_table, dataset.raw_columns)
+    def trips(self, dataset: Dataset, **per_file: Column) -> DataFrame:
+        """The raw trips of one dataset, over all deliveries, whose files may differ in layout.
+
+        ``per_file`` are further whole numbers, as :func:`read_raw` takes them.
+        """
+        stored = read_raw(self.spark, self.path(dataset.raw_table), **per_file)
+        return widen_to(stored, {**dataset.raw_columns, **dict.fromkeys(per_file, "bigint")})
 
     def all_trips(self) -> dict[Dataset, DataFrame]:
         """The raw trips of every dataset."""

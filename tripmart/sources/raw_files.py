@@ -2,13 +2,12 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
 from functools import reduce
-from itertools import chain
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart import files
@@ -19,7 +18,16 @@ from tripmart.session import map_concurrently
 _SCHEMA_CONFLICT = re.compile("CANNOT_MERGE_|COLUMN_ALREADY_EXISTS")
 
 
-def read_raw(spark: SparkSession, *paths: str, recursive: bool = False) -> DataFrame:
+class _Group(NamedTuple):
+    """Paths to be read together, and the ``root`` folder if they are only some of its files."""
+
+    paths: tuple[str, ...]
+    root: str | None = None
+
+
+def read_raw(
+    spark: SparkSession, *paths: str, recursive: bool = False, **per_file: Column
+) -> DataFrame:
     """Read Parquet files and folders as one table with upper-case column names.
 
     Columns match by name in any case and order, the wider number type wins, and a column that a
@@ -27,44 +35,57 @@ def read_raw(spark: SparkSession, *paths: str, recursive: bool = False) -> DataF
     layout share a scan, so the plan grows with the number of layouts and not of files.
 
     ``recursive`` reads all subfolders instead of taking their names for partition columns.
+    ``per_file`` are further columns, which may use Spark's ``_metadata`` of a row.
     """
-    found = map_concurrently(spark, lambda path: _layouts(spark, [path], recursive), paths)
     paths_by_layout = defaultdict(list)
-    for schema, members in chain.from_iterable(found):
-        paths_by_layout[schema].extend(members)
+    # The executors read the footers. Only a group whose footers conflict is halved and tried again.
+    groups = [_Group((path,)) for path in paths]
+    while groups:
+        schemas = map_concurrently(spark, lambda group: _schema(spark, group, recursive), groups)
+        tried, groups = groups, []
+        for group, schema in zip(tried, schemas):
+            if schema is None:
+                groups += _halves(spark, group)
+            else:
+                paths_by_layout[schema, group.root] += group.paths
 
     # The fullest layout sets the column order, whatever the order of the paths.
-    layouts = sorted(paths_by_layout, key=lambda schema: (-len(schema), schema.json()))
+    layouts = sorted(paths_by_layout, key=lambda layout: (-len(layout[0]), layout[0].json()))
     scans = (
-        spark.read.schema(schema).parquet(*paths_by_layout[schema], recursiveFileLookup=recursive)
-        for schema in layouts
+        _reader(spark, root, recursive).schema(schema).parquet(*paths_by_layout[schema, root])
+        for schema, root in layouts
     )
     return reduce(
         lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True),
-        map(upper_names, scans),
+        (upper_names(scan.withColumns(per_file) if per_file else scan) for scan in scans),
     )
 
 
-def _layouts(
-    spark: SparkSession, paths: Sequence[str], recursive: bool
-) -> list[tuple[StructType, Sequence[str]]]:
-    """Divide ``paths`` into groups that one schema can read.
+def _reader(spark: SparkSession, root: str | None, recursive: bool) -> DataFrameReader:
+    reader = spark.read.option("recursiveFileLookup", recursive)
+    # Without its root, a file would lose the partition columns that its folders' names give it.
+    is_partitioned = root and not recursive and files.exists(spark, root)
+    return reader.option("basePath", root) if is_partitioned else reader
 
-    The executors read the footers. Only a group whose footers conflict is halved and tried again.
-    """
+
+def _schema(spark: SparkSession, group: _Group, recursive: bool) -> StructType | None:
+    """The schema that reads all of a group, or ``None`` if its files conflict."""
     try:
-        merged = spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=recursive)
-        return [(merged.schema, paths)]
+        return _reader(spark, group.root, recursive).parquet(*group.paths, mergeSchema=True).schema
     except (PySparkException, Py4JJavaError) as error:
-        if not _SCHEMA_CONFLICT.search(str(error)):
-            raise
-        members = files.data_files(spark, paths[0]) if len(paths) == 1 else paths
-        if len(members) == 1:
-            require_distinct_names(_exact_names(spark, members[0]), members[0])
-            raise
+        if _SCHEMA_CONFLICT.search(str(error)):
+            return None
+        raise
+
+
+def _halves(spark: SparkSession, group: _Group) -> list[_Group]:
+    root = group.root or group.paths[0]
+    members = group.paths if group.root else tuple(files.data_files(spark, root))
+    if len(members) == 1:
+        require_distinct_names(_exact_names(spark, members[0]), members[0])
+        raise ValueError(f"The columns of {members[0]} conflict with each other.")
     middle = len(members) // 2
-    halves = (members[:middle], members[middle:])
-    return [layout for half in halves for layout in _layouts(spark, half, recursive)]
+    return [_Group(members[:middle], root), _Group(members[middle:], root)]
 
 
 def _exact_names(spark: SparkSession, file: str) -> list[str]:
