@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from tests.builders import DAY, column, dimensions, trips
 from tests.comparing import assert_same_rows, physical_plan
-from tripmart.jobs.fact_build import MAX_RAW_BYTES_PER_FILE, default_file_count, write_fact
+from tripmart.jobs.fact_build import fhvhv_fact, write_fact
 from tripmart.jobs.fact_layouts import (
     describe_month_folders,
     partitioned_fact_write,
@@ -137,11 +137,16 @@ def test_fact_job_ignores_column_case_and_order_and_replaces_its_output(spark, s
     assert_same_rows(written, inputs.fact(FHVHV))
 
 
-def test_an_input_too_large_for_ten_files_is_not_shuffled():
-    assert default_file_count(GREEN, 10**15) is None
-    assert default_file_count(FHVHV, 0) == 10
-    assert default_file_count(FHVHV, 10 * MAX_RAW_BYTES_PER_FILE) == 10
-    assert default_file_count(FHVHV, 10 * MAX_RAW_BYTES_PER_FILE + 1) is None
+def test_the_for_hire_job_writes_ten_files_unless_told_otherwise(spark, small_dir):
+    assert len(fhvhv_fact(spark, small_dir).inputFiles()) == 10
+    assert len(fhvhv_fact(spark, small_dir, file_count=4).inputFiles()) == 4
+
+
+def test_a_lookup_that_a_report_requires_is_an_inner_join(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    dated = inputs.fact(FHVHV.requiring("pickup_date"))
+    assert physical_plan(dated).count("LeftOuter") == 3
+    assert_same_rows(dated, inputs.fact(FHVHV).where("PICKUP_DATE_KEY IS NOT NULL"))
 
 
 def test_month_folders_hold_every_fact_row(spark, data_dir):

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.operators.broadcast import planned_bytes
 from tripmart.plans.datasets import FHVHV, GREEN, Dataset
 from tripmart.plans.facts import build_fact
 from tripmart.scratch import scratch_folder
@@ -11,19 +10,6 @@ from tripmart.sources.dimensions import DimensionFiles
 from tripmart.sources.inputs import Inputs
 from tripmart.sources.raw_files import read_raw
 
-MAX_RAW_BYTES_PER_FILE = 512 * 1024 * 1024
-
-
-def default_file_count(dataset: Dataset, raw_bytes: int) -> int | None:
-    """The dataset's usual number of fact files, or ``None`` for one file per input split.
-
-    An input too large for the usual number already comes in many even splits, so shuffling it
-    would gain nothing.
-    """
-    if dataset.fact_files and raw_bytes <= dataset.fact_files * MAX_RAW_BYTES_PER_FILE:
-        return dataset.fact_files
-    return None
-
 
 def write_fact(
     spark: SparkSession,
@@ -35,29 +21,38 @@ def write_fact(
 ) -> DataFrame:
     """Build the fact of the raw Parquet at ``raw_path`` and return it as written.
 
-    It replaces the folder ``output_path``, spread evenly over ``file_count`` files.
+    It replaces the folder ``output_path``, spread evenly over ``file_count`` files. The default is
+    the dataset's own number at any size, so a large input wants a larger one. A dataset without a
+    number gets one file per input split, and no shuffle.
     """
-    trips = read_raw(spark, raw_path)
-    fact = build_fact(trips, dataset, dimension_files.read(spark))
-    file_count = file_count or default_file_count(dataset, planned_bytes(trips))
+    fact = build_fact(read_raw(spark, raw_path), dataset, dimension_files.read(spark))
+    file_count = file_count or dataset.fact_files
     return replace_folder(fact.repartition(file_count) if file_count else fact, output_path)
 
 
-def _write_from_inputs(inputs: Inputs, dataset: Dataset, out_dir: str) -> DataFrame:
+def _write_from_inputs(
+    inputs: Inputs, dataset: Dataset, out_dir: str | None, file_count: int | None
+) -> DataFrame:
+    out_dir = out_dir or scratch_folder(inputs.spark)
     return write_fact(
         inputs.spark,
         dataset,
         raw_path=inputs.path(dataset.raw_table),
         output_path=f"{out_dir}/{dataset.output_folder}",
         dimension_files=DimensionFiles.export(inputs.dimensions, out_dir),
+        file_count=file_count,
     )
 
 
-def green_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def green_fact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_count: int | None = None
+) -> DataFrame:
     """Write the green fact: trips whose four codes, two locations and two days are all known."""
-    return _write_from_inputs(Inputs(spark, data_dir), GREEN, out_dir or scratch_folder(spark))
+    return _write_from_inputs(Inputs(spark, data_dir), GREEN, out_dir, file_count)
 
 
-def fhvhv_fact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fhvhv_fact(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_count: int | None = None
+) -> DataFrame:
     """Write the for-hire fact: trips with a known license and locations, on any day."""
-    return _write_from_inputs(Inputs(spark, data_dir), FHVHV, out_dir or scratch_folder(spark))
+    return _write_from_inputs(Inputs(spark, data_dir), FHVHV, out_dir, file_count)

@@ -4,7 +4,7 @@ Every job works from a :class:`Dataset`, so a further service needs a descriptio
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -108,6 +108,11 @@ class Dataset:
         """The lookups that drop a trip when they fail, in the order they are blamed."""
         return tuple(lookup for lookup in self.lookups if lookup.required)
 
+    def requiring(self, name: str) -> "Dataset":
+        """The dataset with one more required lookup, for a report that needs its key."""
+        lookups = (replace(x, required=True) if x.name == name else x for x in self.lookups)
+        return replace(self, lookups=tuple(lookups))
+
     def lookup(self, name: str) -> Lookup:
         """The lookup of that name."""
         return {lookup.name: lookup for lookup in self.lookups}[name]

@@ -55,4 +55,4 @@ def green_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def license_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each for-hire operator's monthly share of trips, its fares and what it pays out."""
-    return market_shares(Inputs(spark, data_dir).fact(FHVHV))
+    return market_shares(Inputs(spark, data_dir).fact(FHVHV.requiring("pickup_date")))

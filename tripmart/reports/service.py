@@ -7,6 +7,7 @@ from tripmart.functions.times import hour_of, month_of, seconds_between
 from tripmart.operators.lookups import attach_zone_attribute
 from tripmart.operators.quantiles import exact_quantiles
 from tripmart.plans.datasets import FHVHV
+from tripmart.scratch import materialize
 from tripmart.sources.inputs import Inputs
 
 WAIT_PERCENTS = (50, 90, 99)
@@ -34,7 +35,8 @@ def waiting_times(fhvhv_fact: DataFrame, zones: DataFrame) -> DataFrame:
         seconds_between("request_datetime", "pickup_datetime").alias("wait"),
     )
     keys = ["hvfhs_license_key", "pickup_borough", "request_hour"]
-    return exact_quantiles(waits, keys, "wait", WAIT_PERCENTS).selectExpr(
+    # Stored, because the percentiles take several passes and each would repeat all the joins.
+    return exact_quantiles(materialize(waits), keys, "wait", WAIT_PERCENTS).selectExpr(
         *keys, "group_size AS trips", *(f"p{p} AS p{p}_seconds" for p in WAIT_PERCENTS)
     )
 
@@ -70,4 +72,4 @@ def wait_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_and_wav_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often requests for shared rides and wheelchair vehicles are met."""
-    return request_fulfilment(Inputs(spark, data_dir).fact(FHVHV))
+    return request_fulfilment(Inputs(spark, data_dir).fact(FHVHV.requiring("pickup_date")))
