@@ -27,7 +27,7 @@ def test_steps_run_together_and_alone(spark, tmp_path, command):
     trips(spark, GREEN, {}, {}, {"vendorid": 9}).write.parquet(raw)
 
     assert "Wrote 2 rows" in command("fact", "green", raw, tmp_path / "fact", *csv_files)
-    assert "FACT_GREEN_TRIP" in command("run", f"green={raw}", *csv_files, *warehouse)
+    assert "FACT_GREEN_TRIP" in command("run", f"green={raw}", "--files", 2, *csv_files, *warehouse)
     command("truncate", "green", *warehouse)
     assert spark.table("FACT_GREEN_TRIP").count() == 0
     loaded = command("load", "green", *warehouse)

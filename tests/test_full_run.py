@@ -12,6 +12,7 @@ from tripmart.jobs.restart_drill import RunStopped, stop_run
 from tripmart.jobs.warehouse import SCRATCH_DATABASE, STEPS, Warehouse
 from tripmart.plans.datasets import FHVHV, GREEN
 from tripmart.scratch import scratch_folder
+from tripmart.sinks.tables import ForeignTableError
 from tripmart.sources.dimensions import DimensionFiles
 
 RUN_DATE = date(2023, 7, 4)
@@ -29,7 +30,7 @@ def run(spark, tmp_path, warehouse):
     raw_paths = {GREEN: str(tmp_path / "green"), FHVHV: str(tmp_path / "fhvhv")}
     trips(spark, FHVHV, {}).write.parquet(raw_paths[FHVHV])
 
-    def run_on(*passenger_counts, run_date=RUN_DATE, **options):
+    def run_on(*passenger_counts, run_date=RUN_DATE, dimension_files=dimension_files, **options):
         green = trips(spark, GREEN, *({"passenger_count": count} for count in passenger_counts))
         green.write.parquet(raw_paths[GREEN], mode="overwrite")
         run_datasets(warehouse, raw_paths, run_date, dimension_files, **options)
@@ -112,8 +113,37 @@ def test_a_run_for_another_day_does_not_resume_a_stopped_one(spark, run):
     assert column(spark.table("FACT_GREEN_TRIP"), "PASSENGER_COUNT") == [4]
 
 
-def test_a_trial_in_scratch_leaves_a_persistent_catalog_s_tables_alone(spark, run, monkeypatch):
-    monkeypatch.setattr("tripmart.jobs.warehouse._has_persistent_catalog", lambda session: True)
+def test_a_run_with_other_dimension_files_does_not_resume_a_stopped_one(spark, tmp_path, run):
+    too_short = DimensionFiles.export(dimensions(spark, locations=(2,)), str(tmp_path / "short"))
+    with pytest.raises(RunStopped):
+        run(1.0, 2.0, dimension_files=too_short, audits={GREEN: stop_run})
+    run(1.0, 2.0)
+    assert column(spark.table("FACT_GREEN_TRIP"), "PASSENGER_COUNT") == [1, 2]
+
+
+def test_a_run_spreads_its_facts_over_the_given_number_of_files(warehouse, run):
+    run(*[1.0] * 60, file_count=3)
+    assert len(warehouse.step_outputs(GREEN, RUN_DATE)["transform"].inputFiles()) == 3
+
+
+@pytest.fixture
+def persistent_catalog(spark, monkeypatch):
+    """Pretend that other sessions share the catalog, and start without the tables."""
+    for module in ("tripmart.jobs.warehouse", "tripmart.sinks.tables"):
+        monkeypatch.setattr(f"{module}.has_persistent_catalog", lambda session: True)
+    for dataset in (GREEN, FHVHV):
+        spark.sql(f"DROP TABLE IF EXISTS {dataset.table_name}")
+
+
+def test_another_warehouse_s_table_is_left_alone(spark, tmp_path, run, persistent_catalog):
+    run(1.0)
+    other = Warehouse.below(spark, str(tmp_path / "other")).table(GREEN)
+    with pytest.raises(ForeignTableError, match="FACT_GREEN_TRIP"):
+        other.truncate()
+    assert (spark.table("FACT_GREEN_TRIP").count(), other.version) == (1, 0)
+
+
+def test_a_trial_in_scratch_has_tables_of_its_own(spark, run, persistent_catalog):
     run(1.0)
     Warehouse.below(spark, scratch_folder(spark)).table(GREEN).truncate()
     assert spark.table("FACT_GREEN_TRIP").count() == 1

@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 
 from tests.builders import column
 from tripmart.sinks.folders import replace_folder
-from tripmart.sinks.tables import PartitionedTable, VersionedTable
+from tripmart.sinks.tables import ForeignTableError, PartitionedTable, VersionedTable
 
 NUMBERS = {"id": "bigint"}
 BY_GROUP = {"id": "bigint", "part": "int"}
@@ -76,6 +76,18 @@ class TestVersionedTable:
         table.publish(f"{table.new_folder()}/part=1")
         assert set(table.unused_folders()) == {superseded, unpublished}
 
+    def test_a_name_that_means_other_columns_or_plain_files_is_refused(
+        self, spark, tmp_path, open_table, monkeypatch
+    ):
+        open_table().truncate()
+        spark.range(2).write.saveAsTable("plain_numbers", path=str(tmp_path / "plain"))
+        for columns, name in [(BY_GROUP, "numbers"), (NUMBERS, "plain_numbers")]:
+            with pytest.raises(ForeignTableError):
+                VersionedTable(spark, str(tmp_path / "other"), columns, name).truncate()
+        monkeypatch.setattr("tripmart.sinks.tables.has_persistent_catalog", lambda session: True)
+        open_table().replace(spark.table("plain_numbers"))
+        assert spark.table("numbers").count() == 2
+
     def test_a_writer_does_not_undo_what_another_published_meanwhile(self, spark, open_table):
         slow, quick = open_table(), open_table()
         quick.replace(spark.range(1))

@@ -34,7 +34,7 @@ def _raw_source(text: str) -> tuple[Dataset, str]:
 
 
 def _dimension_files(args: Namespace) -> DimensionFiles:
-    return DimensionFiles(args.zones, args.calendar, args.date_format)
+    return DimensionFiles(args.zones, args.calendar, args.date_format, args.infer_types)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -49,7 +49,8 @@ def _fact(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     warehouse, raw_paths = _warehouse(spark, args), dict(args.sources)
-    run_datasets(warehouse, raw_paths, args.run_date, _dimension_files(args), resume=not args.anew)
+    options = {"resume": not args.anew, "file_count": args.files}
+    run_datasets(warehouse, raw_paths, args.run_date, _dimension_files(args), **options)
     summarise_run(warehouse, raw_paths, args.run_date).show(truncate=False)
 
 
@@ -114,6 +115,9 @@ def build_parser() -> ArgumentParser:
     dimensions.add_argument("--zones", required=True, help="CSV file of the zone dimension")
     dimensions.add_argument("--calendar", required=True, help="CSV file of the date dimension")
     dimensions.add_argument("--date-format", default=ISO_DATE, help="how the calendar writes days")
+    dimensions.add_argument(
+        "--infer-types", action="store_true", help="take the CSV files' types from their values"
+    )
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--database", help="catalog database of the tables")
@@ -127,6 +131,7 @@ def build_parser() -> ArgumentParser:
     run.add_argument("sources", nargs="+", type=_raw_source, metavar="DATASET=PATH")
     run.add_argument("--run-date", type=date.fromisoformat, default=date.today())
     run.add_argument("--anew", action="store_true", help="do not resume an unfinished run")
+    run.add_argument("--files", type=int, help="spread each fact over this many files")
     run.set_defaults(action=_run)
 
     fact = add("fact", parents=[one_dataset, dimensions], help="only build a fact folder")

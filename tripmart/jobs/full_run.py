@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict
 from datetime import date
 from threading import Lock
 
@@ -27,10 +28,12 @@ class RunLog:
         self._journal = Journal(warehouse.spark, f"{warehouse.table_dir}/_runs")
         self._lock = Lock()
 
-    def begin(self, raw_paths: Mapping[Dataset, str], run_date: date, resume: bool) -> None:
+    def begin(
+        self, raw_paths: Mapping[Dataset, str], run_date: date, resume: bool, **settings: object
+    ) -> None:
         """Start a run, or ``resume`` the latest if it is unfinished and had these arguments."""
         sources = {dataset.name: path for dataset, path in raw_paths.items()}
-        request = {"run_date": run_date.isoformat(), "raw_paths": sources}
+        request = {"run_date": run_date.isoformat(), "raw_paths": sources, **settings}
         last = self._journal.state
         is_same = last.get("request") == request
         if resume and is_same and len(last["finished"]) < len(sources) * len(STEPS):
@@ -57,22 +60,24 @@ def run_datasets(
     dimension_files: DimensionFiles,
     audits: Mapping[Dataset, Callable[[DataFrame], None]] | None = None,
     resume: bool = True,
+    file_count: int | None = None,
 ) -> None:
     """Land, transform and load the datasets of ``raw_paths``, side by side.
 
     A failed step is tried once more. A dataset that still fails does not hold up the others; the
     failures are raised together at the end. Calling again with the same arguments then skips the
     steps that finished; turn ``resume`` off if the input has been corrected in between. A
-    dataset's audit sees its new table rows before anyone else can.
+    dataset's audit sees its new table rows before anyone else can. Each fact is spread over
+    ``file_count`` files, or else has one per input split and needs no shuffle.
     """
     dimensions = dimension_files.read(warehouse.spark)
     log = RunLog(warehouse)
-    log.begin(raw_paths, run_date, resume)
+    log.begin(raw_paths, run_date, resume, file_count=file_count, **asdict(dimension_files))
 
     def run_dataset(dataset: Dataset) -> Exception | None:
         actions = {
             "land": lambda: warehouse.land(dataset, raw_paths[dataset], run_date),
-            "transform": lambda: warehouse.transform(dataset, run_date, dimensions),
+            "transform": lambda: warehouse.transform(dataset, run_date, dimensions, file_count),
             "load": lambda: warehouse.load(dataset, audit=(audits or {}).get(dataset)),
         }
         try:

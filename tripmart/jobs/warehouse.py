@@ -11,7 +11,7 @@ from tripmart.plans.facts import build_fact, to_table_rows
 from tripmart.schemas import ddl
 from tripmart.scratch import is_scratch
 from tripmart.sinks.folders import replace_folder
-from tripmart.sinks.tables import VersionedTable
+from tripmart.sinks.tables import VersionedTable, has_persistent_catalog
 from tripmart.sources.dimensions import Dimensions
 from tripmart.sources.landing import LandingZone
 from tripmart.sources.raw_files import read_raw
@@ -21,10 +21,6 @@ STEPS = ("land", "transform", "load")
 SCRATCH_DATABASE = "tripmart_scratch"
 
 
-def _has_persistent_catalog(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The folders for landed trips, for facts and for the typed tables.
@@ -46,7 +42,7 @@ class Warehouse:
         A trial in a scratch folder must not displace the real tables of a persistent catalog, so
         there its tables go to a database of their own.
         """
-        if not database and is_scratch(root) and _has_persistent_catalog(spark):
+        if not database and is_scratch(root) and has_persistent_catalog(spark):
             database = SCRATCH_DATABASE
         return cls(spark, f"{root}/landing", f"{root}/output", f"{root}/tables", database)
 
@@ -69,10 +65,21 @@ class Warehouse:
         """Copy the raw trips into the landing folder of ``run_date``."""
         self.landing.land(read_raw(self.spark, raw_path), dataset, run_date)
 
-    def transform(self, dataset: Dataset, run_date: date, dimensions: Dimensions) -> None:
-        """Build the fact of the trips landed on ``run_date``, in one file per input split."""
+    def transform(
+        self,
+        dataset: Dataset,
+        run_date: date,
+        dimensions: Dimensions,
+        file_count: int | None = None,
+    ) -> None:
+        """Build the fact of the trips landed on ``run_date``.
+
+        It is spread evenly over ``file_count`` files, or else has one per input split.
+        """
         trips = read_raw(self.spark, self.landing.folder(dataset, run_date))
-        replace_folder(build_fact(trips, dataset, dimensions), self.fact_folder(dataset))
+        fact = build_fact(trips, dataset, dimensions)
+        fact = fact.repartition(file_count) if file_count else fact
+        replace_folder(fact, self.fact_folder(dataset))
 
     def load(
         self,

@@ -15,6 +15,8 @@ MAX_CONCURRENT_ACTIONS = 8
 # Settings that can only be made when a session starts.
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Loops checkpoint after each pass, and Spark would otherwise keep all of those for ever.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,6 +6,7 @@ journal. Leftovers of a stopped job are named in no entry and are thus never rea
 folders stay in place for queries that are still running on them.
 """
 
+import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from threading import Lock
@@ -21,6 +22,15 @@ from tripmart.sinks.journal import Journal
 _CATALOG_LOCK = Lock()
 
 
+class ForeignTableError(ValueError):
+    """The catalog has a table of the wanted name that belongs to someone else."""
+
+
+def has_persistent_catalog(spark: SparkSession) -> bool:
+    """Whether other sessions see the tables that this one enters in its catalog."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 class _JournaledTable:
     """What both kinds of table share: a root folder, declared columns and a journal."""
 
@@ -84,10 +94,30 @@ class VersionedTable(_JournaledTable):
     def register(self) -> None:
         """Make the table known to the catalog, as an empty one if it was never published."""
         if self.folder:
+            self._require_own_entry()
             self._point_catalog()
         else:
             self.truncate()
 
+    def _require_own_entry(self) -> None:
+        """Refuse a name that the catalog gives to other columns, or to a folder outside the root.
+
+        In a catalog that ends with the session, one versioned table may take the name of another.
+        """
+        if not self.spark.catalog.tableExists(self.name):
+            return
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()
+        entry = json.loads(description)
+        location = entry.get("location", "").replace(":///", ":/", 1)
+        is_own = location.startswith(f"{self.root}/")
+        is_free = "/write_id=w" in location and not has_persistent_catalog(self.spark)
+        names = [column["name"].upper() for column in entry.get("columns", [])]
+        if not (is_own or is_free) or names != [name.upper() for name in self.columns]:
+            raise ForeignTableError(
+                f"{self.name} already names another table, at {location or 'no location'}."
+                " Choose another database, or drop that table."
+            )
+
     def _point_catalog(self) -> None:
         location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
         definition = f"({ddl(self.columns)}) USING parquet LOCATION '{location}'"
@@ -101,6 +131,8 @@ class VersionedTable(_JournaledTable):
 
     def publish(self, folder: str, **notes: Any) -> None:
         """Make ``folder``, which lies at or below a :meth:`new_folder`, the table's content."""
+        if self.name:
+            self._require_own_entry()
         files.make_folder(self.spark, folder)
         self._journal.record(folder=self._relative(folder), notes=notes)
         if self.name:
