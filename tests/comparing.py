@@ -1,12 +1,20 @@
 """Comparing Spark results with plain SQL and with each other."""
 
 import math
+import re
 from functools import cache
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+# How Spark and DuckDB name the types that count as one. Sums are wider in DuckDB.
+_KINDS = {
+    "whole": "(tiny|small|big|huge)?int(eger)?",
+    "text": "string|varchar",
+    "time": "timestamp(_ntz)?",
+}
+
 
 @cache
 def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -17,11 +25,16 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
+def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The typed columns and rows that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
     with _database(data_dir).cursor() as cursor:
         result = cursor.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        return [(name, _kind(kind)) for name, kind, *_ in result.description], result.fetchall()
+
+
+def _kind(data_type: object) -> str:
+    name = str(data_type).lower()
+    return next((kind for kind, names in _KINDS.items() if re.fullmatch(names, name)), name)
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -48,9 +61,10 @@ def assert_same_rows(actual: DataFrame | list, expected: DataFrame | list) -> No
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Assert that ``result`` has the columns and rows of ``sql``."""
-    names, rows = run_sql(data_dir, sql)
-    assert result.columns == names, f"{result.columns} != {names}"
+    """Assert that ``result`` has the columns, kinds of type and rows of ``sql``."""
+    columns, rows = run_sql(data_dir, sql)
+    found = [(name, _kind(data_type)) for name, data_type in result.dtypes]
+    assert found == columns, f"{found} != {columns}"
     assert_same_rows(result, rows)
 
 

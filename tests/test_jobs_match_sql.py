@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.comparing import assert_matches_sql, physical_plan
 from tripmart.job_index import JOBS
@@ -79,10 +80,28 @@ STATEMENTS = {
 FREE_COLUMNS = {"stage_validation": ["message"], "calendar_extension": ["date_key"]}
 
 
+def assert_sound_plan(rows):
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(rows))
+
+
 def compare_with_sql(spark, data_dir, name):
     result = JOBS[name](spark, data_dir).drop(*FREE_COLUMNS.get(name, []))
     assert_matches_sql(result, data_dir, load_sql(STATEMENTS[name]))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_sound_plan(result)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def inspected_writes():
+    """A job that writes returns a mere scan, so the plan of every write is inspected too."""
+    create_writer = DataFrameWriter.__init__
+
+    def inspect_and_create(writer, rows):
+        assert_sound_plan(rows)
+        create_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", inspect_and_create)
+        yield
 
 
 @pytest.fixture(scope="module")
