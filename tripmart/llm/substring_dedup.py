@@ -1,6 +1,7 @@
 """Removing passages that repeat earlier ones, found by Rabin-Karp hashes of all word windows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -53,13 +54,23 @@ FROM texts LEFT JOIN kept USING (doc_id)
 _BUCKET_BYTES = 2**23
 _SLICE_BYTES = 2**22
 _SPANS_TYPE = "array<struct<start: int, stop: int>>"
-# A parcel holds the windows that one slice of texts sends to one bucket. A row per window would
-# take more than twice the space. Windows already known to repeat travel without their hashes.
+# A parcel holds the windows that a task sends to one bucket at a time. A row per window would take
+# far more space. Windows already known to repeat travel without their hashes.
 _PARCEL_COLUMNS = (
     "bucket long, count long, hashes binary, lowest_id long, id_gaps binary, starts binary"
 )
 
 
+class _Windows(NamedTuple):
+    """Windows, each named by its document and the number of its first word."""
+
+    doc_ids: np.ndarray
+    starts: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Windows":
+        return _Windows(self.doc_ids[chosen], self.starts[chosen])
+
+
 def repeated_spans(docs: DataFrame, width: int = 20) -> DataFrame:
     """Find the words covered by a run of ``width`` words that also starts earlier in the corpus.
 
@@ -99,65 +110,111 @@ def _find_spans(texts: DataFrame, width: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
-            yield from _hash_windows(rows.sort_by("doc_id"), width, buckets)
+            yield from _hash_windows(rows, width, buckets)
 
-    repeats = (
-        texts.mapInArrow(send, _PARCEL_COLUMNS)
-        .repartitionById(buckets, F.col("bucket").cast("int"))
-        .mapInArrow(_later_windows, "doc_id long, starts array<int>")
-    )
-    starts = F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")
-    # Windows that overlap or touch belong to one span.
-    opens = F.expr(f"filter(starts, (at, i) -> i = 0 OR at > get(starts, i - 1) + {width})")
-    closes = F.expr(f"filter(starts, (at, i) -> nvl(get(starts, i + 1) > at + {width}, true))")
-    spans = F.zip_with(
-        opens,
-        closes,
-        lambda first, last: F.struct(first.alias("start"), (last + width).alias("stop")),
-    )
-    return repeats.groupBy("doc_id").agg(starts).select("doc_id", spans.alias("spans"))
+    windows = texts.mapInArrow(send, _PARCEL_COLUMNS)
+    repeats = _map_buckets(windows, buckets, lambda got: _repeats(got, buckets), _PARCEL_COLUMNS)
+    span_columns = f"doc_id long, spans {_SPANS_TYPE}"
+    return _map_buckets(repeats, buckets, lambda got: _merge_windows(got, width), span_columns)
+
+
+def _map_buckets(
+    parcels: DataFrame,
+    buckets: int,
+    work: Callable[[pa.Table], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Bring the parcels of each bucket together in a task of their own."""
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            yield from work(pa.Table.from_batches(received))
+
+    return parcels.repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(receive, schema)
 
 
 def _hash_windows(rows: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Send the windows of some texts to the buckets of their contents."""
     words = split_words(rows["text"])
     places, offsets = words.windows(width)
-    doc_ids = np.repeat(rows["doc_id"].to_numpy(), np.diff(offsets))
-    starts = places - np.repeat(words.offsets[:-1], np.diff(offsets))
+    windows = _Windows(
+        np.repeat(rows["doc_id"].to_numpy(), np.diff(offsets)),
+        places - np.repeat(words.offsets[:-1], np.diff(offsets)),
+    )
     word_hashes = words.hashes()
     hashes = RollingHash(word_hashes).of(places, width)
-    routes = scramble(RollingHash(scramble(word_hashes)).of(places, width))
-    routes = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-
-    is_later = _is_later(hashes + routes, doc_ids, starts)
-    for chosen, chosen_hashes in ((~is_later, hashes), (is_later, None)):
-        order = np.flatnonzero(chosen)
-        if len(order):
-            order = order[np.argsort(routes[order], kind="stable")]
-            yield _parcels(order, routes, chosen_hashes, doc_ids, starts)
-
-
-def _parcels(
-    order: np.ndarray,
-    routes: np.ndarray,
-    hashes: np.ndarray | None,
-    doc_ids: np.ndarray,
-    starts: np.ndarray,
-) -> pa.RecordBatch:
-    routes = routes[order]
+    routes = _routes(RollingHash(scramble(word_hashes)).of(places, width), buckets)
+    is_later = _is_later(hashes + routes, windows)
+    yield from _pack(windows.take(~is_later), routes[~is_later], hashes[~is_later])
+    yield from _pack(windows.take(is_later), routes[is_later])
+
+
+def _repeats(parcels: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Find the repeats in a bucket, and send them to the buckets of their documents."""
+    windows = _unpack(parcels)
+    hashes, hash_offsets = from_binary(parcels["hashes"], np.uint64)
+    is_later = np.repeat(np.diff(hash_offsets) == 0, parcels["count"].to_numpy())
+    undecided = ~is_later
+    is_later[undecided] = _is_later(hashes, windows.take(undecided))
+    repeats = windows.take(is_later)
+    yield from _pack(repeats, _routes(repeats.doc_ids.view(np.uint64), buckets))
+
+
+def _merge_windows(parcels: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
+    """Join each document's repeated windows that overlap or touch."""
+    windows = _unpack(parcels)
+    doc_ids, starts = windows.take(np.lexsort((windows.starts, windows.doc_ids)))
+    gaps_so_far = np.cumsum(np.diff(starts, prepend=0) > width)
+    runs = run_offsets(doc_ids, gaps_so_far)
+    bounds = np.array([starts[runs[:-1]], starts[runs[1:] - 1] + width], np.int32)
+    spans, owners = pa.StructArray.from_arrays(bounds, ["start", "stop"]), doc_ids[runs[:-1]]
+    offsets = run_offsets(owners)
+    yield pa.record_batch({"doc_id": owners[offsets[:-1]], "spans": to_lists(spans, offsets)})
+
+
+def _is_later(hashes: np.ndarray, windows: _Windows) -> np.ndarray:
+    """Count the windows of each hash, and mark all but the earliest where there are several."""
+    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
+    repeated = np.flatnonzero(np.bincount(codes)[codes] > 1)
+    doc_ids, starts = windows.take(repeated)
+    order = repeated[np.lexsort((starts, doc_ids, codes[repeated]))]
+    is_later = np.zeros(len(hashes), bool)
+    is_later[order[1:]] = codes[order[1:]] == codes[order[:-1]]
+    return is_later
+
+
+def _routes(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (scramble(keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+
+
+def _pack(
+    windows: _Windows, routes: np.ndarray, hashes: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    if not len(routes):
+        return
+    order = np.argsort(routes, kind="stable")
+    (doc_ids, starts), routes = windows.take(order), routes[order]
     offsets = run_offsets(routes)
-    count = len(offsets) - 1
-    return pa.record_batch(
+    count, lowest_id = len(offsets) - 1, doc_ids.min()
+    yield pa.record_batch(
         {
             "bucket": routes[offsets[:-1]].astype(np.int64),
             "count": np.diff(offsets),
             "hashes": [b""] * count if hashes is None else to_binary(hashes[order], offsets),
-            "lowest_id": np.full(count, doc_ids[0]),
-            "id_gaps": _narrowed(doc_ids[order] - doc_ids[0], offsets),
-            "starts": _narrowed(starts[order], offsets),
+            "lowest_id": np.full(count, lowest_id),
+            "id_gaps": _narrowed(doc_ids - lowest_id, offsets),
+            "starts": _narrowed(starts, offsets),
         }
     )
 
 
+def _unpack(parcels: pa.Table) -> _Windows:
+    counts = parcels["count"].to_numpy()
+    doc_ids = _widened(parcels["id_gaps"], counts)
+    doc_ids += np.repeat(parcels["lowest_id"].to_numpy(), counts)
+    return _Windows(doc_ids, _widened(parcels["starts"], counts))
+
+
 def _narrowed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Rows of 64-bit numbers without the high bytes that all of them leave at zero."""
     width = max((int(values.view(np.uint64).max()).bit_length() + 7) // 8, 1)
@@ -174,41 +231,6 @@ def _widened(column: pa.ChunkedArray, counts: np.ndarray) -> np.ndarray:
     return wide.view("<i8").ravel()
 
 
-def _is_later(hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Count the windows of each hash, and mark all but the earliest where there are several."""
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    repeated = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    order = repeated[np.lexsort((starts[repeated], doc_ids[repeated], codes[repeated]))]
-    is_later = np.zeros(len(hashes), bool)
-    is_later[order[1:]] = codes[order[1:]] == codes[order[:-1]]
-    return is_later
-
-
-def _later_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The repeats among the windows of one bucket, by document."""
-    if not (received := list(batches)):
-        return
-    parcels = pa.Table.from_batches(received)
-    counts = parcels["count"].to_numpy()
-    starts = _widened(parcels["starts"], counts)
-    doc_ids = _widened(parcels["id_gaps"], counts)
-    doc_ids += np.repeat(parcels["lowest_id"].to_numpy(), counts)
-    hashes, hash_offsets = from_binary(parcels["hashes"], np.uint64)
-    is_later = np.repeat(np.diff(hash_offsets) == 0, counts)
-    undecided = ~is_later
-    is_later[undecided] = _is_later(hashes, doc_ids[undecided], starts[undecided])
-
-    later = np.flatnonzero(is_later)
-    later = later[np.argsort(doc_ids[later])]
-    offsets = run_offsets(doc_ids[later])
-    yield pa.record_batch(
-        {
-            "doc_id": doc_ids[later[offsets[:-1]]],
-            "starts": to_lists(starts[later].astype(np.int32), offsets),
-        }
-    )
-
-
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         words = split_words(rows["text"])
