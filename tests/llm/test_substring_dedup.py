@@ -4,11 +4,12 @@ import random
 import re
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.llm.corpora import by_id, documents, prose, with_odd_ids
-from tripmart.llm import jobs
+from tripmart.llm import jobs, substring_dedup
 from tripmart.llm.substring_dedup import KEPT_WORDS_SQL, remove_repeats, repeated_spans
 
 
@@ -61,6 +62,12 @@ def test_only_later_occurrences_have_spans(spark):
     assert by_id(repeated_spans(docs, 2), "spans") == {2: ([(1, 4)],)}
 
 
+def test_a_passage_that_every_text_has_does_not_fill_one_bucket():
+    rows = pa.record_batch({"doc_id": range(5000), "text": ["all rights reserved"] * 5000})
+    parcels = pa.Table.from_batches(substring_dedup._hash_windows(rows, 3, buckets=50)).to_pandas()
+    assert parcels.groupby("bucket")["count"].sum().max() < 150
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

@@ -134,7 +134,7 @@ def _map_buckets(
 
 
 def _hash_windows(rows: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send the windows of some texts to the buckets of their contents."""
+    """Send the first window of each content among some texts to that content's bucket."""
     words = split_words(rows["text"])
     places, offsets = words.windows(width)
     windows = _Windows(
@@ -146,7 +146,7 @@ def _hash_windows(rows: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa
     routes = _routes(RollingHash(scramble(word_hashes)).of(places, width), buckets)
     is_later = _is_later(hashes + routes, windows)
     yield from _pack(windows.take(~is_later), routes[~is_later], hashes[~is_later])
-    yield from _pack(windows.take(is_later), routes[is_later])
+    yield from _pack_by_document(windows.take(is_later), buckets)
 
 
 def _repeats(parcels: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -156,8 +156,7 @@ def _repeats(parcels: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
     is_later = np.repeat(np.diff(hash_offsets) == 0, parcels["count"].to_numpy())
     undecided = ~is_later
     is_later[undecided] = _is_later(hashes, windows.take(undecided))
-    repeats = windows.take(is_later)
-    yield from _pack(repeats, _routes(repeats.doc_ids.view(np.uint64), buckets))
+    yield from _pack_by_document(windows.take(is_later), buckets)
 
 
 def _merge_windows(parcels: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
@@ -208,6 +207,10 @@ def _pack(
     )
 
 
+def _pack_by_document(repeats: _Windows, buckets: int) -> Iterator[pa.RecordBatch]:
+    return _pack(repeats, _routes(repeats.doc_ids.view(np.uint64), buckets))
+
+
 def _unpack(parcels: pa.Table) -> _Windows:
     counts = parcels["count"].to_numpy()
     doc_ids = _widened(parcels["id_gaps"], counts)
