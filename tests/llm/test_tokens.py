@@ -11,7 +11,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import by_id, documents, prose, with_odd_ids
@@ -70,6 +69,8 @@ def test_token_files_round_trip(spark, tmp_path, end_id, id_type):
     texts, folder = made_up_texts(), str(tmp_path / "token files")
     docs = documents(spark, with_odd_ids(texts))
     manifest = sorted(write_token_files(docs, folder, VOCABULARY, end_id, 50_000).collect())
+    with pytest.raises(FileExistsError):
+        write_token_files(documents(spark, [(1, "another corpus")]), folder, VOCABULARY, end_id)
     expected = {doc_id: ids_of(texts[doc_id], end_id) for doc_id in sorted(texts)}
     starts = accumulate(map(len, expected.values()), initial=0)
     assert by_id(read_token_files(spark, folder), "start", "n_tokens", "ids") == {
@@ -81,8 +82,6 @@ def test_token_files_round_trip(spark, tmp_path, end_id, id_type):
     assert len(flat) > 5
     assert np.concatenate(flat).tolist() == [token for ids in expected.values() for token in ids]
     assert open_shard(folder, manifest[0].shard, id_type)[0][0] == min(texts)
-    with pytest.raises(AnalysisException, match="already exists"):
-        write_token_files(docs, folder, VOCABULARY, end_id)
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):

@@ -9,7 +9,7 @@ A folder holds shards in ascending order of ``doc_id``. All numbers are little-e
 ``manifest/``               JSON lines, one per shard, with the ids and documents before it
 ==========================  =====================================================================
 
-The manifest is written last, so a folder that has one is complete.
+The manifest is written last, and only the shards that it lists belong to the corpus.
 """
 
 import uuid
@@ -50,6 +50,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = files.qualified(spark, folder)
+    if files.exists(spark, f"{folder}/manifest"):
+        raise FileExistsError(f"{folder} already holds a corpus.")
     id_type = vocabulary.narrowest_type(end_id)
     texts = identified_texts(docs)
     shard_count = max(measure(texts)[1] // shard_bytes + 1, spark.sparkContext.defaultParallelism)
