@@ -2,11 +2,11 @@
 
 import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.job_index import JOBS
 from tripmart.jobs.fact_build import write_fact
@@ -18,6 +18,8 @@ from tripmart.sources.csv_files import ISO_DATE
 from tripmart.sources.dimensions import DimensionFiles
 from tripmart.sources.stage import FILE_PATTERN
 
+Job = Callable[..., DataFrame]
+
 
 def _dataset(name: str) -> Dataset:
     known = {dataset.name: dataset for dataset in DATASETS}
@@ -72,18 +74,18 @@ def _unused(spark: SparkSession, args: Namespace) -> None:
         print(folder)
 
 
-def _job_options(name: str) -> list[inspect.Parameter]:
+def _job_options(job: Job) -> list[inspect.Parameter]:
     """A job's parameters after the session and the data folder."""
-    return list(inspect.signature(JOBS[name]).parameters.values())[2:]
+    return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _job_purpose(name: str) -> str:
-    return inspect.getdoc(JOBS[name]).splitlines()[0]
+def _job_purpose(job: Job) -> str:
+    return inspect.getdoc(job).splitlines()[0]
 
 
 def _job(spark: SparkSession, args: Namespace) -> None:
-    options = {option.name: getattr(args, option.name) for option in _job_options(args.name)}
-    result = JOBS[args.name](spark, args.data_dir, **options)
+    options = {option.name: getattr(args, option.name) for option in _job_options(args.job)}
+    result = args.job(spark, args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
         print(f"Saved the result to {args.save}.")
@@ -91,22 +93,23 @@ def _job(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
-def _add_jobs(parser: ArgumentParser) -> None:
+def add_job_commands(parser: ArgumentParser, jobs: Mapping[str, Job]) -> None:
     """Give every job a command, with an option for each of its parameters."""
     commands = parser.add_subparsers(dest="name", required=True, metavar="NAME")
-    for name in JOBS:
-        job = commands.add_parser(name, description=_job_purpose(name))
-        job.add_argument("data_dir", help="folder with the input tables")
-        job.add_argument("--save", help="write the whole result to this new Parquet folder")
-        for option in _job_options(name):
+    for name, job in jobs.items():
+        purpose = _job_purpose(job)
+        command = commands.add_parser(name, description=purpose, help=purpose.replace("%", "%%"))
+        command.add_argument("data_dir", help="folder with the input tables")
+        command.add_argument("--save", help="write the whole result to this new Parquet folder")
+        for option in _job_options(job):
             kind, *_ = get_args(option.annotation) or [option.annotation]
-            job.add_argument(
+            command.add_argument(
                 f"--{option.name.replace('_', '-')}",
                 type=date.fromisoformat if kind is date else kind,
                 default=option.default,
                 help="default: %(default)s",
             )
-        job.set_defaults(action=_job)
+        command.set_defaults(action=_job, job=job)
 
 
 def build_parser() -> ArgumentParser:
@@ -150,7 +153,7 @@ def build_parser() -> ArgumentParser:
     unused = add("unused", parents=[one_dataset, warehouse], help="list a table's old folders")
     unused.set_defaults(action=_unused)
 
-    _add_jobs(add("job", help="run one of the listed jobs on a folder of input tables"))
+    add_job_commands(add("job", help="run a job on a folder of input tables"), JOBS)
     add("list", help="list the jobs")
     return parser
 
@@ -159,8 +162,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name in JOBS:
-            print(f"{name:27}{_job_purpose(name)}")
+        for name, job in JOBS.items():
+            print(f"{name:27}{_job_purpose(job)}")
         return
     with build_session(f"tripmart {args.command}") as spark:
         args.action(spark, args)
