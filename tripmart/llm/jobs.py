@@ -117,3 +117,20 @@ def _label_scores(
     model = train(docs, labels.where(~held_out).select("doc_id", F.col(label).alias("label")))
     scores = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        toxicity_scores,
+        document_languages,
+        exact_copies,
+        near_copies,
+        near_vectors,
+        repeated_passages,
+        source_mix,
+        packed_pieces,
+        token_corpus,
+    )
+}
