@@ -22,7 +22,8 @@ from tripmart.llm.tokens import Encoder, Vocabulary
 VOCABULARY = Vocabulary.load()
 TOKENIZER = Tokenizer.from_str(VOCABULARY.definition)
 ENCODER = Encoder(VOCABULARY, 7)
-FRAGMENTS = [*" \n\r\t.,'!1sé×語  \u0085\x1c\0😀", "  ", "the", "'re", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\t.,'!#1s\xad\x7fé×語\u00a0\u2003\u0085\x1c\0😀"]
+FRAGMENTS += ["  ", "the", "'re", "<|endoftext|>"]
 
 
 def made_up_texts():

@@ -22,6 +22,8 @@ _PIECE_COLUMNS = "doc_id long, start long, length long, doc_tokens long, ids bin
 # Pieces are packed in pools, each a random share of the corpus with about this much at most.
 _POOL_BYTES = 2**23
 _POOL_DOCUMENTS = 2**14
+# Each attempt has at least this share more windows than the one before.
+_LEAST_RISE = 0.004
 
 
 def pack_documents(
@@ -125,7 +127,7 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[Window]:
     window_count, excess = 0, sum(lengths)
     windows: list[Window] = []
     while excess:
-        window_count += -(-excess // capacity)
+        window_count += max(-(-excess // capacity), int(window_count * _LEAST_RISE))
         windows = difference(lengths, window_count)
         excess = sum(max(load - capacity, 0) for load, _ in windows)
     return windows

@@ -24,11 +24,8 @@ _CACHE_BYTES = 2**23
 _BYTES_PER_CALL = 2**13
 # A space and Latin letters: the byte-level pre-tokenizer never divides these further.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$"
-# Byte-level vocabularies show these bytes as themselves, and the others as U+0100 and onwards.
-_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_STAND_INS = {
-    byte: 0x100 + rank for rank, byte in enumerate(sorted({*range(0x100)} - _VISIBLE_BYTES))
-}
+# Punctuation that is never part of the word before it, nor of a special token.
+_MARKS = "!#$%&*,.:;?"
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -36,6 +33,11 @@ _BYTES = np.arange(0x100)
 _BEGINS_NO_SPACE = (_BYTES > ord(" ")) & ~np.isin(_BYTES, _WIDE_SPACE_LEADS)
 _IS_ASCII_GRAPHIC = (_BYTES > ord(" ")) & (_BYTES < 0x7F)
 _IS_ASCII_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(_BYTES, list(_MARKS.encode()))
+# Byte-level vocabularies show the visible Latin-1 characters as they are, and the other bytes as
+# U+0100 and onwards.
+_IS_VISIBLE = _IS_ASCII_GRAPHIC | ((_BYTES > 0xA0) & (_BYTES != 0xAD))
+_SHOWN_AS = np.where(_IS_VISIBLE, _BYTES, 0xFF + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def _is_word_wise(settings: dict) -> bool:
         and settings["normalizer"] is None
         and not settings["model"].get("dropout")
         and all(
-            re.fullmatch(r"<[^\s.,]*>", token["content"])
+            re.fullmatch(rf"<[^\s{_MARKS}]*>", token["content"])
             and not (token["lstrip"] or token["rstrip"])
             for token in settings["added_tokens"]
         )
@@ -126,7 +128,7 @@ class Encoder:
     def _encode_plain(self, words: pa.Array) -> pa.Array:
         """Hand words that need no splitting straight to the tokenizer's model."""
         content, offsets = from_binary(words)
-        shown, bounds = content.tobytes().decode("latin-1").translate(_STAND_INS), offsets.tolist()
+        shown, bounds = _SHOWN_AS[content].tobytes().decode("utf-16-le"), offsets.tolist()
         tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
         for start, stop in zip(bounds, bounds[1:]):
             for token in tokenize(shown[start:stop]):
@@ -147,14 +149,14 @@ class Encoder:
 def _word_cuts(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts, and places where the byte-level pre-tokenizer is sure to cut.
 
-    Those lie before the last space ahead of a word, between a letter and a comma or full stop,
+    Those lie before the last space ahead of a word, between an ASCII letter and a mark,
     and on both sides of a lone line break.
     """
-
-    def inner(character: str) -> np.ndarray:
-        return np.flatnonzero(content[1:-1] == ord(character)) + 1
-
-    spaces, marks, breaks = inner(" "), np.append(inner(","), inner(".")), inner("\n")
+    inner = content[1:-1]
+    spaces, marks, breaks = (
+        np.flatnonzero(found) + 1
+        for found in (inner == ord(" "), _IS_MARK[inner], inner == ord("\n"))
+    )
     breaks = breaks[_IS_ASCII_GRAPHIC[content[breaks - 1]] & _BEGINS_NO_SPACE[content[breaks + 1]]]
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[spaces] = _BEGINS_NO_SPACE[content[spaces + 1]]
