@@ -5,10 +5,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import by_id, classes_of, documents, prose, with_odd_ids
 from tripmart.llm import jaccard_join, jobs
+from tripmart.llm.arrays import to_matrix
 from tripmart.llm.jaccard_join import JaccardSettings, drop_near_duplicates, jaccard_classes
 
 
@@ -77,6 +79,18 @@ def test_pruning_bound_is_where_the_posterior_passes_the_tolerance():
         assert posterior(least - 1, compared) < 1e-3 <= posterior(least, compared)
 
 
+def test_pruning_drops_pairs_that_share_half_and_keeps_those_at_the_threshold():
+    source, texts = random.Random(2), []
+    for words in (prose(source, 104) for _ in range(300)):
+        texts += [" ".join(words[: shared + 4]) for shared in (100, 80, 50)]
+    rows = pa.record_batch({"id": range(900), "text": texts})
+    signed = jaccard_join._sign(rows, JaccardSettings())
+    bands, whole = to_matrix(signed["signature"]).T, np.arange(0, 900, 3)
+    similar, _ = jaccard_join._prune(bands, whole, whole + 1, JaccardSettings())
+    half, _ = jaccard_join._prune(bands, whole, whole + 2, JaccardSettings())
+    assert len(similar) == 300 and len(half) <= 3
+
+
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError):
         JaccardSettings(band_size=8)

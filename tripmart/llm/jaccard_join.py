@@ -175,21 +175,40 @@ def _survivors(
     rows: pa.RecordBatch, offsets: np.ndarray, settings: JaccardSettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that belong to their tile's band and outlast the pruning, by left row."""
-    signatures = to_matrix(rows["signature"])
+    bands = np.ascontiguousarray(to_matrix(rows["signature"]).T)
     own_band = rows["bucket"].to_numpy() >> _BAND_SHIFT
-    lefts, rights = [], []
+    survivors = [np.zeros((2, 0), np.int64)]
     for left, right in tile_pairs(rows["side"].to_numpy(), offsets):
-        mismatches = np.zeros(len(left), np.int64)
-        for bands, least in settings.steps:
-            differences = signatures[left, bands] ^ signatures[right, bands]
-            is_earlier = np.arange(bands.start, bands.stop) < own_band[left, None]
-            mismatches += np.count_nonzero(differences.view(np.uint8), axis=1)
-            stays = bands.stop * settings.band_size - mismatches >= least
-            stays &= ~((differences == 0) & is_earlier).any(axis=1)
-            left, right, mismatches = left[stays], right[stays], mismatches[stays]
-        lefts.append(left)
-        rights.append(right)
-    return np.concatenate(lefts), np.concatenate(rights)
+        owned = _first_met_here(bands, own_band, left, right)
+        survivors.append(_prune(bands, left[owned], right[owned], settings))
+    left, right = np.concatenate(survivors, axis=1)
+    return left, right
+
+
+def _first_met_here(
+    bands: np.ndarray, own_band: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """The numbers of the pairs that agree on no band before their own."""
+    pairs = np.arange(len(left))
+    for number, band in enumerate(bands[: own_band.max()]):
+        # No band is negative, so rows whose own band has been reached agree with nothing.
+        earlier = np.where(number < own_band, band, -1)
+        pairs = pairs[earlier[left[pairs]] != band[right[pairs]]]
+    return pairs
+
+
+def _prune(
+    bands: np.ndarray, left: np.ndarray, right: np.ndarray, settings: JaccardSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Compare the pairs' values step by step, and drop each as soon as it is hopeless."""
+    mismatches = np.zeros(len(left), np.int16)
+    for step, least in settings.steps:
+        for band in bands[step]:
+            differs = (band[left] ^ band[right]).view(np.uint8) != 0
+            mismatches += np.bitwise_count(differs.view(np.uint64))
+        stays = step.stop * settings.band_size - mismatches >= least
+        left, right, mismatches = left[stays], right[stays], mismatches[stays]
+    return left, right
 
 
 def _shortlist(
