@@ -2,8 +2,7 @@
 
 ``date_trunc``, ``timestampdiff`` and a cast to ``timestamp`` move a wall-clock time into the
 session's time zone, which shifts times near a daylight-saving change. ``to_date``, ``hour`` and
-subtraction do not, but build several calendar objects for every value. Here a time is a count of
-microseconds on its own clock, and the rest is whole-number arithmetic.
+subtraction do not, so everything here is built from those.
 """
 
 from pyspark.sql import Column
@@ -14,38 +13,31 @@ MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
-# Given any format, to_timestamp_ltz and to_timestamp_ntz change a time's type without moving it.
-_ANY_FORMAT = "'yyyy'"
+_START_OF_1970 = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _micros(time: str) -> str:
-    return f"unix_micros(to_timestamp_ltz(CAST({time} AS timestamp_ntz), {_ANY_FORMAT}))"
-
-
-def _day_number(time: str) -> str:
-    # Division rounds towards zero, so times before 1970 would fall on the following day.
-    since_1970 = f"int({_micros(time)} DIV {MICROS_PER_DAY})"
-    return f"IF({_micros(time)} < 0, unix_date(to_date({time})), {since_1970})"
+def _exact_seconds(start: str, end: str) -> str:
+    return f"CAST(({end}) - ({start}) AS decimal(18, 6))"
 
 
 def to_micros(time: str) -> Column:
     """A time as the microseconds since the start of 1970 on the same clock."""
-    return F.expr(_micros(time))
+    return F.expr(f"bigint({_exact_seconds(_START_OF_1970, time)} * {MICROS_PER_SECOND})")
 
 
 def from_micros(micros: str) -> Column:
     """The inverse of :func:`to_micros`."""
-    return F.expr(f"to_timestamp_ntz(timestamp_micros({micros}), {_ANY_FORMAT})")
-
-
-def day_number(time: str) -> Column:
-    """The calendar day of a time, counted as ``unix_date`` does."""
-    return F.expr(_day_number(time))
+    return F.expr(f"{_START_OF_1970} + INTERVAL '0.000001' SECOND * ({micros})")
 
 
 def day_of(time: str) -> Column:
     """The calendar day of a time."""
-    return F.date_from_unix_date(day_number(time))
+    return F.expr(f"to_date({time})")
+
+
+def day_number(time: str) -> Column:
+    """The calendar day of a time, counted as ``unix_date`` does."""
+    return F.unix_date(day_of(time))
 
 
 def month_of(time: str) -> Column:
@@ -55,14 +47,14 @@ def month_of(time: str) -> Column:
 
 def hour_of(time: str) -> Column:
     """The hour of the day, from 0 to 23."""
-    return F.expr(f"int(pmod({_micros(time)}, {MICROS_PER_DAY}) DIV {MICROS_PER_HOUR})")
+    return F.expr(f"hour({time})")
 
 
 def iso_weekday(time: str) -> Column:
-    """The day of the week, from Monday (1) to Sunday (7). 1970 began on a Thursday."""
-    return F.expr(f"pmod({_day_number(time)} + 3, 7) + 1")
+    """The day of the week, from Monday (1) to Sunday (7)."""
+    return F.weekday(day_of(time)) + 1
 
 
 def seconds_between(start: str, end: str) -> Column:
     """Seconds from ``start`` to ``end``, with fractions; negative if ``end`` comes first."""
-    return F.expr(f"({_micros(end)} - {_micros(start)}) / {MICROS_PER_SECOND}")
+    return F.expr(f"double({_exact_seconds(start, end)})")
