@@ -18,7 +18,7 @@ FIRST, SECOND = LONG[:40_000], LONG[40_000:80_000]
 TEXTS = dict(
     enumerate(
         [
-            *("a b", "a \t\r\n\x0b\x0c b", "a\nb", " a b", "a b ", "A b", "a b", "a\x1cb"),
+            *("a b", "a \t\r\n\x0b\x0c b", "a\nb", " a b", "a b ", "A b", "a\u00a0b", "a\x1cb"),
             *(None, "", " ", "\n\n", "é 語", "é\t語", "x" * 50_000, "x" * 50_001),
             *(LONG, LONG.replace(" ", "\n "), LONG[:-1] + "!", FIRST + SECOND, SECOND + FIRST),
             *["one of many copies"] * 40,
@@ -54,7 +54,7 @@ def test_dropping_keeps_one_whole_row_per_text(spark):
 def test_invalid_utf8_is_replaced(spark):
     # The broken bytes are made up for this test.
     docs = spark.range(2).select(F.col("id").alias("doc_id"), F.expr("string(X'61FF') AS text"))
-    digest = hashlib.sha256("a�".encode()).hexdigest()
+    digest = hashlib.sha256("a\ufffd".encode()).hexdigest()
     groups = by_id(exact_duplicates(docs), "keep_id", "text_sha256")
     assert groups == {0: (0, digest), 1: (0, digest)}
 

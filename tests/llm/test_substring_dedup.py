@@ -9,7 +9,8 @@ import pytest
 
 from tests.comparing import assert_matches_sql
 from tests.llm.corpora import by_id, documents, prose, with_odd_ids
-from tripmart.llm import jobs, substring_dedup
+from tripmart.llm import jobs
+from tripmart.llm.parcels import ParcelPost
 from tripmart.llm.substring_dedup import KEPT_WORDS_SQL, remove_repeats, repeated_spans
 
 
@@ -38,7 +39,7 @@ def assert_as_brute_force(spark, texts, width):
 def test_dense_repeats_of_a_tiny_vocabulary(spark, width):
     source = random.Random(width)
     texts = {
-        doc_id: "".join(source.choices(["a ", "b\n", "é\t ", "a b "], k=source.randrange(60)))
+        doc_id: "".join(source.choices(["a ", "b\n", "é\t ", "a\u00a0b "], k=source.randrange(60)))
         for doc_id in [-(2**63), 2**63 - 1, *source.sample(range(10**12), 60)]
     }
     assert_as_brute_force(spark, texts | {1: None, 2: "", 3: " \r\n"}, width)
@@ -62,10 +63,35 @@ def test_only_later_occurrences_have_spans(spark):
     assert by_id(repeated_spans(docs, 2), "spans") == {2: ([(1, 4)],)}
 
 
-def test_a_passage_that_every_text_has_does_not_fill_one_bucket():
-    rows = pa.record_batch({"doc_id": range(5000), "text": ["all rights reserved"] * 5000})
-    parcels = pa.Table.from_batches(substring_dedup._hash_windows(rows, 3, buckets=50)).to_pandas()
-    assert parcels.groupby("bucket")["count"].sum().max() < 150
+def test_a_passage_that_every_text_has_does_not_fill_one_bucket(spark, monkeypatch):
+    deliver, fullest = ParcelPost.deliver, []
+
+    def weigh_and_deliver(post, parcels, *work):
+        fullest.append(max(row[1] for row in parcels.groupBy("destination").sum("count").collect()))
+        return deliver(post, parcels, *work)
+
+    monkeypatch.setattr(ParcelPost, "deliver", weigh_and_deliver)
+    docs = documents(spark, [(doc_id, "all rights reserved") for doc_id in range(4000)])
+    assert repeated_spans(docs, 3).count() == 3999
+    assert len(fullest) == 2 and max(fullest) < 600
+
+
+@pytest.mark.parametrize("max_destinations", [3, 100])
+def test_parcels_unite_each_key_s_records_with_or_without_hubs(spark, max_destinations):
+    post = ParcelPost(11, ("key", "value"), max_destinations)
+
+    def send(batches):
+        for values in (batch["id"].to_numpy() for batch in batches):
+            yield from post.pack(values % 500, {"key": values % 500, "value": values})
+
+    def receive(records):
+        yield pa.record_batch({name: [values.tolist()] for name, values in records.items()})
+
+    parcels = spark.range(-5000, 5000, numPartitions=4).mapInArrow(send, post.schema)
+    buckets = post.deliver(parcels, receive, "key array<long>, value array<long>").collect()
+    assert len(buckets) == 11 and sum(len(set(keys)) for keys, _ in buckets) == 500
+    arrived = sorted(pair for keys, values in buckets for pair in zip(values, keys))
+    assert arrived == [(value, value % 500) for value in range(-5000, 5000)]
 
 
 def test_no_documents_give_no_rows(spark):

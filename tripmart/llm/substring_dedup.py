@@ -1,23 +1,14 @@
 """Removing passages that repeat earlier ones, found by Rabin-Karp hashes of all word windows."""
 
-from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tripmart.llm.arrays import (
-    from_binary,
-    offsets_of,
-    ranges,
-    run_offsets,
-    text_slices,
-    to_binary,
-    to_lists,
-)
+
+from tripmart.llm.arrays import offsets_of, ranges, run_offsets, text_slices, to_lists
+from tripmart.llm.parcels import ParcelPost, Records
 from tripmart.llm.tables import identified_texts, measure, store
 from tripmart.llm.words import RollingHash, scramble, split_words
 
@@ -50,119 +41,109 @@ SELECT doc_id,
 FROM texts LEFT JOIN kept USING (doc_id)
 """
 
-# Bytes of text whose windows make up one bucket, which a task holds in memory.
-_BUCKET_BYTES = 2**23
+BUCKET_BYTES = 2**23
+
 _SLICE_BYTES = 2**22
 _SPANS_TYPE = "array<struct<start: int, stop: int>>"
-# A parcel holds the windows that a task sends to one bucket at a time. A row per window would take
-# far more space. Windows already known to repeat travel without their hashes.
-_PARCEL_COLUMNS = (
-    "bucket long, count long, hashes binary, lowest_id long, id_gaps binary, starts binary"
-)
-
 
-class _Windows(NamedTuple):
-    """Windows, each named by its document and the number of its first word."""
 
-    doc_ids: np.ndarray
-    starts: np.ndarray
-
-    def take(self, chosen: np.ndarray) -> "_Windows":
-        return _Windows(self.doc_ids[chosen], self.starts[chosen])
-
-
-def repeated_spans(docs: DataFrame, width: int = 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, width: int = 20, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Find the words covered by a run of ``width`` words that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or further up in the same one. Returns
     ``doc_id`` and ``spans`` for the documents that have any: maximal intervals of word numbers,
     counted from 0, in order and without their ``stop``.
 
-    Windows count as equal if they fall into the same bucket and have the same 64-bit hash. The
-    bucket comes from a second hash and holds a few million windows at most, so at any corpus size
-    a window is mistaken for another with a chance below 1e-12. Each slice of texts sends a window
-    only once, so even the most common passage does not swell its bucket.
+    Windows count as equal if they fall into the same bucket and have the same 64-bit hash. A
+    second hash picks the bucket, which holds the windows of ``bucket_bytes`` of text and takes
+    some twenty times that in memory. By default a window is thus mistaken for another with a
+    chance below 1e-12, at any corpus size. Each slice of texts sends a content only once, so even
+    the most common passage does not swell its bucket.
 
     Texts of fewer than ``width`` words have no windows. Null and repeated ids follow
     ``one_row_per_id``.
     """
-    return _find_spans(identified_texts(docs), width)
+    return _find_spans(identified_texts(docs), width, bucket_bytes)
 
 
-def remove_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = 20, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Cut the :func:`repeated_spans` out of every document.
 
     Returns ``doc_id``, ``n_words``, ``n_removed``, the ``spans``, and as ``text`` the kept words
     joined by single spaces. A null or blank text has no words, and no documents give no rows.
     """
     texts = identified_texts(docs)
-    spans = store(_find_spans(texts, width))
+    spans = store(_find_spans(texts, width, bucket_bytes))
     return texts.join(spans, "doc_id", "left").mapInArrow(
         _cut_spans, f"doc_id long, n_words long, n_removed long, spans {_SPANS_TYPE}, text string"
     )
 
 
-def _find_spans(texts: DataFrame, width: int) -> DataFrame:
+def _find_spans(texts: DataFrame, width: int, bucket_bytes: int) -> DataFrame:
+    """Shuffle the windows by content to count them, and the repeats by document to merge them."""
     if width < 1:
         raise ValueError("A window must hold at least one word.")
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(measure(texts)[1] // _BUCKET_BYTES + 1, partitions)
+    buckets = max(measure(texts)[1] // bucket_bytes + 1, partitions)
+    by_content = ParcelPost(buckets, ("doc_id", "start", "hash", "is_repeat"))
+    by_document = ParcelPost(buckets, ("doc_id", "start"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
-            yield from _hash_windows(rows, width, buckets)
-
-    windows = texts.mapInArrow(send, _PARCEL_COLUMNS)
-    repeats = _map_buckets(windows, buckets, lambda got: _repeats(got, buckets), _PARCEL_COLUMNS)
-    span_columns = f"doc_id long, spans {_SPANS_TYPE}"
-    return _map_buckets(repeats, buckets, lambda got: _merge_windows(got, width), span_columns)
-
-
-def _map_buckets(
-    parcels: DataFrame,
-    buckets: int,
-    work: Callable[[pa.Table], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
-    """Bring the parcels of each bucket together in a task of their own."""
-
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            yield from work(pa.Table.from_batches(received))
-
-    return parcels.repartitionById(buckets, F.col("bucket").cast("int")).mapInArrow(receive, schema)
+            windows, second_hashes = _hash_windows(rows, width)
+            windows["is_repeat"] = is_repeat = _is_later(windows)
+            yield from by_content.pack(second_hashes[~is_repeat], _take(windows, ~is_repeat))
+            # Repeats within the slice need no more counting, so any bucket can pass them on.
+            repeats = _take(windows, is_repeat)
+            repeats["hash"][:] = 0
+            yield from by_content.pack(repeats["doc_id"], repeats)
+
+    def count(windows: Records) -> Iterator[pa.RecordBatch]:
+        is_repeat, is_open = windows["is_repeat"] == 1, windows["is_repeat"] == 0
+        is_repeat[is_open] = _is_later(_take(windows, is_open))
+        repeats = _take(windows, is_repeat)
+        return by_document.pack(repeats["doc_id"], repeats)
+
+    sent = texts.mapInArrow(send, by_content.schema)
+    return by_document.deliver(
+        by_content.deliver(sent, count, by_document.schema),
+        lambda repeats: _merge_windows(repeats, width),
+        f"doc_id long, spans {_SPANS_TYPE}",
+    )
 
 
-def _hash_windows(rows: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Send the first window of each content among some texts to that content's bucket."""
+def _hash_windows(rows: pa.RecordBatch, width: int) -> tuple[Records, np.ndarray]:
+    """Each window's ``doc_id``, ``start`` and ``hash``; and a second, independent hash."""
     words = split_words(rows["text"])
     places, offsets = words.windows(width)
-    windows = _Windows(
-        np.repeat(rows["doc_id"].to_numpy(), np.diff(offsets)),
-        places - np.repeat(words.offsets[:-1], np.diff(offsets)),
-    )
     word_hashes = words.hashes()
-    hashes = RollingHash(word_hashes).of(places, width)
-    routes = _routes(RollingHash(scramble(word_hashes)).of(places, width), buckets)
-    is_later = _is_later(hashes + routes, windows)
-    yield from _pack(windows.take(~is_later), routes[~is_later], hashes[~is_later])
-    yield from _pack_by_document(windows.take(is_later), buckets)
+    windows = {
+        "doc_id": np.repeat(rows["doc_id"].to_numpy(), np.diff(offsets)),
+        "start": places - np.repeat(words.offsets[:-1], np.diff(offsets)),
+        "hash": RollingHash(word_hashes).of(places, width).view(np.int64),
+    }
+    return windows, RollingHash(scramble(word_hashes)).of(places, width)
+
 
+def _take(windows: Records, chosen: np.ndarray) -> Records:
+    return {name: values[chosen] for name, values in windows.items()}
 
-def _repeats(parcels: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Find the repeats in a bucket, and send them to the buckets of their documents."""
-    windows = _unpack(parcels)
-    hashes, hash_offsets = from_binary(parcels["hashes"], np.uint64)
-    is_later = np.repeat(np.diff(hash_offsets) == 0, parcels["count"].to_numpy())
-    undecided = ~is_later
-    is_later[undecided] = _is_later(hashes, windows.take(undecided))
-    yield from _pack_by_document(windows.take(is_later), buckets)
+
+def _is_later(windows: Records) -> np.ndarray:
+    """Count the windows of each hash, and mark all but the earliest where there are several."""
+    codes = pa.array(windows["hash"]).dictionary_encode().indices.to_numpy()
+    several = np.flatnonzero(np.bincount(codes)[codes] > 1)
+    keys = windows["start"][several], windows["doc_id"][several], codes[several]
+    order = several[np.lexsort(keys)]
+    is_later = np.zeros(len(codes), bool)
+    is_later[order[1:]] = codes[order[1:]] == codes[order[:-1]]
+    return is_later
 
 
-def _merge_windows(parcels: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
+def _merge_windows(repeats: Records, width: int) -> Iterator[pa.RecordBatch]:
     """Join each document's repeated windows that overlap or touch."""
-    windows = _unpack(parcels)
-    doc_ids, starts = windows.take(np.lexsort((windows.starts, windows.doc_ids)))
+    order = np.lexsort((repeats["start"], repeats["doc_id"]))
+    doc_ids, starts = repeats["doc_id"][order], repeats["start"][order]
     gaps_so_far = np.cumsum(np.diff(starts, prepend=0) > width)
     runs = run_offsets(doc_ids, gaps_so_far)
     bounds = np.array([starts[runs[:-1]], starts[runs[1:] - 1] + width], np.int32)
@@ -171,69 +152,6 @@ def _merge_windows(parcels: pa.Table, width: int) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"doc_id": owners[offsets[:-1]], "spans": to_lists(spans, offsets)})
 
 
-def _is_later(hashes: np.ndarray, windows: _Windows) -> np.ndarray:
-    """Count the windows of each hash, and mark all but the earliest where there are several."""
-    codes = pa.array(hashes).dictionary_encode().indices.to_numpy()
-    repeated = np.flatnonzero(np.bincount(codes)[codes] > 1)
-    doc_ids, starts = windows.take(repeated)
-    order = repeated[np.lexsort((starts, doc_ids, codes[repeated]))]
-    is_later = np.zeros(len(hashes), bool)
-    is_later[order[1:]] = codes[order[1:]] == codes[order[:-1]]
-    return is_later
-
-
-def _routes(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (scramble(keys) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-
-
-def _pack(
-    windows: _Windows, routes: np.ndarray, hashes: np.ndarray | None = None
-) -> Iterator[pa.RecordBatch]:
-    if not len(routes):
-        return
-    order = np.argsort(routes, kind="stable")
-    (doc_ids, starts), routes = windows.take(order), routes[order]
-    offsets = run_offsets(routes)
-    count, lowest_id = len(offsets) - 1, doc_ids.min()
-    yield pa.record_batch(
-        {
-            "bucket": routes[offsets[:-1]].astype(np.int64),
-            "count": np.diff(offsets),
-            "hashes": [b""] * count if hashes is None else to_binary(hashes[order], offsets),
-            "lowest_id": np.full(count, lowest_id),
-            "id_gaps": _narrowed(doc_ids - lowest_id, offsets),
-            "starts": _narrowed(starts, offsets),
-        }
-    )
-
-
-def _pack_by_document(repeats: _Windows, buckets: int) -> Iterator[pa.RecordBatch]:
-    return _pack(repeats, _routes(repeats.doc_ids.view(np.uint64), buckets))
-
-
-def _unpack(parcels: pa.Table) -> _Windows:
-    counts = parcels["count"].to_numpy()
-    doc_ids = _widened(parcels["id_gaps"], counts)
-    doc_ids += np.repeat(parcels["lowest_id"].to_numpy(), counts)
-    return _Windows(doc_ids, _widened(parcels["starts"], counts))
-
-
-def _narrowed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Rows of 64-bit numbers without the high bytes that all of them leave at zero."""
-    width = max((int(values.view(np.uint64).max()).bit_length() + 7) // 8, 1)
-    return to_binary(values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width], offsets)
-
-
-def _widened(column: pa.ChunkedArray, counts: np.ndarray) -> np.ndarray:
-    """The numbers of :func:`_narrowed` rows, whose width may differ from row to row."""
-    widths = pc.binary_length(column).to_numpy() // counts
-    wide = np.zeros((counts.sum(), 8), np.uint8)
-    for width in np.unique(widths):
-        content, _ = from_binary(column.filter(widths == width))
-        wide[np.repeat(widths == width, counts), :width] = content.reshape(-1, width)
-    return wide.view("<i8").ravel()
-
-
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in text_slices(batches):
         words = split_words(rows["text"])
