@@ -14,20 +14,21 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 _START_OF_1970 = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def _exact_seconds(start: str, end: str) -> str:
-    return f"CAST(({end}) - ({start}) AS decimal(18, 6))"
+def _micros_between(start: str, end: str) -> Column:
+    return F.expr(f"(({end}) - ({start})) DIV {_MICROSECOND}")
 
 
 def to_micros(time: str) -> Column:
     """A time as the microseconds since the start of 1970 on the same clock."""
-    return F.expr(f"bigint({_exact_seconds(_START_OF_1970, time)} * {MICROS_PER_SECOND})")
+    return _micros_between(_START_OF_1970, time)
 
 
 def from_micros(micros: str) -> Column:
     """The inverse of :func:`to_micros`."""
-    return F.expr(f"{_START_OF_1970} + INTERVAL '0.000001' SECOND * ({micros})")
+    return F.expr(f"{_START_OF_1970} + {_MICROSECOND} * ({micros})")
 
 
 def day_of(time: str) -> Column:
@@ -57,4 +58,4 @@ def iso_weekday(time: str) -> Column:
 
 def seconds_between(start: str, end: str) -> Column:
     """Seconds from ``start`` to ``end``, with fractions; negative if ``end`` comes first."""
-    return F.expr(f"double({_exact_seconds(start, end)})")
+    return _micros_between(start, end) / MICROS_PER_SECOND
