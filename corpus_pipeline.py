@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function ``(spark, docs, sf_dir)`` of what the stage before it kept. All but the
-last return documents with their columns unchanged.
+last return documents with their columns unchanged, whatever those are named. Long texts count in
+full, and a stage that gets no documents returns none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,46 @@ END_ID = 1
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the documents that are not clearly in one of them."""
+    """Learn the corpus's languages, and drop the documents that are not clearly in one of them.
+
+    Texts that are null, empty or without a letter go. A null ``lang`` only means that nothing is
+    learned from the row, but without any ``lang`` all rows go. Ids play no part in the verdict.
+    """
     return drop_rejected(docs, train_language_id(docs))
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts differ only in white space."""
+    """Keep one of the documents whose texts differ only in white space: that with the least id.
+
+    Null and empty texts are equal. From here on, rows without an id go and one row stands for all
+    that share an id.
+    """
     return drop_exact_duplicates(docs)
 
 
 def keep_first_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of documents linked by 80% of their five-word shingles."""
+    """Keep one of each group of documents linked by 80% of their five-word shingles.
+
+    The least id stays. A text of under five words, or a null one, links only with the same words.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources, and leave out the surplus of those that would dominate."""
+    """Interleave the sources, and leave out the surplus of those that would dominate.
+
+    Null and very rare sources count as one. Texts are not looked at, and a hash of the id decides
+    which documents are surplus.
+    """
     return mixed_documents(docs, tempered_weights(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 2048 ids."""
+    """Tokenize the documents, and place their pieces in sequences of 2048 ids.
+
+    Each document ends in ``END_ID``, which is all that a null or empty text gives. The pieces are
+    ready for ``assemble_sequences``.
+    """
     return pack_documents(docs, Vocabulary.load(), END_ID)
 
 

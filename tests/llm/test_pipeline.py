@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import documents, prose
 from tripmart.llm import jobs
@@ -52,3 +54,19 @@ def test_run_packs_most_of_the_table_and_no_copies(spark, small_dir):
     texts = dict(jobs.read_table(spark, small_dir).select("doc_id", "text").collect())
     packed = {row.doc_id for row in corpus_pipeline.run(spark, small_dir).collect()}
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.85 * len(texts)
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("exact_dedup", [1, 3, 4]),
+        ("jaccard_join", [1, 4]),
+        ("mixing", [1, 2, 3, 4]),
+        ("packing", [1, 2, 3, 4]),
+    ],
+)
+def test_a_later_stage_needs_no_earlier_one_to_clear_odd_rows(spark, name, expected):
+    rows = [(1, None), (2, ""), (3, " "), (4, "a word"), (4, "a word"), (None, "nameless")]
+    docs = documents(spark, [(*row, None, None) for row in rows], *COLUMNS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert sorted(row.doc_id for row in result.collect()) == expected
