@@ -6,13 +6,16 @@ may have any name. A null text is an empty text.
 Operators whose results refer to documents by id follow one rule, that of :func:`one_row_per_id`.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.broadcast import broadcast_if_few
 from tripmart.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A little less than the largest slice of texts that a task works on at a time.
+_BATCH_BYTES = 7 * 2**19
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -60,8 +63,19 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", least: str = "text") ->
     return packed.join(repeated, key, "left_anti").select("row.*").union(chosen.select("row.*"))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session sets a size itself.
+
+    Batches of the default size lie in several copies outside the heap and in the Python workers,
+    where they take hundreds of megabytes that an executor's memory settings do not cover.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of each document, neither of them null."""
+    """``doc_id`` and ``text`` of each document, neither of them null, ready for Python tasks."""
+    limit_batches(docs.sparkSession)
     return one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")).select(
         "doc_id", clean_text()
     )
