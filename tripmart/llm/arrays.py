@@ -3,6 +3,8 @@
 Row ``i`` holds ``values[offsets[i]:offsets[i + 1]]``, as in Arrow's own lists and strings.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -62,10 +64,23 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Divide batches between rows, into slices with about ``limit`` bytes of ``text`` at most."""
+    release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
         for rows in portions(sizes, limit):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    A worker serves one kind of task after another. Arrow and the C library would each keep their
+    own high-water mark, and an executor would have to hold the sum of both for every worker.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

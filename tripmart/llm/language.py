@@ -144,7 +144,7 @@ def _logits(
     distinct word.
     """
     sums, sizes = [], []
-    for some in in_slices(texts, 2**24 // max(subword_logits.shape[1], 8)):
+    for some in in_slices(texts, 2**23 // max(subword_logits.shape[1], 8)):
         words = split_words(some)
         columns, offsets = _subwords(words.vocabulary, settings)
         word_logits = row_sums(sum(subword_logits.take(row, axis=0) for row in columns), offsets)
