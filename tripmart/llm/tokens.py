@@ -92,6 +92,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # The model's own cache outlives it, so every task would leave some megabytes behind.
+        if resize_cache := getattr(self._tokenizer.model, "_resize_cache", None):
+            resize_cache(0)
         self._is_word_wise = vocabulary.is_word_wise
         self._end_id = end_id
         self._type = vocabulary.narrowest_type(end_id)
