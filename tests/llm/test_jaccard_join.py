@@ -55,6 +55,15 @@ def test_groups_chains_and_odd_texts_in_many_tiles(spark, monkeypatch, set_conf)
     assert by_id(result, "n_links", "class_id", "kept") == brute_force(texts)
 
 
+def test_a_crowd_of_variants_with_copies_a_fringe_and_distant_relatives(spark):
+    source = random.Random(3)
+    base = prose(source, 300)
+    rows = [edited(source, base, edits) for edits in [1] * 800 + list(range(2, 22)) * 5]
+    texts = {doc_id: " ".join(words) for doc_id, words in enumerate(rows + rows[::30])}
+    result = jaccard_classes(documents(spark, texts.items()))
+    assert by_id(result, "n_links", "class_id", "kept") == brute_force(texts)
+
+
 def test_pairs_at_the_threshold_go_and_those_just_below_stay(spark):
     source, texts = random.Random(1), {}
     for doc_id in range(0, 1200, 2):

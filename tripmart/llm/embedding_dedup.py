@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import from_matrix, offsets_of, to_matrix
+from tripmart.llm.cliques import settle_cliques, with_cliques
 from tripmart.llm.components import FINDING_COLUMNS, classify, report_links, representatives
 from tripmart.llm.tables import one_row_per_id, store, store_for_join
-from tripmart.llm.tiles import deal_to_tiles, map_tiles, shared_counts
+from tripmart.llm.tiles import map_tiles, shared_counts
 from tripmart.operators.broadcast import broadcast_if_few
 
 _LEVELS_PER_PASS = 6
@@ -59,7 +60,8 @@ def embedding_classes(vectors: DataFrame, settings: ForestSettings = ForestSetti
 
     Returns per vector: ``vec_id``, the number of other vectors it links with (``n_links``), the
     smallest id it reaches over links (``component_id``), and whether that is its own (``kept``).
-    Every link is verified in double precision and counted once, in the first leaf that has it.
+    Every link is verified in double precision and counted once, in the first leaf that has it. In
+    a large, tight clump, one comparison of each vector with the centre proves all links.
 
     A vector links with nothing if it is null, empty or zero, if a component is null or not finite,
     or if its label is null. Vectors of different lengths never link. Any number of copies costs as
@@ -78,14 +80,21 @@ def embedding_classes(vectors: DataFrame, settings: ForestSettings = ForestSetti
 
     members = _grow_forest(distinct, settings)
     leaves = members.groupBy("id").agg(F.collect_list("bucket").alias("leaves"))
-    details = distinct.drop("content").join(leaves, "id")
-    tiles = deal_to_tiles(members.withColumn("weight", F.lit(1)), settings.leaf_size)
+    settled, tiles = settle_cliques(
+        members.withColumn("weight", F.lit(1)),
+        settings.leaf_size,
+        lambda ids: distinct.select("id", "copies", "embedding").join(ids, "id", "left_semi"),
+        _distances,
+        radius=settings.gap,
+    )
+    details = with_cliques(distinct.drop("content"), settled).join(leaves, "id")
     findings = map_tiles(
         tiles.join(details, "id"),
         lambda rows, offsets: _compare(rows, offsets, settings.threshold),
         FINDING_COLUMNS,
     )
-    return classify(items, distinct, findings).toDF("vec_id", "n_links", "component_id", "kept")
+    classes = classify(items, distinct, findings.union(settled))
+    return classes.toDF("vec_id", "n_links", "component_id", "kept")
 
 
 def _grow_forest(vectors: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -161,6 +170,11 @@ def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _distances(anchors: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
+    """Each unit vector's distance from the anchors' median, which a few strays do not shift."""
+    return np.linalg.norm(_unit_vectors(rows) - np.median(_unit_vectors(anchors), axis=0), axis=1)
+
+
 def _compare(
     batch: pa.RecordBatch, offsets: np.ndarray, threshold: float
 ) -> Iterator[pa.RecordBatch]:
@@ -170,7 +184,8 @@ def _compare(
         ones, others = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
         left, right = np.nonzero(vectors[ones] @ vectors[others].T >= threshold)
         left, right = ones[left], others[right]
-        if (is_pair := left < right).any():
+        cliques = rows["clique"].to_numpy()
+        if (is_pair := (left < right) & (cliques[left] != cliques[right])).any():
             leaves = rows["leaves"].flatten().to_numpy()
             is_earlier = leaves < rows["bucket"][0].as_py()
             bounds = offsets_of(is_earlier)[offsets_of(rows["leaves"].value_lengths().to_numpy())]

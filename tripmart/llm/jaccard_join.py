@@ -8,6 +8,8 @@
    probability of reaching the threshold is below the tolerance (Satuluri and Parthasarathy, 2012).
 4. Only texts with a surviving candidate are fetched, and those pairs are verified on their
    whole sets of shingles.
+
+Candidates that the triangle inequality already decides (see ``cliques``) skip steps 3 and 4.
 """
 
 import math
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import from_matrix, offsets_of, ranges, text_slices, to_matrix
+from tripmart.llm.cliques import settle_cliques, with_cliques
 from tripmart.llm.components import FINDING_COLUMNS, classify, report_links, representatives
 from tripmart.llm.tables import (
     identified_texts,
@@ -31,7 +34,7 @@ from tripmart.llm.tables import (
     store,
     store_for_join,
 )
-from tripmart.llm.tiles import deal_to_tiles, map_tiles, shared_counts, tile_pairs
+from tripmart.llm.tiles import map_tiles, shared_counts, tile_pairs
 from tripmart.llm.words import RollingHash, scramble, split_words
 
 # A block of a bucket holds about this many shingles, and about 512 texts at most.
@@ -96,8 +99,9 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
     of the same words, and null and blank texts link with each other. Long texts count in full. No
     documents give no rows. Null and repeated ids follow ``one_row_per_id``.
 
-    Any number of copies costs as much as one. Texts that are all alike but all different are
-    compared pair by pair, to count their links, in tiles that spread over the cluster.
+    Any number of copies costs as much as one, and a large group of close variants of one text
+    costs one comparison each. Looser groups are compared pair by pair, to count their links, in
+    tiles that spread over the cluster.
     """
     texts = identified_texts(docs).toDF("id", "text")
     signed = store(
@@ -108,10 +112,17 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
     )
     distinct = store(representatives(signed))
     members = distinct.select(F.explode("signature").alias("bucket"), "id", "weight")
-    signatures = distinct.select("id", "copies", "signature")
+    settled, tiles = settle_cliques(
+        members,
+        _BLOCK_SHINGLES,
+        lambda ids: texts.join(ids, "id", "left_semi").join(distinct.select("id", "copies"), "id"),
+        lambda anchors, rows: _distances(anchors, rows, settings.shingle_words),
+        radius=1 - settings.threshold,
+    )
+    signatures = with_cliques(distinct.select("id", "copies", "signature"), settled)
     shortlist = store(
         map_tiles(
-            deal_to_tiles(members, _BLOCK_SHINGLES).join(signatures, "id"),
+            tiles.join(signatures, "id"),
             lambda rows, offsets: [_shortlist(rows, offsets, settings)],
             "bucket long, tile long, side byte, id long",
         )
@@ -123,7 +134,7 @@ def jaccard_classes(docs: DataFrame, settings: JaccardSettings = JaccardSettings
         lambda rows, offsets: _verify(rows, offsets, settings),
         FINDING_COLUMNS,
     )
-    return classify(signed, distinct, findings).withColumnRenamed("id", "doc_id")
+    return classify(signed, distinct, findings.union(settled)).withColumnRenamed("id", "doc_id")
 
 
 def drop_near_duplicates(
@@ -146,6 +157,24 @@ def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return [row[np.append(True, row[1:] != row[:-1])] for row in ordered]
 
 
+def _each_set(rows: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
+    for some in text_slices([rows]):
+        yield from _shingle_sets(some["text"], width)
+
+
+def _distances(anchors: pa.RecordBatch, rows: pa.RecordBatch, width: int) -> np.ndarray:
+    """Each text's Jaccard distance from the set of the shingles that most anchors hold."""
+    seen, holders = np.unique(np.concatenate(list(_each_set(anchors, width))), return_counts=True)
+    centre = seen[2 * holders > len(anchors)]
+    sizes, shared = np.transpose(
+        [
+            (len(shingles), len(np.intersect1d(shingles, centre, assume_unique=True)))
+            for shingles in _each_set(rows, width)
+        ]
+    )
+    return 1 - shared / (sizes + len(centre) - shared)
+
+
 def _sign(rows: pa.RecordBatch, settings: JaccardSettings) -> pa.RecordBatch:
     sets = _shingle_sets(rows["text"], settings.shingle_words)
     sizes = np.array([len(shingles) for shingles in sets])
@@ -174,12 +203,14 @@ def _sign(rows: pa.RecordBatch, settings: JaccardSettings) -> pa.RecordBatch:
 def _survivors(
     rows: pa.RecordBatch, offsets: np.ndarray, settings: JaccardSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that belong to their tile's band and outlast the pruning, by left row."""
+    """The open pairs that belong to their tile's band and outlast the pruning, by left row."""
     bands = np.ascontiguousarray(to_matrix(rows["signature"]).T)
     own_band = rows["bucket"].to_numpy() >> _BAND_SHIFT
+    cliques = rows["clique"].to_numpy()
     survivors = [np.zeros((2, 0), np.int64)]
     for left, right in tile_pairs(rows["side"].to_numpy(), offsets):
         owned = _first_met_here(bands, own_band, left, right)
+        owned = owned[cliques[left[owned]] != cliques[right[owned]]]
         survivors.append(_prune(bands, left[owned], right[owned], settings))
     left, right = np.concatenate(survivors, axis=1)
     return left, right
@@ -225,11 +256,7 @@ def _verify(
 ) -> Iterator[pa.RecordBatch]:
     # Pruning the shortlist again is cheaper than shuffling the pairs that survived before.
     left, right = _survivors(rows, offsets, settings)
-    sets = (
-        shingles
-        for some in text_slices([rows])
-        for shingles in _shingle_sets(some["text"], settings.shingle_words)
-    )
+    sets = _each_set(rows, settings.shingle_words)
     is_link = np.zeros(len(left), bool)
     for (start, stop), pairs in zip(pairwise(offsets), pairwise(np.searchsorted(left, offsets))):
         tile = [next(sets) for _ in range(start, stop)]

@@ -20,18 +20,22 @@ _PAIRS_PER_STEP = 2**17
 _MATRIX_CELLS = 2**22
 
 
-def deal_to_tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """Turn rows of ``bucket``, ``id`` and ``weight`` into ``bucket``, ``tile``, ``side``, ``id``.
-
-    In a tile of two blocks, side -1 is compared with side 1. In a tile of one block, every member
-    has side 0. A bucket with a single member has no tile.
-    """
+def shared_buckets(members: DataFrame, block_weight: int) -> DataFrame:
+    """Each ``bucket`` with several members: their ``count``, and the ``blocks`` they fill."""
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("count"), F.ceil(F.sum("weight") / block_weight).alias("blocks")
     )
-    shared = store_for_join(sizes.where("count > 1").drop("count"))
+    return store_for_join(sizes.where("count > 1"))
+
+
+def deal_to_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of these :func:`shared_buckets` as ``bucket``, ``tile``, ``side`` and ``id``.
+
+    In a tile of two blocks, side -1 is compared with side 1. In a tile of one block, every member
+    has side 0.
+    """
     return (
-        members.join(shared, "bucket")
+        members.join(buckets, "bucket")
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .selectExpr(
@@ -43,6 +47,32 @@ def deal_to_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     )
 
 
+def deal_across(members: DataFrame, block_weight: int) -> DataFrame:
+    """Tiles in which a bucket's members of ``side`` -1 meet those of side 1, but not each other.
+
+    Their numbers are negative, so a bucket can have these beside those of :func:`deal_to_tiles`.
+    """
+    side, block, other = F.col("side"), F.col("block"), F.col("other")
+    is_left = side < 0
+    lefts, rights = (
+        F.greatest(F.ceil(F.sum(F.when(here, F.col("weight"))) / block_weight), F.lit(1))
+        for here in (is_left, ~is_left)
+    )
+    sizes = members.groupBy("bucket").agg(
+        lefts.alias("lefts"), rights.alias("rights"), (F.min(side) < F.max(side)).alias("met")
+    )
+    own_blocks = F.when(is_left, F.col("lefts")).otherwise(F.col("rights"))
+    other_blocks = F.col("lefts") + F.col("rights") - own_blocks
+    left, right = F.when(is_left, block).otherwise(other), F.when(is_left, other).otherwise(block)
+    tile = -1 - (left * F.col("rights") + right)
+    return (
+        members.join(store_for_join(sizes.where("met").drop("met")), "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("id"), own_blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), other_blocks - 1)))
+        .select("bucket", tile.alias("tile"), side.cast("tinyint"), "id")
+    )
+
+
 def map_tiles(
     rows: DataFrame,
     compare: Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]],
