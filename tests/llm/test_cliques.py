@@ -19,7 +19,7 @@ def settle(spark, places, buckets, centre=np.median):
     points = frame(spark, rows, id=pa.int64(), copies=pa.int64(), place=pa.float64())
     settled, tiles = settle_cliques(
         members,
-        20,
+        10,
         lambda ids: points.join(ids, "id"),
         lambda anchors, rows: abs(rows["place"].to_numpy() - centre(anchors["place"].to_numpy())),
         radius=1.0,

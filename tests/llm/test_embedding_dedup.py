@@ -27,7 +27,7 @@ def test_deep_trees_find_pairs_and_clumps_off_the_origin(spark):
             scattered[:400] + source.normal(scale=0.24, size=(400, 32)),
             scattered[500] + source.normal(scale=0.15, size=(300, 32)),
             np.tile(scattered[501], (100, 1)),
-            scattered[501] + source.normal(scale=0.09, size=(300, 32)),
+            scattered[501] + source.normal(scale=0.09, size=(600, 32)),
         ]
     )
     source.shuffle(vectors)

@@ -55,7 +55,8 @@ def test_groups_chains_and_odd_texts_in_many_tiles(spark, monkeypatch, set_conf)
     assert by_id(result, "n_links", "class_id", "kept") == brute_force(texts)
 
 
-def test_a_crowd_of_variants_with_copies_a_fringe_and_distant_relatives(spark):
+def test_a_crowd_of_variants_with_copies_a_fringe_and_distant_relatives(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK_SHINGLES", 64 * jaccard_join._MIN_WEIGHT)
     source = random.Random(3)
     base = prose(source, 300)
     rows = [edited(source, base, edits) for edits in [1] * 800 + list(range(2, 22)) * 5]

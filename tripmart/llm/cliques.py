@@ -29,7 +29,8 @@ Fetch = Callable[[DataFrame], DataFrame]
 Distances = Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray]
 
 _ANCHORS = 15
-_LEAST_CROWD = 4 * _ANCHORS
+# In a smaller bucket, comparing the pairs costs less than the passes that find a clique.
+_LEAST_BLOCKS, _LEAST_CROWD = 8, 4 * _ANCHORS
 # Members this close to either bound join the fringe, so that rounding decides no link.
 _SLACK = 1e-9
 
@@ -43,7 +44,7 @@ def settle_cliques(
     clique into a tile, so the comparison must skip the pairs that :func:`with_cliques` marks alike.
     """
     buckets = shared_buckets(members, block_weight)
-    is_crowded = (F.col("blocks") > 1) & (F.col("count") >= _LEAST_CROWD)
+    is_crowded = (F.col("blocks") >= _LEAST_BLOCKS) & (F.col("count") >= _LEAST_CROWD)
     tiles = deal_to_tiles(members, buckets.where(~is_crowded))
     if buckets.where(is_crowded).isEmpty():
         return members.where("false").selectExpr("id", "0L AS links", "id AS reaches"), tiles
