@@ -39,6 +39,9 @@ def earliest_deadline_first(weights, blocks):
         # Sorting by deadline alone would let the large source run far ahead here.
         ({"big": 12} | dict.fromkeys("abcdefghijk", 1), 1),
         ({"big": 50, "a": 30, "b": 15, "c": 10}, 3),
+        # These never repeat within the mix, and blocks of the light sources wait for long.
+        ({"big": 100_003, "a": 9_001, "b": 7_919, "c": 401, "d": 97, "e": 89, "f": 1}, 1),
+        ({"big": 10**18 + 1, "a": 10**17, "b": 10**15 + 7}, 1),
     ],
 )
 def test_every_prefix_is_within_one_block_of_the_weights(spark, weights, block_size):
@@ -74,6 +77,22 @@ def test_tempered_weights_damp_large_sources_and_pool_rare_ones(spark):
     assert tempered_weights(docs) == {"big": 800, "a": 200, "b": 198, OTHER_SOURCES: 2}
 
 
+def test_a_rare_source_of_a_large_corpus_is_mixed_in_whole(spark):
+    sizes = {f"common{n}": 4990 + n for n in range(20)} | {"rare": 20}
+    docs = corpus(spark, sizes)
+    mix = mix_sources(docs, tempered_weights(docs)).where("selected").orderBy("position")
+    order = [row.source for row in mix.select("source").collect()]
+    assert Counter(order)["rare"] == 20
+    mean = sum(sizes.values()) / len(sizes)
+    quotas = {name: min(n, math.ceil(math.sqrt(mean * n))) for name, n in sizes.items()}
+    assert len(order) >= (total := sum(quotas.values()))
+    served = Counter()
+    for slot, name in enumerate(order):
+        assert served[name] * total < (slot + 1) * quotas[name]
+        served[name] += 1
+        assert served[name] * total > slot * quotas[name]
+
+
 def test_no_documents_or_no_weights_select_nothing(spark):
     assert mix_sources(corpus(spark, {}), tempered_weights(corpus(spark, {}))).collect() == []
     assert by_id(mix_sources(corpus(spark, {"a": 1}), {}), "selected", "slot") == {0: (False, None)}

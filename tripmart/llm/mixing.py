@@ -5,8 +5,7 @@ weight ``w`` is released at slot ``floor(j / w)`` and is due before slot ``ceil(
 slot goes to the released block with the earliest deadline. After any number ``t`` of slots, every
 source has then had less than one block more or fewer than ``w * t``.
 
-Weights are whole shares, so the schedule repeats after as many slots as there are shares. Only one
-period is worked out slot by slot; each document finds its place in a later one by arithmetic.
+Weights are whole shares and are never rounded. The slots are divided among tasks (see ``pfair``).
 Everything runs in Spark SQL.
 """
 
@@ -16,13 +15,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.pfair import product_type, schedule
 from tripmart.llm.tables import one_row_per_id, store, store_for_join
 from tripmart.operators.broadcast import broadcast_if_few
 from tripmart.operators.numbering import number_rows
 
 # The key of a weight that the null source and all sources without their own weight have together.
 OTHER_SOURCES = None
-MAX_PERIOD = 20_000
 
 Weights = Mapping[str | None, int]
 
@@ -63,37 +62,36 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: in
     shares = _lowest_terms(
         [weights.get(name, 0) * (count > 0) for name, count in zip([OTHER_SOURCES, *named], blocks)]
     )
-    period = max(sum(shares), 1)
-    if period > MAX_PERIOD:
-        raise ValueError(f"The weights must not add up to more than {MAX_PERIOD} in lowest terms.")
-
-    timetable = store(_one_period(docs.sparkSession, shares))
-    share = F.nullif(_of_stream(shares), F.lit(0))
-
-    def slot_of(block: Column) -> Column:
-        return _quotient(block, share) * period + F.col("phase")
-
+    total = max(sum(shares), 1)
+    # One slot more than there are blocks cannot be filled.
+    slots = sum(count for count, share in zip(blocks, shares) if share) + 1
+    cohorts = docs.sparkSession.range(1).select(
+        F.posexplode(F.lit(shares)).alias("cohort", "share"), F.lit(1).alias("members")
+    )
+    timetable = store(schedule(cohorts.where("share > 0"), total, slots))
+    timetable = timetable.withColumnRenamed("cohort", "stream")
     # Each stream's first missing block has the number of those it has.
-    unfilled = timetable.where(F.col("turn") == _of_stream(blocks) % share)
-    length = unfilled.agg(F.min(slot_of(_of_stream(blocks)))).first()[0] or 0
+    length = timetable.where(F.col("turn") == _of_stream(blocks)).agg(F.min("slot")).first()[0] or 0
 
     rank = F.col("number") - 1 - _of_stream([sum(sizes[:stream]) for stream in range(len(sizes))])
-    block = F.col("block")
-    selected = F.coalesce(slot_of(block) < length, F.lit(False))
+    share = F.nullif(_of_stream(shares), F.lit(0))
+    block, slot = F.col("block"), F.col("slot")
+    whole = F.lit(total).cast(product_type(total, sum(sizes)))
+    selected = F.coalesce(slot < length, F.lit(False))
     return (
         rows.withColumn("block", _quotient(rank, F.lit(block_size)))
-        .withColumn("turn", block % share)
-        .join(broadcast_if_few(timetable, period), ["stream", "turn"], "left")
+        .withColumn("turn", block)
+        .join(broadcast_if_few(timetable, slots), ["stream", "turn"], "left")
         .select(
             "doc_id",
             "source",
-            (_of_stream(shares) / period).alias("weight"),
+            (_of_stream(shares) / total).alias("weight"),
             "block",
-            _quotient(block * period, share).alias("release"),
-            _quotient((block + 1) * period + share - 1, share).alias("deadline"),
+            _quotient(block * whole, share).alias("release"),
+            _quotient((block + 1) * whole + share - 1, share).alias("deadline"),
             selected.alias("selected"),
-            F.when(selected, slot_of(block)).alias("slot"),
-            F.when(selected, slot_of(block) * block_size + rank % block_size).alias("position"),
+            F.when(selected, slot).alias("slot"),
+            F.when(selected, slot * block_size + rank % block_size).alias("position"),
         )
     )
 
@@ -115,45 +113,15 @@ def tempered_weights(
     """Weights that damp the large sources and can be met without repeating a document.
 
     A source of up to the mean size weighs what it holds, and a larger one grows only with the
-    power ``exponent`` of its size. The weights are rounded down to ``resolution`` shares in all.
-    Sources with less than ``min_share`` of those are pooled as ``OTHER_SOURCES``, which bounds the
-    result however many sources there are.
+    power ``exponent`` of its size. Sources with less than ``min_share`` in ``resolution`` parts of
+    the total are pooled as ``OTHER_SOURCES``, which bounds the result however many there are.
     """
     sizes = store(docs.groupBy(F.col("source").cast("string").alias("source")).count())
     mean = F.lit(sizes.agg(F.avg("count")).first()[0])
     quota = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
     total = sizes.agg(F.sum(quota)).first()[0] or 1
     name = F.when(quota * resolution >= min_share * total, F.col("source"))
-    quotas = sizes.groupBy(name).agg(F.sum(quota)).collect()
-    return {source: count * min(resolution, total) // total for source, count in quotas}
-
-
-def _one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """The ``phase`` in a period at which each ``stream`` has its first, second, ... ``turn``."""
-    period = sum(shares)
-    most_urgent = f"""
-        array_min(transform(shares, (share, i) -> IF(
-            share > 0 AND state.served[i] * {period} < (slot + 1) * share,
-            struct(((state.served[i] + 1) * {period} + share - 1) DIV share AS due, i AS stream),
-            NULL
-        ))).stream"""
-    # The array of one element gives the chosen stream a name, so that it is computed once.
-    streams = f"""
-        aggregate(
-            slice(sequence(0, {period}), 1, {period}),
-            struct(array_repeat(0, size(shares)) AS served, array_repeat(0, 0) AS streams),
-            (state, slot) -> transform(array({most_urgent}), chosen -> struct(
-                transform(state.served, (count, i) -> count + int(i = chosen)) AS served,
-                concat(state.streams, array(chosen)) AS streams
-            ))[0]
-        ).streams"""
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.lit(list(shares)).alias("shares"))
-        .select(F.posexplode_outer(F.expr(streams)).alias("phase", "stream"))
-        .where("phase IS NOT NULL")
-        .withColumn("turn", F.expr("row_number() OVER (PARTITION BY stream ORDER BY phase) - 1L"))
-    )
+    return dict(sizes.groupBy(name).agg(F.sum(quota)).collect())
 
 
 def _lowest_terms(shares: Sequence[int]) -> list[int]:
