@@ -48,8 +48,8 @@ def keep_first_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, and leave out the surplus of those that would dominate.
 
-    Null and very rare sources count as one. Texts are not looked at, and a hash of the id decides
-    which documents are surplus.
+    Every source has its own weight, the null source too. Texts are not looked at, and a hash of the
+    id decides which documents are surplus.
     """
     return mixed_documents(docs, tempered_weights(docs))
 

@@ -72,9 +72,38 @@ def test_documents_come_whole_and_in_the_order_of_the_mix(spark):
     assert [row.doc_id for row in mixed.collect()] == [row.doc_id for row in order.collect()]
 
 
-def test_tempered_weights_damp_large_sources_and_pool_rare_ones(spark):
+def test_tempered_weights_damp_large_sources_and_keep_rare_ones_apart(spark):
     docs = corpus(spark, {"big": 1600, "a": 200, "b": 198, "rare": 1, None: 1})
-    assert tempered_weights(docs) == {"big": 800, "a": 200, "b": 198, OTHER_SOURCES: 2}
+    weights = dict(tempered_weights(docs).collect())
+    assert weights == {"big": 800, "a": 200, "b": 198, "rare": 1, OTHER_SOURCES: 1}
+
+
+def test_tempered_weights_count_only_blocks_that_can_be_placed(spark):
+    docs = documents(spark, with_odd_ids(sources({"a": 1, "b": 5, "c": 4})), "source")
+    assert dict(tempered_weights(docs).collect()) == {"a": 1, "b": 5, "c": 4}
+    assert dict(tempered_weights(docs, block_size=2).collect()) == {"b": 2, "c": 2}
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {f"s{n}": 4 for n in range(500)},
+        {f"s{n}": 1 + 900 // (n + 1) for n in range(600)} | {None: 3},
+    ],
+)
+def test_each_of_many_sources_stays_within_one_block_of_its_own_weight(spark, sizes):
+    docs = corpus(spark, sizes)
+    rows = mix_sources(docs, tempered_weights(docs)).where("selected").orderBy("slot").collect()
+    mean = sum(sizes.values()) / len(sizes)
+    quotas = {name: min(n, math.ceil(math.sqrt(mean * n))) for name, n in sizes.items()}
+    assert len(rows) >= (total := sum(quotas.values()))
+    served = Counter()
+    for slot, row in enumerate(rows):
+        weight = Fraction(quotas[row.source], total)
+        assert (row.slot, row.block, row.weight) == (slot, served[row.source], float(weight))
+        assert row.block // weight == row.release <= slot
+        assert slot < row.deadline == math.ceil((row.block + 1) / weight)
+        served[row.source] += 1
 
 
 def test_a_rare_source_of_a_large_corpus_is_mixed_in_whole(spark):
@@ -103,6 +132,13 @@ def test_fractional_weights_are_refused(spark):
         mix_sources(corpus(spark, {"a": 1}), {"a": 0.5})
 
 
+@pytest.mark.parametrize("rows", ["('a', 0.5)", "('a', -1)", "('a', 1), ('a', 2)"])
+def test_a_table_of_unusable_weights_is_refused(spark, rows):
+    weights = spark.sql(f"VALUES {rows} AS weights(source, weight)")
+    with pytest.raises(ValueError, match="whole numbers"):
+        mix_sources(corpus(spark, {"a": 1}), weights)
+
+
 def test_job_covers_every_document_without_python(spark, small_dir):
     result = jobs.source_mix(spark, small_dir)
     assert len(by_id(result)) == jobs.read_table(spark, small_dir).count()

@@ -6,24 +6,27 @@ slot goes to the released block with the earliest deadline. After any number ``t
 source has then had less than one block more or fewer than ``w * t``.
 
 Weights are whole shares and are never rounded. The slots are divided among tasks (see ``pfair``).
-Everything runs in Spark SQL.
+Every source is scheduled by its own weight, however many there are. Sources of equal weight have
+the same releases and deadlines, so they take turns as one cohort. Everything runs in Spark SQL.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tripmart.llm.pfair import product_type, schedule
 from tripmart.llm.tables import one_row_per_id, store, store_for_join
-from tripmart.operators.broadcast import broadcast_if_few
+from tripmart.operators.broadcast import broadcast_if_small
 from tripmart.operators.numbering import number_rows
 
 # The key of a weight that the null source and all sources without their own weight have together.
 OTHER_SOURCES = None
 
-Weights = Mapping[str | None, int]
+# By source, or as a table of ``source`` and ``weight`` where the sources are many.
+Weights = Mapping[str | None, int] | DataFrame
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: int = 0) -> DataFrame:
@@ -42,50 +45,48 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 1, seed: in
     to the rest. No documents give no rows, and texts are not read. Ties in the shuffle go by id.
     Null and repeated ids follow ``one_row_per_id``.
     """
-    if block_size < 1 or not all(isinstance(w, int) and w >= 0 for w in weights.values()):
-        raise ValueError("Weights must be whole numbers from 0, and blocks must not be empty.")
-    named = sorted(name for name in weights if name is not OTHER_SOURCES)
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"))
-    # Stream 0 is that of the other sources.
-    stream = F.array_position(F.lit(named).cast("array<string>"), F.col("source"))
-    rows = one_row_per_id(narrow, least="source").withColumns(
-        {
-            "stream": F.coalesce(stream, F.lit(0)).cast("int"),
-            "lot": F.xxhash64(F.lit(seed), "doc_id"),
-        }
+    if block_size < 1:
+        raise ValueError("Blocks must not be empty.")
+    shares = _shares(docs.sparkSession, weights)
+    # The null stream is that of the other sources.
+    rows = (
+        _identified_sources(docs)
+        .join(broadcast_if_small(shares), F.col("source") == F.col("stream"), "left")
+        .select("doc_id", "source", "stream", F.xxhash64(F.lit(seed), "doc_id").alias("lot"))
     )
     # Numbering by ranges divides even a source that holds most of the corpus among all tasks.
-    rows = number_rows(rows, ["stream", "lot", "doc_id"], "number")
-    counted = dict(rows.groupBy("stream").count().collect())
-    sizes = [counted.get(number, 0) for number in range(len(named) + 1)]
-    blocks = [size // block_size for size in sizes]
-    shares = _lowest_terms(
-        [weights.get(name, 0) * (count > 0) for name, count in zip([OTHER_SOURCES, *named], blocks)]
-    )
-    total = max(sum(shares), 1)
+    rows = store(number_rows(rows, ["stream", "lot", "doc_id"], "number"))
+    streams = _streams(rows, shares, block_size)
+    weighted = streams.where("share > 0")
+    total, blocks = weighted.agg(F.sum("share"), F.sum("blocks")).first()
     # One slot more than there are blocks cannot be filled.
-    slots = sum(count for count, share in zip(blocks, shares) if share) + 1
-    cohorts = docs.sparkSession.range(1).select(
-        F.posexplode(F.lit(shares)).alias("cohort", "share"), F.lit(1).alias("members")
-    )
-    timetable = store(schedule(cohorts.where("share > 0"), total, slots))
-    timetable = timetable.withColumnRenamed("cohort", "stream")
+    total, slots = total or 1, (blocks or 0) + 1
+
+    def turn_of(block: str) -> Column:
+        return F.col(block) * F.col("members") + F.col("member")
+
     # Each stream's first missing block has the number of those it has.
-    length = timetable.where(F.col("turn") == _of_stream(blocks)).agg(F.min("slot")).first()[0] or 0
+    cohorts = store(
+        weighted.groupBy("cohort", "share", "members").agg(F.min(turn_of("blocks")).alias("turn"))
+    )
+    timetable = store(schedule(cohorts, total, slots))
+    unfilled = timetable.join(broadcast_if_small(cohorts), ["cohort", "turn"])
+    length = unfilled.agg(F.min("slot")).first()[0] or 0
 
-    rank = F.col("number") - 1 - _of_stream([sum(sizes[:stream]) for stream in range(len(sizes))])
-    share = F.nullif(_of_stream(shares), F.lit(0))
+    rank = F.col("number") - F.col("first")
+    share = F.nullif(F.col("share"), F.lit(0))
     block, slot = F.col("block"), F.col("slot")
-    whole = F.lit(total).cast(product_type(total, sum(sizes)))
+    whole = F.lit(total).cast(product_type(total, slots))
     selected = F.coalesce(slot < length, F.lit(False))
     return (
-        rows.withColumn("block", _quotient(rank, F.lit(block_size)))
-        .withColumn("turn", block)
-        .join(broadcast_if_few(timetable, slots), ["stream", "turn"], "left")
+        rows.join(broadcast_if_small(streams), F.col("stream").eqNullSafe(F.col("name")))
+        .withColumn("block", _quotient(rank, F.lit(block_size)))
+        .withColumn("turn", turn_of("block"))
+        .join(timetable, ["cohort", "turn"], "left")
         .select(
             "doc_id",
             "source",
-            (_of_stream(shares) / total).alias("weight"),
+            (F.col("share") / total).alias("weight"),
             "block",
             _quotient(block * whole, share).alias("release"),
             _quotient((block + 1) * whole + share - 1, share).alias("deadline"),
@@ -107,30 +108,68 @@ def mixed_documents(
     return rows.join(places, "doc_id").orderBy("position").select("row.*")
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, resolution: int = 4000, min_share: int = 10
-) -> dict[str | None, int]:
-    """Weights that damp the large sources and can be met without repeating a document.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, block_size: int = 1) -> DataFrame:
+    """Each ``source`` with a ``weight`` that damps large ones and needs no document repeated.
 
     A source of up to the mean size weighs what it holds, and a larger one grows only with the
-    power ``exponent`` of its size. Sources with less than ``min_share`` in ``resolution`` parts of
-    the total are pooled as ``OTHER_SOURCES``, which bounds the result however many there are.
+    power ``exponent`` of its size. The null source counts as one source. Sizes are whole blocks of
+    the rows that :func:`mix_sources` places, as a source that ran short would end the mix early.
     """
-    sizes = store(docs.groupBy(F.col("source").cast("string").alias("source")).count())
+    blocks = _quotient(F.count("*"), F.lit(block_size)).alias("count")
+    sizes = store(_identified_sources(docs).groupBy("source").agg(blocks).where("count > 0"))
     mean = F.lit(sizes.agg(F.avg("count")).first()[0])
     quota = F.least("count", F.ceil(mean * F.pow(F.col("count") / mean, exponent)))
-    total = sizes.agg(F.sum(quota)).first()[0] or 1
-    name = F.when(quota * resolution >= min_share * total, F.col("source"))
-    return dict(sizes.groupBy(name).agg(F.sum(quota)).collect())
-
+    return sizes.select("source", quota.alias("weight"))
 
-def _lowest_terms(shares: Sequence[int]) -> list[int]:
-    divisor = math.gcd(*shares) or 1
-    return [share // divisor for share in shares]
 
-
-def _of_stream(values: Sequence[int]) -> Column:
-    return F.lit(list(values)).cast("array<long>")[F.col("stream")]
+def _identified_sources(docs: DataFrame) -> DataFrame:
+    narrow = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"))
+    return one_row_per_id(narrow, least="source")
+
+
+def _shares(spark: SparkSession, weights: Weights) -> DataFrame:
+    """The weights, checked, as the ``share`` of each ``stream``."""
+    refusal = "Weights must be whole numbers from 0, one for each source."
+    if not isinstance(weights, DataFrame):
+        if not all(isinstance(weight, int) for weight in weights.values()):
+            raise ValueError(refusal)
+        divisor = math.gcd(*weights.values()) or 1
+        names = F.lit(list(weights)).cast("array<string>")
+        values = F.lit([weight // divisor for weight in weights.values()]).cast("array<long>")
+        pairs = F.inline(F.arrays_zip(names, values)).alias("source", "weight")
+        weights = spark.range(1, numPartitions=1).select(pairs)
+    if not isinstance(weights.schema["weight"].dataType, IntegralType):
+        raise ValueError(refusal)
+    shares = store(weights.selectExpr("string(source) AS stream", "bigint(weight) AS share"))
+    listed = shares.groupBy("stream").agg(F.count("*").alias("times"), F.min("share").alias("low"))
+    if not listed.where("times > 1 OR low < 0 OR low IS NULL").isEmpty():
+        raise ValueError(refusal)
+    return shares
+
+
+def _streams(rows: DataFrame, shares: DataFrame, block_size: int) -> DataFrame:
+    """Per stream: its ``name``, ``first`` number, whole ``blocks`` and ``share``.
+
+    The ``members`` streams of one share form a ``cohort``, in which ``member`` counts them by name.
+    """
+    sizes = rows.groupBy(F.col("stream").alias("name")).agg(
+        F.min("number").alias("first"), _quotient(F.count("*"), F.lit(block_size)).alias("blocks")
+    )
+    streams = sizes.join(
+        broadcast_if_small(shares), F.col("name").eqNullSafe(F.col("stream")), "left"
+    ).selectExpr("name", "first", "blocks", "IF(blocks > 0, coalesce(share, 0), 0) AS share")
+    streams = number_rows(streams, ["share", "name"], "place")
+    # Of cohorts that are due together, the one whose last name sorts first goes first.
+    cohorts = streams.groupBy("share").agg(
+        F.max("name").alias("last"), F.min("place").alias("leader"), F.count("*").alias("members")
+    )
+    cohorts = number_rows(store(cohorts), ["last"], "cohort")
+    member = (F.col("place") - F.col("leader")).alias("member")
+    return store(
+        streams.join(cohorts, "share").select(
+            "name", "first", "blocks", "share", "cohort", "members", member
+        )
+    )
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
